@@ -60,10 +60,15 @@ def ready_files(log_files: DataFrame, committed: DataFrame) -> DataFrame:
     return first.join(committed.select("source_file"), "source_file", "left_anti")
 
 
-def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
-                      target: str, max_files: int) -> int:
-    """One run: ingest up to ``max_files`` ready files as one batch; returns the count taken."""
-    data, commits = _paths(target)
+def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
+                     target: str, max_files: int) -> DataFrame | None:
+    """Phase 1 of a run: write the next batch of up to ``max_files`` ready files.
+
+    Returns the batch's file list (batch_id, source_file, first_landed_at) to
+    pass to ``commit_batch``, or None when no file is ready. Until committed,
+    the batch is invisible to readers and is rewritten by the next attempt.
+    """
+    data, _ = _paths(target)
     committed = read_commits(spark, target)
     # The next batch number and the chosen file list are small driver-side
     # metadata: one aggregate row and at most max_files names.
@@ -74,15 +79,29 @@ def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFram
               .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     chosen_rows = chosen.collect()
     if not chosen_rows:
-        return 0
+        return None
     files = spark.createDataFrame(chosen_rows, chosen.schema)
     batch_lines = lines.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
     rows = _store_rows(parse_log_lines(batch_lines)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(data))
-    files.select("batch_id", "source_file", "first_landed_at").coalesce(1).write.mode(
-        "append").parquet(commits)
-    return len(chosen_rows)
+    return files.select("batch_id", "source_file", "first_landed_at")
+
+
+def commit_batch(spark: SparkSession, target: str, files: DataFrame) -> None:
+    """Phase 2 of a run: record the batch's files in the commit log (the commit point)."""
+    _, commits = _paths(target)
+    files.coalesce(1).write.mode("append").parquet(commits)
+
+
+def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
+                      target: str, max_files: int) -> int:
+    """One run: write and commit the next batch; returns the number of files taken."""
+    files = write_next_batch(spark, log_files, lines, target, max_files)
+    if files is None:
+        return 0
+    commit_batch(spark, target, files)
+    return files.count()
 
 
 def ingest_ready_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
