@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def list_items(c: str | Column) -> Column:
     """Array of list items; NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(c, ",+$", "")
+    stripped = F.regexp_replace(c, r",+\z", "")
     only_commas = (stripped == F.lit("")) & (c != F.lit(""))
     return F.when(only_commas, F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",")

@@ -17,7 +17,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_NUMBER = r"^[+-]?[0-9]+$"
+_ASCII_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 @functools.lru_cache(maxsize=1)

@@ -144,7 +144,7 @@ def distinct_sessions_per_category(actions: DataFrame) -> DataFrame:
     )
 
 
-_PLAIN_ID = r"^(0|[1-9][0-9]*)$"
+_PLAIN_ID = r"^(0|[1-9][0-9]*)\z"
 
 
 def malformed_category_items(actions: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def parse_path_edges(paths: DataFrame, path_col: str = "path", id_col: str = "pa
     not trimmed and match a page only when they are its id in plain decimal,
     so ' 2', '01' and '' match nothing. Null and one-token paths give no edges.
     """
-    tokens = F.split(F.regexp_replace(F.col(path_col), ",+$", ""), ",")
+    tokens = F.split(F.regexp_replace(F.col(path_col), r",+\z", ""), ",")
     n = F.size(tokens)
     pairs = F.arrays_zip(F.slice(tokens, 1, n - 1).alias("a"), F.slice(tokens, 2, n - 1).alias("b"))
 

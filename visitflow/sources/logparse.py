@@ -35,7 +35,7 @@ _INTEGER_POSITIONS = [i for i, (_, t) in enumerate(LOG_FIELDS) if isinstance(t,
 def line_fields(value: str | Column = "value") -> Column:
     """The fields of a line: split on '_' after dropping trailing empty fields."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(value, "_+$", ""), "_")
+    return F.split(F.regexp_replace(value, r"_+\z", ""), "_")
 
 
 def line_outcome(fields: Column) -> Column:

@@ -142,21 +142,19 @@ def session_transition_deltas(
     before = stretch.loc[~stretch["_new"], "page_id"].to_numpy(dtype="int64")
 
     pairs = pd.concat([_pair_counts(after, 1), _pair_counts(before, -1)], ignore_index=True)
-    out = []
-    if len(pairs):
-        p = pairs.groupby(["from_page", "to_page"], as_index=False)["delta"].sum()
-        p = p[p["delta"] != 0]
-        out.append(p.assign(kind="pair"))
-    pc = new.groupby("page_id", as_index=False).size().rename(
-        columns={"page_id": "from_page", "size": "delta"})
-    out.append(pc.assign(kind="page", to_page=None))
+    pair_delta = pairs.groupby(["from_page", "to_page"])["delta"].sum() if len(pairs) else pd.Series(dtype="int64")
+    pair_delta = pair_delta[pair_delta != 0]
+    page_delta = new.groupby("page_id").size()
 
     state.update((merged["action_time"].tolist(), merged["action_seq"].astype("int64").tolist(),
                   merged["page_id"].astype("int64").tolist()))
-    result = pd.concat(out, ignore_index=True)
-    result["from_page"] = result["from_page"].astype("int64")
-    result["to_page"] = result["to_page"].astype("Int64")
-    result["delta"] = result["delta"].astype("int64")
+    n_pairs = len(pair_delta)
+    result = pd.DataFrame({
+        "kind": ["pair"] * n_pairs + ["page"] * len(page_delta),
+        "from_page": [int(a) for a, _ in pair_delta.index] + [int(p) for p in page_delta.index],
+        "to_page": pd.array([int(b) for _, b in pair_delta.index] + [None] * len(page_delta), dtype="Int64"),
+        "delta": [int(d) for d in pair_delta.values] + [int(d) for d in page_delta.values],
+    })
     yield result[["kind", "from_page", "to_page", "delta"]]
 
 
