@@ -41,21 +41,23 @@ def _ascii_digits(c: Column) -> Column:
     return F.translate(c, digits, values)
 
 
-def strict_long_valid(c: str | Column) -> Column:
-    """True when the text is a valid signed 64-bit integer (NULL is invalid)."""
+def strict_long(c: str | Column) -> Column:
+    """The integer value of valid text, NULL otherwise.
+
+    Plain ASCII numbers take the fast path; only other text is mapped
+    through the Unicode digit table before the same check.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    ascii_text = _ascii_digits(c)
-    return F.coalesce(
-        ascii_text.rlike(_ASCII_NUMBER) & ascii_text.try_cast("bigint").isNotNull(),
-        F.lit(False),
+    mapped = _ascii_digits(c)
+    return (
+        F.when(c.rlike(_ASCII_NUMBER), c.try_cast("bigint"))
+        .when(mapped.rlike(_ASCII_NUMBER), mapped.try_cast("bigint"))
     )
 
 
-def strict_long(c: str | Column) -> Column:
-    """The integer value of valid text, NULL otherwise."""
-    c = F.col(c) if isinstance(c, str) else c
-    ascii_text = _ascii_digits(c)
-    return F.when(ascii_text.rlike(_ASCII_NUMBER), ascii_text.try_cast("bigint"))
+def strict_long_valid(c: str | Column) -> Column:
+    """True when the text is a valid signed 64-bit integer (NULL is invalid)."""
+    return strict_long(c).isNotNull()
 
 
 def strict_long_or_fail(c: str | Column, what: str) -> Column:

@@ -84,11 +84,14 @@ def explode_category_actions(actions: DataFrame) -> DataFrame:
 def dedupe_actions(actions: DataFrame) -> DataFrame:
     """Drop re-delivered copies: one row per action_seq.
 
-    A re-delivered action repeats its action_seq with all its values, so
-    keeping any copy per action_seq keeps each action once. Rows with
-    different action_seq stay separate even when everything else agrees.
+    A re-delivered action repeats its action_seq together with all its
+    values, so the distinct rows are exactly one row per action_seq; rows
+    with different action_seq stay separate even when everything else
+    agrees. Grouping on whole rows runs as a hash aggregation with map-side
+    combining, whereas keeping "any row per action_seq" would need per-column
+    buffers that fall back to a sort-based aggregation.
     """
-    return actions.dropDuplicates(["action_seq"]).select(*ACTION_COLUMNS)
+    return actions.select(*ACTION_COLUMNS).distinct()
 
 
 def parse_category_ids(categories: DataFrame, column: str = "category_id") -> DataFrame:

@@ -99,17 +99,23 @@ def category_rank_changes(actions: DataFrame, n: int = 10) -> DataFrame:
 
     Ranks are full per-day rankings (no limit), so a category entering the top
     n still shows where it came from. previous_rank is NULL when the category
-    had no count the day before; rank_change = previous_rank - rank.
+    had no count the day before; rank_change = previous_rank - rank. The
+    previous day's rank is the category's preceding ranked day, kept only when
+    that day is exactly one calendar day earlier.
     """
     ranked = rank_top_per_group(category_metrics_by_day(actions), ["date"], "category_id", None)
-    today = ranked.where(F.col("rank") <= n).select(
+    day = F.try_to_date("date", "yyyy-MM-dd")
+    by_category = Window.partitionBy("category_id").orderBy(day, "date")
+    prior = ranked.select(
         "date", "category_id", "rank",
-        F.date_format(F.date_sub(F.try_to_date("date", "yyyy-MM-dd"), 1), "yyyy-MM-dd").alias("_prev_date"))
-    before = ranked.select(F.col("date").alias("_prev_date"), "category_id",
-                           F.col("rank").alias("previous_rank"))
-    return today.join(before, ["_prev_date", "category_id"], "left").select(
-        "date", "category_id", "rank", "previous_rank",
-        (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
+        F.lag("rank").over(by_category).alias("_prev_rank"),
+        F.lag(day).over(by_category).alias("_prev_day"),
+        day.alias("_day"),
+    )
+    previous = F.when(F.col("_prev_day") == F.date_sub(F.col("_day"), 1), F.col("_prev_rank"))
+    return prior.where(F.col("rank") <= n).select(
+        "date", "category_id", "rank", previous.alias("previous_rank"),
+        (previous - F.col("rank")).alias("rank_change"))
 
 
 def category_conversion_ratios(actions: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.formats import flow_label, rate_pct
-from visitflow.operators.sequence import session_steps, successor_pairs
+from visitflow.operators.sequence import session_entries, session_steps, successor_pairs
 
 DEFAULT_PATH = (1, 2, 3, 4, 5, 6, 7)
 
@@ -191,21 +191,20 @@ def sessions_completing_path(actions: DataFrame, path: Sequence[int] = DEFAULT_P
 def entry_exit_pages(actions: DataFrame) -> DataFrame:
     """Per page: action_count, sessions entering and leaving on it, exit_rate.
 
-    A session's first and last rows are found by ``min_by``/``max_by`` over
-    (action_time, action_seq), an aggregation that combines map-side.
+    Exits are the rows without a successor and page counts all rows, both
+    from the successor pairs; entries are the first rows of the sessions'
+    earliest seconds. Both come from the same shuffle of the rows.
     """
-    order = F.struct("action_time", "action_seq")
-    ends = actions.groupBy("session_id").agg(
-        F.min_by("page_id", order).alias("_entry"),
-        F.max_by("page_id", order).alias("_exit"),
+    pairs = successor_pairs(actions, carry=["page_id"], keep_last=True)
+    per_page = pairs.groupBy(F.col("from_page_id").alias("page_id")).agg(
+        F.count(F.lit(1)).alias("action_count"),
+        F.count_if(~F.col("has_next")).alias("exits"),
     )
-    entries = ends.groupBy(F.col("_entry").alias("page_id")).agg(F.count(F.lit(1)).alias("entries"))
-    exits = ends.groupBy(F.col("_exit").alias("page_id")).agg(F.count(F.lit(1)).alias("exits"))
-    counts = page_counts(actions)
-    out = counts.join(entries, "page_id", "left").join(exits, "page_id", "left")
-    return out.select(
+    entries = session_entries(actions, carry=["page_id"]).groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("entries"))
+    return per_page.join(entries, "page_id", "left").select(
         "page_id", "action_count",
         F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
-        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
-        (F.coalesce("exits", F.lit(0)) / F.col("action_count")).alias("exit_rate"),
+        F.col("exits").cast("bigint").alias("exits"),
+        (F.col("exits") / F.col("action_count")).alias("exit_rate"),
     )

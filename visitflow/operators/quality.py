@@ -56,25 +56,34 @@ def top_search_keywords(actions: DataFrame, n: int = 20) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(*ordering)).cast("bigint"))
 
 
-# Width of the action_seq buckets that split a session for the running maximum.
-SEQ_BUCKET_WIDTH = 1 << 20
+# action_seq buckets that split a session for the running maximum hold
+# 2**SEQ_BUCKET_BITS consecutive sequence numbers.
+SEQ_BUCKET_BITS = 20
 
 
-def out_of_order_actions(actions: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+def out_of_order_actions(actions: DataFrame, bucket_bits: int = SEQ_BUCKET_BITS) -> DataFrame:
     """Actions that arrived after a later-timed action of their session.
 
     max_earlier_time is the largest action_time among the session's rows
     with a smaller action_seq. It is a running maximum in arrival order,
     computed in two levels so a huge session is not held by one task: inside
-    buckets of ``bucket_width`` consecutive sequence numbers, and across the
+    buckets of 2**bucket_bits consecutive sequence numbers, and across the
     buckets of a session from one maximum per bucket.
     """
-    base = actions.select("session_id", "action_seq", "action_time",
-                          F.floor(F.col("action_seq") / F.lit(bucket_width)).alias("_b"))
-    inner_w = Window.partitionBy("session_id", "_b").orderBy("action_seq").rangeBetween(
-        Window.unboundedPreceding, -1)
-    inner = base.withColumn("_inner", F.max("action_time").over(inner_w))
-    buckets = inner.groupBy("session_id", "_b").agg(F.max("action_time").alias("_bmax"))
+    bucket_id = F.shiftright("action_seq", bucket_bits)
+    # The same key filters on every branch let Spark reuse one shuffle of the rows.
+    keyed = actions.where(F.col("session_id").isNotNull() & bucket_id.isNotNull())
+    base = keyed.select("session_id", "action_seq", "action_time", bucket_id.alias("_b"))
+    bucket = Window.partitionBy("session_id", "_b")
+    inner_w = bucket.orderBy("action_seq").rangeBetween(Window.unboundedPreceding, -1)
+    inner = base.select(
+        "*",
+        F.max("action_time").over(inner_w).alias("_inner"),
+        F.max("action_time").over(bucket).alias("_bmax"),
+        F.row_number().over(bucket.orderBy("action_seq")).alias("_rn"),
+    )
+    # One row per bucket, taken from the same shuffle as the rows.
+    buckets = inner.where(F.col("_rn") == 1).select("session_id", "_b", "_bmax")
     prior_w = Window.partitionBy("session_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = buckets.select("session_id", "_b", F.max("_bmax").over(prior_w).alias("_prior"))
     joined = inner.join(prior, ["session_id", "_b"])

@@ -49,8 +49,13 @@ def _second_groups(actions: DataFrame, carry: Sequence[str], tiebreak: Sequence[
     _first_<c> (the group's first row's carried value).
     """
     cols = _unique([SESSION, TIME, *tiebreak, *carry])
-    w = Window.partitionBy(SESSION, TIME).orderBy(*tiebreak)
-    return actions.select(*cols).select(
+    # Carried columns join the order (they only reorder identical copies) and
+    # the key columns are filtered alike in every use, so every branch built
+    # on these rows reads the same columns and Spark reuses one shuffle.
+    order = _unique([*tiebreak, *carry])
+    w = Window.partitionBy(SESSION, TIME).orderBy(*order)
+    keyed = actions.where(F.col(SESSION).isNotNull() & F.col(TIME).isNotNull())
+    return keyed.select(*cols).select(
         *cols,
         F.row_number().over(w).alias("_pos"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
@@ -96,6 +101,25 @@ def successor_pairs(
     return inside.unionByName(across)
 
 
+def session_entries(
+    actions: DataFrame,
+    carry: Sequence[str] = ("page_id",),
+    tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
+) -> DataFrame:
+    """The first action of every session: session_id and its carried columns.
+
+    The first action is the first row of the session's earliest second,
+    found over one row per (session, second) group.
+    """
+    carry = list(carry)
+    ranked = _second_groups(actions, carry, tiebreak)
+    w = Window.partitionBy(SESSION).orderBy(TIME)
+    firsts = ranked.where(F.col("_last")).select(
+        SESSION, *[F.col(f"_first_{c}").alias(c) for c in carry],
+        F.lag(F.lit(1)).over(w).isNull().alias("_entry"))
+    return firsts.where(F.col("_entry")).drop("_entry")
+
+
 def session_steps(
     actions: DataFrame,
     carry: Sequence[str] = ("action_seq", "page_id"),
