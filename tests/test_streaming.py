@@ -12,26 +12,46 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from visitflow.operators import categories, paths, sessions as batch_sessions
 from visitflow.sources.tables import read_visit_actions
-from visitflow.streaming import aggregates, sessions
+from visitflow.streaming import aggregates, ordered_state, sessions
 from visitflow.streaming.sources import action_stream
 
 
-class FakeState:
-    """Minimal stand-in for the streaming group state of one key."""
+class FakeMapState:
+    """In-memory stand-in for a keyed map state."""
 
     def __init__(self):
-        self.value = None
+        self.d = {}
 
-    @property
-    def exists(self):
-        return self.value is not None
+    def containsKey(self, k):
+        return k in self.d
+
+    def getValue(self, k):
+        return self.d[k]
+
+    def updateValue(self, k, v):
+        self.d[k] = tuple(v)
+
+
+class FakeValueState:
+    def __init__(self):
+        self.v = None
 
-    @property
     def get(self):
-        return self.value
+        return self.v
+
+    def update(self, v):
+        self.v = tuple(v)
 
-    def update(self, value):
-        self.value = value
+
+class FakeHandle:
+    def __init__(self):
+        self.states = {}
+
+    def getMapState(self, name, *schemas):
+        return self.states.setdefault(name, FakeMapState())
+
+    def getValueState(self, name, *schemas):
+        return self.states.setdefault(name, FakeValueState())
 
 
 def _pairs(rows):
@@ -39,23 +59,35 @@ def _pairs(rows):
     return Counter((a[2], b[2]) for a, b in zip(rows, rows[1:]))
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(6))
 def test_state_deltas_match_full_recount(seed):
     rnd = random.Random(seed)
-    # Made-up session: times with ties, copies, and rows delivered late.
-    rows = [(f"2024-01-01 00:{rnd.randint(0, 20):02d}:00", i, rnd.randint(1, 4)) for i in range(60)]
-    rows += [rows[3], rows[10]]
+
+    def when():
+        return (f"2024-01-{rnd.randint(1, 4):02d} {rnd.choice([0, 1, 23]):02d}:"
+                f"{rnd.choice([0, 1, 59]):02d}:{rnd.randint(0, 3):02d}")
+
+    # Made-up session: seconds spread over days, hours and minutes, ties,
+    # copies, and rows delivered out of time order.
+    rows = [(when(), i, rnd.randint(1, 4)) for i in range(150)]
+    rows += [rows[3], rows[10], rows[10]]
     rnd.shuffle(rows)
-    state, totals, seen = FakeState(), Counter(), []
-    for start in range(0, len(rows), 7):
-        batch = rows[start:start + 7]
+    proc = ordered_state.SessionOrderProcessor()
+    proc.init(FakeHandle())
+    pair_totals, page_totals, seen = Counter(), Counter(), []
+    size = rnd.randint(1, 15)
+    for start in range(0, len(rows), size):
+        batch = rows[start:start + size]
         pdf = pd.DataFrame(batch, columns=["action_time", "action_seq", "page_id"])
-        for out in sessions.session_transition_deltas(("s",), iter([pdf]), state):
+        for out in proc.handleInputRows(("s",), iter([pdf]), None):
             for r in out.itertuples():
                 if r.kind == "pair":
-                    totals[(r.from_page, r.to_page)] += r.delta
+                    pair_totals[(r.from_page, r.to_page)] += r.delta
+                else:
+                    page_totals[r.from_page] += r.delta
         seen += batch
-        assert +totals == _pairs(seen)
+        assert +pair_totals == _pairs(seen) and min(pair_totals.values(), default=0) >= 0
+        assert page_totals == Counter(p for _, _, p in seen)
 
 
 def _land(spark, df, landing, pieces):

@@ -12,10 +12,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Session settings the jobs are written for: adaptive execution re-plans
 # joins and shuffle partition counts at run time and splits skewed join
-# partitions; timestamps are read and written in UTC.
+# partitions; timestamps are read and written in UTC; streaming state lives
+# in RocksDB, so large keyed state stays on local disk instead of the heap.
 RECOMMENDED_CONF = {
+    STATE_STORE_KEY: ROCKSDB_PROVIDER,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

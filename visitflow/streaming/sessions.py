@@ -4,23 +4,21 @@ conversion with late actions placed where they belong.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from visitflow.functions.formats import flow_label, rate_pct
 from visitflow.operators.paths import CONVERSION_COLUMNS, DEFAULT_PATH, path_edges
 from visitflow.plans.maintenance import SESSION_PARTIALS_SCHEMA
 from visitflow.functions.markers import id_present
 from visitflow.schema import ACTION_COLUMNS, ACTIONS_SCHEMA
+from visitflow.session import ROCKSDB_PROVIDER, STATE_STORE_KEY
+from visitflow.streaming import ordered_state
 from visitflow.streaming.sinks import read_batches, write_batch
 
 
@@ -95,85 +93,29 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("delta", T.LongType()),
 ])
 
-SESSION_STATE_SCHEMA = T.StructType([
-    T.StructField("times", T.ArrayType(T.StringType())),
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("pages", T.ArrayType(T.LongType())),
-])
-
-
-def _pair_counts(pages: np.ndarray, sign: int) -> pd.DataFrame:
-    if len(pages) < 2:
-        return pd.DataFrame({"from_page": [], "to_page": [], "delta": []})
-    return pd.DataFrame({"from_page": pages[:-1], "to_page": pages[1:], "delta": sign})
-
-
-def session_transition_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Insert a session's new rows into its ordered state and emit count changes.
-
-    The state is the session's rows sorted by (action_time as text,
-    action_seq). New rows are merged in; only the stretch from the row
-    before the first inserted row to the row after the last one changes, so
-    the emitted deltas are the pairs of that stretch after the merge minus
-    its pairs before. Page deltas count the new rows per page.
-    """
-    new = pd.concat(list(batches), ignore_index=True)[["action_time", "action_seq", "page_id"]]
-    if state.exists:
-        times, seqs, pages = state.get
-        old = pd.DataFrame({"action_time": list(times), "action_seq": list(seqs),
-                            "page_id": list(pages)})
-    else:
-        old = pd.DataFrame({"action_time": pd.Series([], dtype=object),
-                            "action_seq": pd.Series([], dtype="int64"),
-                            "page_id": pd.Series([], dtype="int64")})
-    old["_new"] = False
-    new = new.assign(_new=True)
-    merged = pd.concat([old, new], ignore_index=True).sort_values(
-        ["action_time", "action_seq"], kind="mergesort", ignore_index=True)
-
-    is_new = merged["_new"].to_numpy()
-    where_new = np.flatnonzero(is_new)
-    lo = max(int(where_new.min()) - 1, 0)
-    hi = min(int(where_new.max()) + 1, len(merged) - 1)
-    stretch = merged.iloc[lo:hi + 1]
-    after = stretch["page_id"].to_numpy(dtype="int64")
-    before = stretch.loc[~stretch["_new"], "page_id"].to_numpy(dtype="int64")
-
-    pairs = pd.concat([_pair_counts(after, 1), _pair_counts(before, -1)], ignore_index=True)
-    pair_delta = pairs.groupby(["from_page", "to_page"])["delta"].sum() if len(pairs) else pd.Series(dtype="int64")
-    pair_delta = pair_delta[pair_delta != 0]
-    page_delta = new.groupby("page_id").size()
-
-    state.update((merged["action_time"].tolist(), merged["action_seq"].astype("int64").tolist(),
-                  merged["page_id"].astype("int64").tolist()))
-    n_pairs = len(pair_delta)
-    result = pd.DataFrame({
-        "kind": ["pair"] * n_pairs + ["page"] * len(page_delta),
-        "from_page": [int(a) for a, _ in pair_delta.index] + [int(p) for p in page_delta.index],
-        "to_page": pd.array([int(b) for _, b in pair_delta.index] + [None] * len(page_delta), dtype="Int64"),
-        "delta": [int(d) for d in pair_delta.values] + [int(d) for d in page_delta.values],
-    })
-    yield result[["kind", "from_page", "to_page", "delta"]]
-
-
 def start_page_conversion(actions: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep page transition and page counts current, late rows re-paired.
 
-    Each session's ordered rows are kept in the streaming state store; every
-    micro-batch merges its rows per session and emits only the changed
-    transition counts. Conversion along any path is read from the summed
-    changes (``read_page_conversion``).
+    Each session's order is kept in keyed state (``ordered_state``): one
+    small entry per occupied second plus a prefix index of the seconds, so
+    every micro-batch does work in proportion to its own rows and emits only
+    the changed counts. Conversion along any path is read from the summed
+    changes (``read_page_conversion``). Keyed state of this kind needs the
+    RocksDB state store, which is selected for the session when no provider
+    is set.
     """
+    spark = actions.sparkSession
+    if spark.conf.get(STATE_STORE_KEY, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     # Python workers may not have this package installed; send the state
-    # function's module with the task instead of importing it there.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    deltas = actions.select("session_id", "action_time", "action_seq", "page_id").groupBy(
-        "session_id").applyInPandasWithState(
-        session_transition_deltas, DELTA_SCHEMA, SESSION_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    # processor's module with the task instead of importing it there.
+    cloudpickle.register_pickle_by_value(ordered_state)
+    deltas = (actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
+              .select("session_id", "action_time", "action_seq", "page_id")
+              .groupBy("session_id")
+              .transformWithStateInPandas(ordered_state.SessionOrderProcessor(), DELTA_SCHEMA,
+                                          "Append", "None"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("kind", "from_page", "to_page").agg(F.sum("delta").alias("delta"))
