@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.kinds import action_kind
-from visitflow.functions.markers import ID_MARKER, TEXT_MARKER, text_present
+from visitflow.functions.markers import ID_MARKER, TEXT_MARKER, id_present, text_present
 from visitflow.functions.text import normalize_keyword
+from visitflow.operators.sequence import successor_pairs
 from visitflow.schema import ACTION_COLUMNS, NUMERIC_MARKER_COLUMNS, TEXT_MARKER_COLUMNS
 
 
@@ -112,3 +113,25 @@ def late_log_files(log_files: DataFrame) -> DataFrame:
     return files.join(later, ["collector", "opened_at"]).where(
         F.col("_later_first") < F.col("first_landed_at")).select(
         "source_file", "collector", "opened_at", "first_landed_at", "announcements")
+
+
+def search_to_click(actions: DataFrame) -> DataFrame:
+    """Per normalised search term: searches, and how many are directly followed by a click.
+
+    A search is a row with a present keyword; its next action is taken in
+    session order, so the two-level successor pairing keeps hot sessions
+    spread over many tasks. Columns: keyword, searches, followed_by_click,
+    click_rate.
+    """
+    marked = actions.select(
+        "session_id", "action_time", "action_seq",
+        F.when(text_present("search_keyword"), normalize_keyword("search_keyword")).alias("kw"),
+        id_present("click_category_id").alias("is_click"),
+    )
+    pairs = successor_pairs(marked, carry=["kw", "is_click"], keep_last=True)
+    searches = pairs.where(F.col("from_kw").isNotNull() & (F.col("from_kw") != ""))
+    counts = searches.groupBy(F.col("from_kw").alias("keyword")).agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(F.col("has_next") & F.col("to_is_click")).alias("followed_by_click"),
+    )
+    return counts.withColumn("click_rate", F.col("followed_by_click") / F.col("searches"))

@@ -175,3 +175,21 @@ def session_page_sequences(actions: DataFrame) -> DataFrame:
         F.transform("_s", lambda e: e["page_id"]).alias("pages"),
         F.size("_s").cast("bigint").alias("action_count"),
     )
+
+
+def session_page_sequence_chunks(actions: DataFrame, chunk_steps: int = 1000) -> DataFrame:
+    """Each session's pages in session order, cut into lists of at most ``chunk_steps``.
+
+    One row per (session_id, first_step): pages holds the page_id of steps
+    first_step .. first_step + len(pages) - 1. Very long sessions stay whole
+    across their rows while every row stays bounded.
+    """
+    steps = session_steps(actions, carry=("page_id",))
+    chunk = F.floor((F.col("step") - 1) / F.lit(chunk_steps)).cast("bigint")
+    return steps.groupBy(SESSION, chunk.alias("_chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("step", "page_id"))).alias("_s")
+    ).select(
+        SESSION,
+        (F.col("_chunk") * F.lit(chunk_steps) + 1).alias("first_step"),
+        F.transform("_s", lambda e: e["page_id"]).alias("pages"),
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.functions.kinds import CLICK, ORDER, PAY, action_kind
 from visitflow.functions.markers import id_present
 from visitflow.operators.actions import parse_category_ids
 from visitflow.operators.categories import top_categories
@@ -158,3 +159,17 @@ def largest_sessions(actions: DataFrame, n: int = 20) -> DataFrame:
     return stats.orderBy(*ordering).limit(n).withColumn(
         "rank", F.row_number().over(Window.orderBy(*ordering)).cast("bigint")).select(
         "session_id", "user_id", "action_count", "distinct_pages", "rank")
+
+
+def user_summary(actions: DataFrame) -> DataFrame:
+    """One row per user: sessions, actions by kind, and active time range."""
+    kind = action_kind()
+    return actions.groupBy("user_id").agg(
+        F.countDistinct("session_id").alias("sessions"),
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(kind == CLICK).alias("clicks"),
+        F.count_if(kind == ORDER).alias("orders"),
+        F.count_if(kind == PAY).alias("pays"),
+        F.min("action_time").alias("first_time"),
+        F.max("action_time").alias("last_time"),
+    )

@@ -200,6 +200,18 @@ def entry_exit_pages(spark: SparkSession, store: str) -> DataFrame:
     return paths.entry_exit_pages(_actions(spark, store))
 
 
+def session_page_sequence_chunks(spark: SparkSession, store: str) -> DataFrame:
+    return sequence.session_page_sequence_chunks(_actions(spark, store), 1000)
+
+
+def user_summary(spark: SparkSession, store: str) -> DataFrame:
+    return sessions.user_summary(_actions(spark, store))
+
+
+def search_to_click(spark: SparkSession, store: str) -> DataFrame:
+    return quality.search_to_click(_actions(spark, store))
+
+
 # --- approximate statistics ----------------------------------------------------------
 
 def approx_top_categories(spark: SparkSession, store: str) -> DataFrame:
