@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
+"""Shared test setup: one local Spark session and the test-data folders.
 
 The folder holding sf0.001, sf0.01, sf0.1 and odd comes from the
 TEST_DATA_DIR environment variable.

@@ -6,9 +6,9 @@ import pytest
 
 from compare import diff, duckdb_connection
 from visitflow.plans import jobs
-from visitflow.reference_sql import all_reference_sql
+from visitflow.duckdb_statements import all_duckdb_statements
 
-STATEMENTS = all_reference_sql()
+STATEMENTS = all_duckdb_statements()
 
 
 @pytest.fixture(scope="module")

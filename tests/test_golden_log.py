@@ -1,4 +1,4 @@
-"""The three original reports over the hand-written golden log."""
+"""The three core reports over the hand-written golden log."""
 
 from __future__ import annotations
 

@@ -12,13 +12,13 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_statement(name: str) -> str | None:
     """The DuckDB statement of a query, or None when it has none."""
     for path in _ROOT.rglob(f"{name}.sql"):
         return path.read_text()
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_duckdb_statements() -> dict[str, str]:
     """Every query name with a DuckDB statement."""
     return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 SELECT column_name, rows, nulls, markers, rows - nulls - markers AS present
 FROM (
   SELECT 'date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS nulls, CAST(0 AS BIGINT) AS markers FROM visit_actions

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 SELECT date, user_id, session_id, page_id, action_time,
        nullif(search_keyword, 'null') AS search_keyword,
        nullif(click_category_id, -1) AS click_category_id,

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 WITH o AS (
   SELECT session_id, page_id,
          row_number() OVER (PARTITION BY session_id ORDER BY action_time, action_seq) AS rn_first,

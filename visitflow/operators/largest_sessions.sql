@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 WITH s AS (
   SELECT session_id, min(user_id) AS user_id, count(*) AS action_count,
          count(DISTINCT page_id) AS distinct_pages

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 WITH f AS (
   SELECT source_file, min(collector) AS collector, min(opened_at) AS opened_at,
          min(landed_at) AS first_landed_at, count(*) AS announcements

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 WITH e AS (
   SELECT session_id, action_seq, action_time,
          max(action_time) OVER (PARTITION BY session_id ORDER BY action_seq

@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 WITH counts AS (
   SELECT click_category_id AS category_id, click_product_id AS product_id, count(*) AS click_count
   FROM visit_actions

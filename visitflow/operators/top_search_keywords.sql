@@ -1,4 +1,4 @@
--- DuckDB reference for the query of the same name, over views named like the tables.
+-- DuckDB statement of the query of the same name, over views named like the tables.
 WITH t AS (
   SELECT lower(regexp_replace(trim(search_keyword, ' '), ' {2,}', ' ', 'g')) AS keyword
   FROM visit_actions

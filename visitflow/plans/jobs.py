@@ -29,7 +29,7 @@ def _actions(spark: SparkSession, store: str) -> DataFrame:
     return read_visit_actions(spark, store)
 
 
-# --- category ranking (the original report) ---------------------------------
+# --- the three core reports ----------------------------------------------------
 
 def top_categories(spark: SparkSession, store: str) -> DataFrame:
     return categories.top_categories(_actions(spark, store), 10)
@@ -275,7 +275,7 @@ def store_actions_by_date(spark: SparkSession, store: str) -> DataFrame:
 
 
 def conversion_report_from_log(spark: SparkSession, store: str) -> DataFrame:
-    """The original main job; fails when any line of the log is invalid."""
+    """Page conversion report straight from the raw log; fails when any line is invalid."""
     out = reports.conversion_report_from_log(read_log_lines(spark, store),
                                              new_work_dir(spark, "conversion_report"))
     return spark.read.parquet(out)

@@ -1,7 +1,7 @@
 """Parsing raw action-log lines into typed actions.
 
 A line holds 13 fields separated by '_', with no header and no quoting.
-The line is split the way the log's original Java reader split it: empty
+The line is split the way Java's ``String.split`` splits it: empty
 fields at the end are dropped, inner empty fields stay, and fields after the
 13th are ignored. A line is valid when at least 13 fields remain and the five
 integer fields (user_id, page_id, click_category_id, click_product_id,
