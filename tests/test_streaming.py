@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 from collections import Counter
 
 import pandas as pd
@@ -142,3 +143,26 @@ def test_hourly_clicks_between_on_time_and_all(spark, data_dir, scratch):
     for key, n in got.items():
         assert n <= everything[key]
     assert set(got) <= set(everything)
+    # A click is on time when it is at most two hours older than the newest
+    # action_time among rows with a smaller action_seq; those must be counted.
+    on_time, newest = Counter(), None
+    rows = actions.orderBy("action_seq").select("action_seq", "action_time", "click_category_id").collect()
+    i = 0
+    while i < len(rows):
+        j = i
+        while j < len(rows) and rows[j]["action_seq"] == rows[i]["action_seq"]:
+            j += 1
+        group = rows[i:j]
+        for r in group:
+            c = r["click_category_id"]
+            if c is None or c == -1:
+                continue
+            t = datetime.strptime(r["action_time"], "%Y-%m-%d %H:%M:%S")
+            if newest is None or t >= newest - timedelta(hours=2):
+                on_time[(r["action_time"][:13], c)] += 1
+        for r in group:
+            t = datetime.strptime(r["action_time"], "%Y-%m-%d %H:%M:%S")
+            newest = t if newest is None or t > newest else newest
+        i = j
+    for key, n in on_time.items():
+        assert got.get(key, 0) >= n, key
