@@ -26,8 +26,27 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(path)
 
 
+def latest_batch_id(spark: SparkSession, path: str) -> int | None:
+    """The largest batch_id folder under ``path``, from a directory listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return max(ids) if ids else None
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The rows of the newest batch of a snapshot table."""
-    rows = read_batches(spark, path, schema)
-    latest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, "batch_id", "left_semi").drop("batch_id")
+    """The rows of the newest batch of a snapshot table.
+
+    Only the newest batch folder is read; older snapshots are never scanned.
+    """
+    latest = latest_batch_id(spark, path)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={latest}")
