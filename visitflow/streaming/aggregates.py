@@ -20,7 +20,7 @@ from visitflow.functions.numbers import strict_long_or_fail
 from visitflow.operators.actions import category_items
 from visitflow.operators.categories import METRIC_ORDER, category_metrics, rank_top
 from visitflow.operators.paths import page_counts
-from visitflow.streaming.sinks import read_batches, read_latest_snapshot, write_batch
+from visitflow.streaming.sinks import read_batches, read_latest_snapshot, start_foreach_batch, write_batch
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("category_id", T.StringType()),
@@ -50,19 +50,12 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
 def start_category_metrics(actions: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep per-category click, order and pay counts current."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/snapshots", batch_id)
-    return _start(category_metrics(actions), "complete", sink, checkpoint, trigger)
+    return start_foreach_batch(category_metrics(actions), "complete", sink, checkpoint, trigger)
 
 
 def read_category_metrics(spark: SparkSession, out: str) -> DataFrame:
@@ -79,7 +72,7 @@ def start_top_categories(actions: DataFrame, out: str, checkpoint: str, n: int =
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(rank_top(batch, "category_id", n).select("category_id", *METRIC_ORDER, "rank"),
                     f"{out}/snapshots", batch_id)
-    return _start(category_metrics(actions), "complete", sink, checkpoint, trigger)
+    return start_foreach_batch(category_metrics(actions), "complete", sink, checkpoint, trigger)
 
 
 def read_top_categories(spark: SparkSession, out: str) -> DataFrame:
@@ -91,7 +84,7 @@ def start_page_counts(actions: DataFrame, out: str, checkpoint: str,
     """Keep per-page action counts current."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/snapshots", batch_id)
-    return _start(page_counts(actions), "complete", sink, checkpoint, trigger)
+    return start_foreach_batch(page_counts(actions), "complete", sink, checkpoint, trigger)
 
 
 def read_page_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -131,7 +124,7 @@ def start_top_category_sessions(actions: DataFrame, out: str, checkpoint: str, n
             write_batch(out_rows, f"{out}/snapshots", batch_id)
         finally:
             batch.unpersist()
-    return _start(pairs, "complete", sink, checkpoint, trigger)
+    return start_foreach_batch(pairs, "complete", sink, checkpoint, trigger)
 
 
 def read_top_category_sessions(spark: SparkSession, out: str) -> DataFrame:
@@ -151,6 +144,8 @@ def start_hourly_category_clicks(actions: DataFrame, out: str, checkpoint: str,
     lateness allowance) passes its end; later clicks for it are dropped and
     its state is released. Each batch emits the current count of every
     window it changed; the newest emission of a window is its count.
+    Action times are read in the session time zone, which ``configure`` sets
+    to UTC so hour windows line up with the text hours of the log.
     """
     ts = F.try_to_timestamp(F.col("action_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
     clicks = actions.where(id_present("click_category_id")).select(
@@ -164,7 +159,7 @@ def start_hourly_category_clicks(actions: DataFrame, out: str, checkpoint: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/updates", batch_id)
-    return _start(counts, "update", sink, checkpoint, trigger)
+    return start_foreach_batch(counts, "update", sink, checkpoint, trigger)
 
 
 def read_hourly_category_clicks(spark: SparkSession, out: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitflow.schema import PARSED_COLUMNS
 from visitflow.sources.ingest import STORE_SCHEMA, _store_rows
 from visitflow.sources.logparse import VALID, parse_log_lines
-from visitflow.streaming.sinks import read_batches, write_batch
+from visitflow.streaming.sinks import read_batches, start_foreach_batch, write_batch
 
 
 def start_log_ingest(lines: DataFrame, out: str, checkpoint: str,
@@ -22,11 +22,7 @@ def start_log_ingest(lines: DataFrame, out: str, checkpoint: str,
     """Parse landed lines into typed actions and quarantined lines."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(_store_rows(parse_log_lines(batch)), f"{out}/data", batch_id)
-    writer = lines.writeStream.outputMode("append").foreachBatch(sink).option(
-        "checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_foreach_batch(lines, "append", sink, checkpoint, trigger)
 
 
 def read_ingested_actions(spark: SparkSession, out: str) -> DataFrame:

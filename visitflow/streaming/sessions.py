@@ -19,14 +19,7 @@ from visitflow.functions.markers import id_present
 from visitflow.schema import ACTION_COLUMNS, ACTIONS_SCHEMA
 from visitflow.session import ROCKSDB_PROVIDER, STATE_STORE_KEY
 from visitflow.streaming import ordered_state
-from visitflow.streaming.sinks import read_batches, write_batch
-
-
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+from visitflow.streaming.sinks import read_batches, start_foreach_batch, write_batch
 
 
 # --- session summary ------------------------------------------------------------
@@ -50,7 +43,7 @@ def start_session_summary(actions: DataFrame, out: str, checkpoint: str,
             F.count_if(id_present("click_category_id")).alias("click_count"),
         )
         write_batch(partial, f"{out}/partials", batch_id)
-    return _start(actions, "append", sink, checkpoint, trigger)
+    return start_foreach_batch(actions, "append", sink, checkpoint, trigger)
 
 
 def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
@@ -120,7 +113,7 @@ def start_page_conversion(actions: DataFrame, out: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("kind", "from_page", "to_page").agg(F.sum("delta").alias("delta"))
         write_batch(summed, f"{out}/deltas", batch_id)
-    return _start(deltas, "append", sink, checkpoint, trigger)
+    return start_foreach_batch(deltas, "append", sink, checkpoint, trigger)
 
 
 def read_page_conversion(spark: SparkSession, out: str,

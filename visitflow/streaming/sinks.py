@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,3 +51,12 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/batch_id={latest}")
+
+
+def start_foreach_batch(df: DataFrame, mode: str, sink, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start ``df`` with a foreachBatch sink and a checkpoint location."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
