@@ -99,7 +99,8 @@ def parse_category_ids(categories: DataFrame, column: str = "category_id") -> Da
     return categories.select(strict_long_or_fail(column, "category id").alias("category_id"))
 
 
-def clicks_in_categories(actions: DataFrame, categories: DataFrame | Iterable[str]) -> DataFrame:
+def clicks_in_categories(actions: DataFrame, categories: DataFrame | Iterable[str],
+                         bounded: bool = False) -> DataFrame:
     """Click rows whose click_category_id is in a set of category ids.
 
     ``categories`` is either a DataFrame with a text column ``category_id``
@@ -107,12 +108,16 @@ def clicks_in_categories(actions: DataFrame, categories: DataFrame | Iterable[st
     Ids are read strictly as 64-bit integers ('07' is 7; 'abc' fails). The -1
     marker never matches. All columns and repeated rows are kept.
 
-    The category set is broadcast: it is either a top-n result or an explicit
-    list, so its size is bounded by the caller's n or list length.
+    The set is broadcast when its size is known to be small: an explicit list,
+    or a DataFrame the caller marks ``bounded`` (such as a top-n result).
+    Any other DataFrame is joined normally and adaptive execution broadcasts
+    it only after measuring it.
     """
     spark = actions.sparkSession
     if not isinstance(categories, DataFrame):
         categories = spark.createDataFrame([(str(c),) for c in categories], "category_id string")
+        bounded = True
     ids = parse_category_ids(categories).distinct()
     return actions.where(id_present("click_category_id")).join(
-        F.broadcast(ids), F.col("click_category_id") == ids["category_id"], "left_semi")
+        F.broadcast(ids) if bounded else ids,
+        F.col("click_category_id") == ids["category_id"], "left_semi")

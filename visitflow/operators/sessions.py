@@ -44,24 +44,34 @@ def top_sessions_per_category(actions: DataFrame, m: int = 10) -> DataFrame:
 
 
 def _category_ids(actions: DataFrame, categories: DataFrame | None, n: int) -> DataFrame:
+    """The category set as bigint ids: the top n by default (at most n rows)."""
     if categories is None:
         categories = top_categories(actions, n)
     return parse_category_ids(categories).distinct()
 
 
+def _semi_join_categories(clicks: DataFrame, ids: DataFrame, bounded: bool) -> DataFrame:
+    """Keep clicks on the given categories; broadcast the set only when it is bounded."""
+    return clicks.join(F.broadcast(ids) if bounded else ids,
+                       F.col("click_category_id") == ids["category_id"], "left_semi")
+
+
 def top_category_sessions(
-    actions: DataFrame, n: int = 10, m: int = 10, categories: DataFrame | None = None
+    actions: DataFrame, n: int = 10, m: int = 10, categories: DataFrame | None = None,
+    bounded: bool | None = None,
 ) -> DataFrame:
     """For each of the n top categories, its m sessions with most clicks.
 
     ``categories`` may supply the category texts instead of ``top_categories``.
     Ids are read strictly as 64-bit integers, so a non-numeric top category
     fails the query. A top category without clicks gives no rows. The
-    category set has at most n rows and is broadcast.
+    default category set has at most n rows and is broadcast; a supplied set
+    is broadcast only when adaptive execution finds it small, unless the
+    caller marks it ``bounded`` (for example a stored top-n report).
     """
     ids = _category_ids(actions, categories, n)
-    clicks = actions.where(id_present("click_category_id")).join(
-        F.broadcast(ids), F.col("click_category_id") == ids["category_id"], "left_semi")
+    clicks = _semi_join_categories(actions.where(id_present("click_category_id")), ids,
+                                   bounded=categories is None if bounded is None else bounded)
     return top_sessions_per_category(clicks, m)
 
 
@@ -75,7 +85,7 @@ def category_session_lists(
     """
     ids = _category_ids(actions, categories, n)
     ranked = top_category_sessions(actions, n, m, categories=ids.select(
-        F.col("category_id").cast("string").alias("category_id")))
+        F.col("category_id").cast("string").alias("category_id")), bounded=categories is None)
     lists = ranked.groupBy("category_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "session_id", "click_count"))).alias("sessions"))
     empty = F.array().cast("array<struct<rank:bigint,session_id:string,click_count:bigint>>")
@@ -117,8 +127,8 @@ def top_users_per_category(
 ) -> DataFrame:
     """For each of the n top categories, its m users with most clicks."""
     ids = _category_ids(actions, categories, n)
-    clicks = actions.where(id_present("click_category_id")).join(
-        F.broadcast(ids), F.col("click_category_id") == ids["category_id"], "left_semi")
+    clicks = _semi_join_categories(actions.where(id_present("click_category_id")), ids,
+                                   bounded=categories is None)
     counts = clicks.groupBy(F.col("click_category_id").alias("category_id"), "user_id").agg(
         F.count(F.lit(1)).alias("click_count"))
     return _top_per_category(counts, "user_id", m).select(

@@ -67,7 +67,7 @@ def dedupe_actions(spark: SparkSession, store: str) -> DataFrame:
 
 def clicks_in_categories(spark: SparkSession, store: str) -> DataFrame:
     actions = _actions(spark, store)
-    return act.clicks_in_categories(actions, categories.top_categories(actions, 10))
+    return act.clicks_in_categories(actions, categories.top_categories(actions, 10), bounded=True)
 
 
 # --- category metrics ------------------------------------------------------------

@@ -42,5 +42,5 @@ def category_report_from_log(spark: SparkSession, lines: DataFrame, categories_p
     actions = parse_log_lines_strict(lines)
     write_report(top_categories(actions, n), categories_path)
     top = spark.read.parquet(categories_path)
-    write_report(top_category_sessions(actions, n, m, categories=top), sessions_path)
+    write_report(top_category_sessions(actions, n, m, categories=top, bounded=True), sessions_path)
     return categories_path, sessions_path
