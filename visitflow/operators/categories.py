@@ -161,3 +161,39 @@ def malformed_category_items(actions: DataFrame) -> DataFrame:
         .groupBy(F.col("item").alias("category_id"), "action")
         .agg(F.count(F.lit(1)).alias("item_count"))
     )
+
+
+def category_funnel(actions: DataFrame) -> DataFrame:
+    """Per category: sessions that clicked it, then ordered it, then paid for it.
+
+    Steps are taken in session order (action_time as text, then action_seq):
+    click_sessions clicked the category; order_sessions of those have an
+    order item of it after their first click on it; pay_sessions of those
+    have a pay item of it after that first later order. Each step is one
+    aggregation per (session, category) and a join on that key, so hot
+    sessions and categories combine map-side and skewed join keys are split
+    by adaptive execution.
+    """
+    key = F.struct("action_time", "action_seq")
+    items = category_items(actions, keep=("session_id", "action_time", "action_seq")).select(
+        "session_id", F.col("item").alias("category_id"), "action", key.alias("_k"))
+    pair = ["session_id", "category_id"]
+    clicked = items.where(F.col("action") == CLICK).groupBy(*pair).agg(F.min("_k").alias("_click"))
+    ordered = (items.where(F.col("action") == ORDER).join(clicked, pair)
+               .where(F.col("_k") > F.col("_click"))
+               .groupBy(*pair).agg(F.min("_k").alias("_order")))
+    paid = (items.where(F.col("action") == PAY).join(ordered, pair)
+            .where(F.col("_k") > F.col("_order"))
+            .select(*pair).distinct())
+    per_category = [
+        clicked.groupBy("category_id").agg(F.count(F.lit(1)).alias("click_sessions")),
+        ordered.groupBy("category_id").agg(F.count(F.lit(1)).alias("order_sessions")),
+        paid.groupBy("category_id").agg(F.count(F.lit(1)).alias("pay_sessions")),
+    ]
+    out = per_category[0].join(per_category[1], "category_id", "left").join(
+        per_category[2], "category_id", "left")
+    return out.select(
+        "category_id", "click_sessions",
+        F.coalesce("order_sessions", F.lit(0)).cast("bigint").alias("order_sessions"),
+        F.coalesce("pay_sessions", F.lit(0)).cast("bigint").alias("pay_sessions"),
+    )

@@ -104,6 +104,10 @@ def distinct_sessions_per_category(spark: SparkSession, store: str) -> DataFrame
     return categories.distinct_sessions_per_category(_actions(spark, store))
 
 
+def category_funnel(spark: SparkSession, store: str) -> DataFrame:
+    return categories.category_funnel(_actions(spark, store))
+
+
 def malformed_category_items(spark: SparkSession, store: str) -> DataFrame:
     return categories.malformed_category_items(_actions(spark, store))
 
