@@ -46,3 +46,35 @@ def test_text_lines_feed_the_parser(spark, scratch):
     outcomes = [r["outcome"] for r in parse_log_lines(read_text_log(spark, f"{scratch}/logs"))
                 .orderBy("line_no").collect()]
     assert outcomes == ["valid", "bad_number", "too_few_fields"]
+
+
+def test_incremental_ingest_from_text_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from visitflow.sources import incremental
+
+    # Made-up landed files: three text logs, one announced twice, one never listed.
+    good = "2024-01-01_1_s1_1_2024-01-01 10:00:00_kw_-1_-1_null_null_null_null_1"
+    files = {"a.log": [good, "cut_short"], "b.log": [good, good], "c.log": [good], "z.log": [good]}
+    for name, lines in files.items():
+        _write(f"{scratch}/logs/{name}", lines)
+    manifest = spark.createDataFrame(
+        [("a.log", "c1", "2024-01-01 00:00:00", "2024-01-01 06:00:00"),
+         ("b.log", "c1", "2024-01-01 06:00:00", "2024-01-01 12:00:00"),
+         ("b.log", "c1", "2024-01-01 06:00:00", "2024-01-02 12:00:00"),
+         ("c.log", "c2", "2024-01-01 00:00:00", "2024-01-01 08:00:00")],
+        "source_file string, collector string, opened_at string, landed_at string",
+    ).select("source_file", "collector", F.to_timestamp("opened_at").alias("opened_at"),
+             F.to_timestamp("landed_at").alias("landed_at"))
+
+    def lines_of(names):
+        df = read_text_log(spark, [f"{scratch}/logs/{n}" for n in names])
+        return df.withColumn("source_file", F.regexp_extract("source_file", r"([^/]+)$", 1))
+
+    target = f"{scratch}/inc"
+    taken = incremental.ingest_ready_files(spark, manifest, lines_of, target, files_per_run=2)
+    assert taken == 3
+    got = sorted((r["source_file"], r["line_no"]) for r in incremental.read_committed_actions(spark, target).collect())
+    assert got == [("a.log", 1), ("b.log", 1), ("b.log", 2), ("c.log", 1)]
+    bad = [(r["source_file"], r["line_no"], r["reason"]) for r in incremental.read_committed_quarantine(spark, target).collect()]
+    assert bad == [("a.log", 2, "too_few_fields")]

@@ -18,6 +18,8 @@ lost and nothing is read twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,10 +62,13 @@ def ready_files(log_files: DataFrame, committed: DataFrame) -> DataFrame:
     return first.join(committed.select("source_file"), "source_file", "left_anti")
 
 
-def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
+def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame | Callable,
                      target: str, max_files: int) -> DataFrame | None:
     """Phase 1 of a run: write the next batch of up to ``max_files`` ready files.
 
+    ``lines`` is a table of landed lines (source_file, line_no, value) or a
+    function that returns the lines of a list of file names.
+
     Returns the batch's file list (batch_id, source_file, first_landed_at) to
     pass to ``commit_batch``, or None when no file is ready. Until committed,
     the batch is invisible to readers and is rewritten by the next attempt.
@@ -81,7 +86,14 @@ def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame
     if not chosen_rows:
         return None
     files = spark.createDataFrame(chosen_rows, chosen.schema)
-    batch_lines = lines.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
+    names = [r["source_file"] for r in chosen_rows]
+    if callable(lines):
+        # read just these files, e.g. lambda names: read_text_log(spark, names)
+        batch_lines = lines(names)
+    else:
+        # a literal list of at most max_files names reaches the Parquet scan
+        # as a pushed filter, so row groups of other files can be skipped
+        batch_lines = lines.where(F.col("source_file").isin(names))
     rows = _store_rows(parse_log_lines(batch_lines)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(data))
@@ -94,7 +106,7 @@ def commit_batch(spark: SparkSession, target: str, files: DataFrame) -> None:
     files.coalesce(1).write.mode("append").parquet(commits)
 
 
-def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
+def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame | Callable,
                       target: str, max_files: int) -> int:
     """One run: write and commit the next batch; returns the number of files taken."""
     files = write_next_batch(spark, log_files, lines, target, max_files)
@@ -104,7 +116,7 @@ def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFram
     return files.count()
 
 
-def ingest_ready_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame,
+def ingest_ready_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame | Callable,
                        target: str, files_per_run: int, max_runs: int | None = None) -> int:
     """Catch up: repeat runs of at most ``files_per_run`` files until none is ready.
 

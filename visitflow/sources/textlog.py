@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path``: source_file, line_no, value."""
+def read_text_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the text files under ``path`` (a folder, a file, or a list of them).
+
+    Columns: source_file (the file's full path), line_no, value.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .text(path)).select(
+           .text(paths)).select(
         "value",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_start"),
