@@ -20,7 +20,13 @@ from visitflow.functions.numbers import strict_long_or_fail
 from visitflow.operators.actions import category_items
 from visitflow.operators.categories import METRIC_ORDER, category_metrics, rank_top
 from visitflow.operators.paths import page_counts
-from visitflow.streaming.sinks import read_batches, read_latest_snapshot, start_foreach_batch, write_batch
+from visitflow.streaming.sinks import (
+    read_batches,
+    read_latest_snapshot,
+    read_snapshot_before,
+    start_foreach_batch,
+    write_batch,
+)
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("category_id", T.StringType()),
@@ -91,40 +97,71 @@ def read_page_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_latest_snapshot(spark, f"{out}/snapshots", PAGE_COUNTS_SCHEMA)
 
 
+PAIR_TOP_SCHEMA = T.StructType([
+    T.StructField("category_id", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("click_count", T.LongType()),
+])
+
+
 def start_top_category_sessions(actions: DataFrame, out: str, checkpoint: str, n: int = 10,
                                 m: int = 10, trigger: dict | None = None) -> StreamingQuery:
     """Keep the top m sessions of each current top-n category up to date.
 
-    The state holds click, order and pay counts per (category text, session),
-    from which each batch derives both the category ranking and the session
-    ranking, so a category entering the top n shows its full session ranking
-    at once and a category leaving it leaves the output.
+    One streaming aggregation counts clicks, orders and pays per (category,
+    session) and, in rows with a NULL session, per category. In update mode
+    each micro-batch only sees the rows it changed. Two small snapshots are
+    carried from batch to batch: the totals of every category, and the top m
+    sessions of every category. Counts only grow, so a category's new top m
+    always lies within its previous top m plus the sessions changed in this
+    batch; a category entering the top n therefore shows its full session
+    ranking at once. Work per batch depends on the batch and the number of
+    categories, not on the history.
     """
-    pairs = category_items(actions, keep=("session_id",)).groupBy(
-        F.col("item").alias("category_id"), "session_id").agg(
+    items = category_items(actions, keep=("session_id",)).select(
+        F.col("item").alias("category_id"), "session_id", "action")
+    both = items.unionByName(items.select(
+        "category_id", F.lit(None).cast("string").alias("session_id"), "action"))
+    counts = both.groupBy("category_id", "session_id").agg(
         F.count_if(F.col("action") == CLICK).alias("click_count"),
         F.count_if(F.col("action") == ORDER).alias("order_count"),
         F.count_if(F.col("action") == PAY).alias("pay_count"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            metrics = batch.groupBy("category_id").agg(
-                *[F.sum(c).alias(c) for c in METRIC_ORDER])
-            top = rank_top(metrics, "category_id", n).select(
+            changed_totals = batch.where(F.col("session_id").isNull()).select(
+                "category_id", *METRIC_ORDER)
+            before = read_snapshot_before(spark, f"{out}/totals", METRICS_SCHEMA, batch_id)
+            totals = before.join(changed_totals, "category_id", "left_anti").unionByName(changed_totals)
+            write_batch(totals, f"{out}/totals", batch_id)
+
+            changed_pairs = batch.where(F.col("session_id").isNotNull() & (F.col("click_count") > 0)).select(
+                "category_id", "session_id", "click_count")
+            kept = read_snapshot_before(spark, f"{out}/pair_top", PAIR_TOP_SCHEMA, batch_id)
+            candidates = kept.join(changed_pairs, ["category_id", "session_id"], "left_anti").unionByName(
+                changed_pairs)
+            w = Window.partitionBy("category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
+            pair_top = candidates.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
+                F.col("rank") <= m)
+            write_batch(pair_top.drop("rank"), f"{out}/pair_top", batch_id)
+
+            totals = read_snapshot_before(spark, f"{out}/totals", METRICS_SCHEMA, batch_id + 1)
+            pair_top = read_snapshot_before(spark, f"{out}/pair_top", PAIR_TOP_SCHEMA, batch_id + 1)
+            top = rank_top(totals, "category_id", n).select(
                 strict_long_or_fail("category_id", "category id").alias("_id")).distinct()
-            clicks = batch.where(F.col("click_count") > 0).select(
-                F.col("category_id").cast("bigint").alias("_id"), "session_id", "click_count")
-            ranked = clicks.join(F.broadcast(top), "_id", "left_semi")
+            ranked = pair_top.select(F.col("category_id").cast("bigint").alias("_id"), "session_id",
+                                     "click_count").join(F.broadcast(top), "_id", "left_semi")
             w = Window.partitionBy("_id").orderBy(F.desc("click_count"), F.asc("session_id"))
-            out_rows = ranked.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
+            result = ranked.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
                 F.col("rank") <= m).select(F.col("_id").alias("category_id"), "session_id",
                                            "click_count", "rank")
-            write_batch(out_rows, f"{out}/snapshots", batch_id)
+            write_batch(result, f"{out}/snapshots", batch_id)
         finally:
             batch.unpersist()
-    return start_foreach_batch(pairs, "complete", sink, checkpoint, trigger)
+    return start_foreach_batch(counts, "update", sink, checkpoint, trigger)
 
 
 def read_top_category_sessions(spark: SparkSession, out: str) -> DataFrame:

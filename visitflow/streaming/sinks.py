@@ -42,6 +42,27 @@ def latest_batch_id(spark: SparkSession, path: str) -> int | None:
     return max(ids) if ids else None
 
 
+def read_snapshot_before(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
+    """The newest snapshot written by a batch before ``batch_id`` (empty if none).
+
+    A replayed batch therefore always starts from the same earlier snapshot.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch_id="):
+                n = int(name.split("=", 1)[1])
+                if n < batch_id:
+                    ids.append(n)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={max(ids)}")
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """The rows of the newest batch of a snapshot table.
 
