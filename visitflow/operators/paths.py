@@ -95,6 +95,39 @@ def _with_rates(df: DataFrame) -> DataFrame:
 CONVERSION_COLUMNS = ["from_page", "to_page", "flow", "transition_count", "page_count", "rate", "rate_pct"]
 
 
+def filter_path_pages(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+    """Actions on the pages a path's steps start from (every page but its last position).
+
+    These are the rows the step denominators count. Use it after pairing,
+    never before: filtering first would join pages that were not adjacent.
+    """
+    sources = sorted({int(p) for p in list(path)[:-1]})
+    return actions.where(F.col("page_id").isin(sources))
+
+
+def path_transitions(transitions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+    """Transitions (rows with from_page and to_page) that are steps of the path."""
+    spark = transitions.sparkSession
+    return transitions.join(F.broadcast(path_edges(spark, path)), ["from_page", "to_page"],
+                            "left_semi").select(*transitions.columns)
+
+
+def transitions_with_page_counts(actions: DataFrame) -> DataFrame:
+    """Each transition's count next to its source page's row count."""
+    return _pair_stats(actions).select("from_page", "to_page", "transition_count", "page_count")
+
+
+def flow_labels(transitions: DataFrame) -> DataFrame:
+    """Adds flow, the 'from->to' label of each transition row."""
+    return transitions.withColumn("flow", flow_label())
+
+
+def conversion_rates(counts: DataFrame) -> DataFrame:
+    """Adds rate = transition_count / page_count and its percentage text rate_pct."""
+    rate = F.col("transition_count") / F.col("page_count")
+    return counts.withColumn("rate", rate).withColumn("rate_pct", rate_pct("rate"))
+
+
 def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH,
                     tiebreak: Sequence[str] = ("action_seq",)) -> DataFrame:
     """Conversion rate of each distinct step of a page path.

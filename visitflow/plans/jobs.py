@@ -16,7 +16,7 @@ from visitflow.operators import approx, categories, paths, products, quality, se
 from visitflow.plans import reports
 from visitflow.session import new_work_dir
 from visitflow.sources import ingest, sinks
-from visitflow.sources.logparse import validation_summary
+from visitflow.sources.logparse import parse_log_lines, validation_summary
 from visitflow.sources.tables import (
     read_log_files,
     read_log_lines,
@@ -216,6 +216,26 @@ def search_to_click(spark: SparkSession, store: str) -> DataFrame:
     return quality.search_to_click(_actions(spark, store))
 
 
+def filter_path_pages(spark: SparkSession, store: str) -> DataFrame:
+    return paths.filter_path_pages(_actions(spark, store), paths.DEFAULT_PATH)
+
+
+def path_transitions(spark: SparkSession, store: str) -> DataFrame:
+    return paths.path_transitions(sequence.page_transitions(_actions(spark, store)), paths.DEFAULT_PATH)
+
+
+def transitions_with_page_counts(spark: SparkSession, store: str) -> DataFrame:
+    return paths.transitions_with_page_counts(_actions(spark, store))
+
+
+def flow_labels(spark: SparkSession, store: str) -> DataFrame:
+    return paths.flow_labels(paths.transition_counts(_actions(spark, store)))
+
+
+def conversion_rates(spark: SparkSession, store: str) -> DataFrame:
+    return paths.conversion_rates(paths.transitions_with_page_counts(_actions(spark, store)))
+
+
 # --- approximate statistics ----------------------------------------------------------
 
 def approx_top_categories(spark: SparkSession, store: str) -> DataFrame:
@@ -273,6 +293,17 @@ def ingest_action_log_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return ingest.read_valid_actions(spark, out)
 
 
+def parse_action_log(spark: SparkSession, store: str) -> DataFrame:
+    """Every raw line with its validation outcome and, when valid, its typed fields."""
+    return parse_log_lines(read_log_lines(spark, store))
+
+
+def write_report(spark: SparkSession, store: str) -> DataFrame:
+    """Writes the page conversion report as a table and returns it as read back."""
+    out = sinks.write_report(paths.page_conversion(_actions(spark, store)), new_work_dir(spark, "report"))
+    return spark.read.parquet(out)
+
+
 def store_actions_by_date(spark: SparkSession, store: str) -> DataFrame:
     out = sinks.store_actions_by_date(_actions(spark, store), new_work_dir(spark, "actions_by_date"))
     return sinks.read_actions_by_date(spark, out)

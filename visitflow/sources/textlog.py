@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 def read_text_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of the text files under ``path`` (a folder, a file, or a list of them).
 
-    Columns: source_file (the file's full path), line_no, value.
+    Columns: source_file (the file's full path as a URI, as Spark reports
+    it), line_no, value.
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
