@@ -161,20 +161,20 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     )
 
 
-def session_page_sequences(actions: DataFrame) -> DataFrame:
+def session_page_sequences(actions: DataFrame, chunk_steps: int = 1000) -> DataFrame:
     """Each session's pages in session order as one list, with its length.
 
     The list of a session is one value, so it holds every row of the
-    session; steps make the order explicit before the rows are gathered.
+    session. It is assembled from the bounded chunks of
+    ``session_page_sequence_chunks``: rows are gathered into sorted lists of
+    at most ``chunk_steps`` pages in parallel, and only one entry per chunk
+    reaches the final gather of a session.
     """
-    steps = session_steps(actions, carry=("page_id",))
-    return steps.groupBy(SESSION).agg(
-        F.sort_array(F.collect_list(F.struct("step", "page_id"))).alias("_s")
-    ).select(
-        SESSION,
-        F.transform("_s", lambda e: e["page_id"]).alias("pages"),
-        F.size("_s").cast("bigint").alias("action_count"),
-    )
+    chunks = session_page_sequence_chunks(actions, chunk_steps)
+    gathered = chunks.groupBy(SESSION).agg(
+        F.sort_array(F.collect_list(F.struct("first_step", "pages"))).alias("_c"))
+    pages = F.flatten(F.transform("_c", lambda c: c["pages"]))
+    return gathered.select(SESSION, pages.alias("pages"), F.size(pages).cast("bigint").alias("action_count"))
 
 
 def session_page_sequence_chunks(actions: DataFrame, chunk_steps: int = 1000) -> DataFrame:
