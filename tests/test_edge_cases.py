@@ -112,3 +112,11 @@ def test_empty_input_keeps_schema(spark):
     assert page_conversion(df).columns == ["from_page", "to_page", "flow", "transition_count",
                                           "page_count", "rate", "rate_pct"]
     assert page_conversion(df).count() == 0
+
+
+def test_path_text_matches_path_list(spark):
+    rows = [act(i, page=p, time=f"2024-01-01 00:00:{i:02d}") for i, p in enumerate([1, 2, 3, 4, 2, 3])]
+    df = action_rows(spark, rows)
+    assert sorted(page_conversion(df, "1,2,3,4,").collect()) == sorted(page_conversion(df, [1, 2, 3, 4]).collect())
+    # ' 2' names no page, so only the step 3->4 is left
+    assert [r["flow"] for r in page_conversion(df, "1, 2,3,4").collect()] == ["3->4"]

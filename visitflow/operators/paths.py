@@ -13,6 +13,7 @@ are aggregated map-side to at most (pages x pages) rows before any shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -73,17 +74,37 @@ def top_transitions(actions: DataFrame, n: int = 20) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(*ordering)).cast("bigint"))
 
 
-def path_edges(spark, path: Sequence[int]) -> DataFrame:
+_PLAIN_PAGE = re.compile(r"-?[0-9]+")
+
+
+def path_pages(path: Sequence[int] | str) -> list[int | None]:
+    """The pages of a path given as integers or as comma-separated text.
+
+    Text is split on ',' with empty tokens at the end dropped; tokens are not
+    trimmed and name a page only when they are its id in plain decimal, so
+    ' 2', '01' and '' name no page (None) and break the steps around them.
+    """
+    if not isinstance(path, str):
+        return [int(p) for p in path]
+    tokens = path.split(",")
+    while tokens and tokens[-1] == "":
+        tokens.pop()
+    return [int(t) if _PLAIN_PAGE.fullmatch(t) and str(int(t)) == t else None for t in tokens]
+
+
+def _steps(path: Sequence[int] | str) -> list[tuple[int, int]]:
+    pages = path_pages(path)
+    return sorted({(a, b) for a, b in zip(pages[:-1], pages[1:]) if a is not None and b is not None})
+
+
+def path_edges(spark, path: Sequence[int] | str) -> DataFrame:
     """Distinct consecutive pairs of a path as (from_page, to_page) rows."""
-    pages = [int(p) for p in path]
-    edges = sorted(set(zip(pages[:-1], pages[1:])))
-    return spark.createDataFrame(edges, "from_page bigint, to_page bigint")
+    return spark.createDataFrame(_steps(path), "from_page bigint, to_page bigint")
 
 
-def _path_sources(spark, path: Sequence[int]) -> DataFrame:
+def _path_sources(spark, path: Sequence[int] | str) -> DataFrame:
     """The distinct source pages of a path's steps, as page_id rows."""
-    pages = [int(p) for p in path]
-    return spark.createDataFrame([(p,) for p in sorted(set(pages[:-1]))], "page_id bigint")
+    return spark.createDataFrame([(a,) for a in sorted({a for a, _ in _steps(path)})], "page_id bigint")
 
 
 def _with_rates(df: DataFrame) -> DataFrame:
@@ -95,17 +116,18 @@ def _with_rates(df: DataFrame) -> DataFrame:
 CONVERSION_COLUMNS = ["from_page", "to_page", "flow", "transition_count", "page_count", "rate", "rate_pct"]
 
 
-def filter_path_pages(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+def filter_path_pages(actions: DataFrame, path: Sequence[int] | str = DEFAULT_PATH) -> DataFrame:
     """Actions on the pages a path's steps start from (every page but its last position).
 
     These are the rows the step denominators count. Use it after pairing,
     never before: filtering first would join pages that were not adjacent.
     """
-    sources = sorted({int(p) for p in list(path)[:-1]})
+    pages = path_pages(path)
+    sources = sorted({p for p in pages[:-1] if p is not None})
     return actions.where(F.col("page_id").isin(sources))
 
 
-def path_transitions(transitions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+def path_transitions(transitions: DataFrame, path: Sequence[int] | str = DEFAULT_PATH) -> DataFrame:
     """Transitions (rows with from_page and to_page) that are steps of the path."""
     spark = transitions.sparkSession
     return transitions.join(F.broadcast(path_edges(spark, path)), ["from_page", "to_page"],
@@ -128,12 +150,13 @@ def conversion_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rate", rate).withColumn("rate_pct", rate_pct("rate"))
 
 
-def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH,
+def page_conversion(actions: DataFrame, path: Sequence[int] | str = DEFAULT_PATH,
                     tiebreak: Sequence[str] = ("action_seq",)) -> DataFrame:
     """Conversion rate of each distinct step of a page path.
 
-    One row per step seen at least once; unseen steps and one-page paths give
-    no rows. The path's edge set is broadcast: its size is bounded by the
+    ``path`` is a list of page ids or comma-separated text such as
+    '1,2,3,4,5,6,7' (see ``path_pages``). One row per step seen at least
+    once; unseen steps and one-page paths give no rows. The path's edge set is broadcast: its size is bounded by the
     path's length.
     """
     spark = actions.sparkSession
@@ -143,7 +166,7 @@ def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH,
     return _with_rates(found).select(*CONVERSION_COLUMNS)
 
 
-def page_conversion_by_day(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+def page_conversion_by_day(actions: DataFrame, path: Sequence[int] | str = DEFAULT_PATH) -> DataFrame:
     """Page conversion per date of the source action.
 
     Transitions are formed over whole sessions (across midnight) and filed
@@ -207,12 +230,14 @@ def sessions_completing_path(actions: DataFrame, path: Sequence[int] = DEFAULT_P
     spark = actions.sparkSession
     pages = [int(p) for p in path]
     k = len(pages)
+    # one candidate per (row, index) whose page matches; a row sits at one
+    # step, so each (start, index) is proposed at most once
     index = spark.createDataFrame(list(enumerate(pages)), "_j int, _page bigint")
     steps = session_steps(actions, carry=("page_id",))
     candidates = steps.join(F.broadcast(index), F.col("page_id") == F.col("_page")).select(
         "session_id", (F.col("step") - F.col("_j")).alias("_start"), "_j", "action_time")
     starts = candidates.groupBy("session_id", "_start").agg(
-        F.count_distinct("_j").alias("_matched"),
+        F.count(F.lit(1)).alias("_matched"),
         F.min(F.when(F.col("_j") == 0, F.col("action_time"))).alias("_t0"),
     ).where(F.col("_matched") == F.lit(k))
     return starts.groupBy("session_id").agg(

@@ -32,40 +32,49 @@ def _actions(spark: SparkSession, store: str) -> DataFrame:
 # --- the three core reports ----------------------------------------------------
 
 def top_categories(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 categories by clicks, then orders, then pays."""
     return categories.top_categories(_actions(spark, store), 10)
 
 
 def top_category_sessions(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 sessions by clicks in each of the top 10 categories."""
     return sessions.top_category_sessions(_actions(spark, store), 10, 10)
 
 
 def category_session_lists(spark: SparkSession, store: str) -> DataFrame:
+    """Each top-10 category with its ranked top sessions as one list."""
     return sessions.category_session_lists(_actions(spark, store), 10, 10)
 
 
 def page_conversion(spark: SparkSession, store: str) -> DataFrame:
+    """Conversion of each step of the path 1..7."""
     return paths.page_conversion(_actions(spark, store), paths.DEFAULT_PATH)
 
 
 # --- row-level steps -----------------------------------------------------------
 
 def decode_sentinels(spark: SparkSession, store: str) -> DataFrame:
+    """The action log with absence markers turned into NULLs."""
     return act.decode_sentinels(_actions(spark, store))
 
 
 def classify_actions(spark: SparkSession, store: str) -> DataFrame:
+    """Kind of every action: click, order, pay or other."""
     return act.classify_actions(_actions(spark, store))
 
 
 def explode_category_actions(spark: SparkSession, store: str) -> DataFrame:
+    """One row per category item an action touches, with its kind."""
     return act.explode_category_actions(_actions(spark, store))
 
 
 def dedupe_actions(spark: SparkSession, store: str) -> DataFrame:
+    """The action log with re-delivered copies removed."""
     return act.dedupe_actions(_actions(spark, store))
 
 
 def clicks_in_categories(spark: SparkSession, store: str) -> DataFrame:
+    """Click rows on the top-10 categories."""
     actions = _actions(spark, store)
     return act.clicks_in_categories(actions, categories.top_categories(actions, 10), bounded=True)
 
@@ -73,66 +82,81 @@ def clicks_in_categories(spark: SparkSession, store: str) -> DataFrame:
 # --- category metrics ------------------------------------------------------------
 
 def category_action_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Action counts per category and kind."""
     return categories.category_action_counts(_actions(spark, store))
 
 
 def category_metrics(spark: SparkSession, store: str) -> DataFrame:
+    """Click, order and pay counts per category."""
     return categories.category_metrics(_actions(spark, store))
 
 
 def category_metrics_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Click, order and pay counts per category and filed date."""
     return categories.category_metrics_by_day(_actions(spark, store))
 
 
 def top_categories_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 categories of each date."""
     return categories.top_categories_by_day(_actions(spark, store), 10)
 
 
 def top_categories_by_city(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 categories of each city."""
     return categories.top_categories_by_city(_actions(spark, store), 10)
 
 
 def category_rank_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Daily top-10 categories with their rank change against the day before."""
     return categories.category_rank_changes(_actions(spark, store), 10)
 
 
 def category_conversion_ratios(spark: SparkSession, store: str) -> DataFrame:
+    """Orders and pays per click, pays per order, per category."""
     return categories.category_conversion_ratios(_actions(spark, store))
 
 
 def distinct_sessions_per_category(spark: SparkSession, store: str) -> DataFrame:
+    """Distinct sessions per category, overall and per kind."""
     return categories.distinct_sessions_per_category(_actions(spark, store))
 
 
 def category_funnel(spark: SparkSession, store: str) -> DataFrame:
+    """Sessions that clicked, then ordered, then paid for each category."""
     return categories.category_funnel(_actions(spark, store))
 
 
 def malformed_category_items(spark: SparkSession, store: str) -> DataFrame:
+    """Category items that are not plain ids, with counts."""
     return categories.malformed_category_items(_actions(spark, store))
 
 
 # --- products ----------------------------------------------------------------------
 
 def product_metrics(spark: SparkSession, store: str) -> DataFrame:
+    """Click, order and pay counts per product."""
     return products.product_metrics(_actions(spark, store))
 
 
 def top_products(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 products by clicks, then orders, then pays."""
     return products.top_products(_actions(spark, store), 10)
 
 
 def top_clicked_products_per_category(spark: SparkSession, store: str) -> DataFrame:
+    """The 5 most clicked products of every clicked category."""
     return products.top_clicked_products_per_category(_actions(spark, store), 5)
 
 
 # --- sessions ----------------------------------------------------------------------
 
 def category_session_clicks(spark: SparkSession, store: str) -> DataFrame:
+    """Clicks per category and session."""
     return sessions.category_session_clicks(_actions(spark, store))
 
 
 def top_sessions_per_category(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 sessions by clicks of every clicked category."""
     return sessions.top_sessions_per_category(_actions(spark, store), 10)
 
 
@@ -143,140 +167,173 @@ def top_sessions_of_category(spark: SparkSession, store: str) -> DataFrame:
 
 
 def top_users_per_category(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 users by clicks in each of the top 10 categories."""
     return sessions.top_users_per_category(_actions(spark, store), 10, 10)
 
 
 def session_summary(spark: SparkSession, store: str) -> DataFrame:
+    """One row per session: user, time range, size, pages and clicks."""
     return sessions.session_summary(_actions(spark, store))
 
 
 def session_length_distribution(spark: SparkSession, store: str) -> DataFrame:
+    """Number of sessions per session length."""
     return sessions.session_length_distribution(_actions(spark, store))
 
 
 def largest_sessions(spark: SparkSession, store: str) -> DataFrame:
+    """The 20 sessions with most actions."""
     return sessions.largest_sessions(_actions(spark, store), 20)
 
 
 # --- session order, transitions and paths -----------------------------------------
 
 def session_sequence(spark: SparkSession, store: str) -> DataFrame:
+    """Step number of every action in its session's order."""
     return sequence.session_sequence(_actions(spark, store))
 
 
 def page_transitions(spark: SparkSession, store: str) -> DataFrame:
+    """Every action paired with the next action of its session."""
     return sequence.page_transitions(_actions(spark, store))
 
 
 def session_page_sequences(spark: SparkSession, store: str) -> DataFrame:
+    """Each session's pages in order as one list."""
     return sequence.session_page_sequences(_actions(spark, store))
 
 
 def page_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Actions per page."""
     return paths.page_counts(_actions(spark, store))
 
 
 def transition_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Counts of consecutive page pairs within sessions."""
     return paths.transition_counts(_actions(spark, store))
 
 
 def transition_rates(spark: SparkSession, store: str) -> DataFrame:
+    """Every page pair seen, with its share of the source page's actions."""
     return paths.transition_rates(_actions(spark, store))
 
 
 def top_transitions(spark: SparkSession, store: str) -> DataFrame:
+    """The 20 most frequent page transitions."""
     return paths.top_transitions(_actions(spark, store), 20)
 
 
 def page_conversion_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Conversion of each step of the path 1..7 per date of the source action."""
     return paths.page_conversion_by_day(_actions(spark, store), paths.DEFAULT_PATH)
 
 
 def page_conversion_all_paths(spark: SparkSession, store: str) -> DataFrame:
+    """Conversion of every defined page path."""
     return paths.page_conversion_all_paths(_actions(spark, store), read_page_paths(spark, store))
 
 
 def sessions_completing_path(spark: SparkSession, store: str) -> DataFrame:
+    """Sessions that walk the path 1..7 as consecutive actions."""
     return paths.sessions_completing_path(_actions(spark, store), paths.DEFAULT_PATH)
 
 
 def entry_exit_pages(spark: SparkSession, store: str) -> DataFrame:
+    """Per page: actions, sessions entering and leaving on it."""
     return paths.entry_exit_pages(_actions(spark, store))
 
 
 def session_page_sequence_chunks(spark: SparkSession, store: str) -> DataFrame:
+    """Each session's pages in order as lists of at most 1000 steps."""
     return sequence.session_page_sequence_chunks(_actions(spark, store), 1000)
 
 
 def user_summary(spark: SparkSession, store: str) -> DataFrame:
+    """One row per user: sessions, actions by kind and time range."""
     return sessions.user_summary(_actions(spark, store))
 
 
 def search_to_click(spark: SparkSession, store: str) -> DataFrame:
+    """Per search term: searches and how many are directly followed by a click."""
     return quality.search_to_click(_actions(spark, store))
 
 
 def filter_path_pages(spark: SparkSession, store: str) -> DataFrame:
+    """Actions on the source pages of the path 1..7."""
     return paths.filter_path_pages(_actions(spark, store), paths.DEFAULT_PATH)
 
 
 def path_transitions(spark: SparkSession, store: str) -> DataFrame:
+    """Transitions that are steps of the path 1..7."""
     return paths.path_transitions(sequence.page_transitions(_actions(spark, store)), paths.DEFAULT_PATH)
 
 
 def transitions_with_page_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Transition counts next to their source page's action count."""
     return paths.transitions_with_page_counts(_actions(spark, store))
 
 
 def flow_labels(spark: SparkSession, store: str) -> DataFrame:
+    """Transition counts with their 'from->to' label."""
     return paths.flow_labels(paths.transition_counts(_actions(spark, store)))
 
 
 def conversion_rates(spark: SparkSession, store: str) -> DataFrame:
+    """Transition counts with their rate and percentage text."""
     return paths.conversion_rates(paths.transitions_with_page_counts(_actions(spark, store)))
 
 
 # --- approximate statistics ----------------------------------------------------------
 
 def approx_top_categories(spark: SparkSession, store: str) -> DataFrame:
+    """Top 10 clicked categories with click counts within a stated bound."""
     return approx.approx_top_categories(_actions(spark, store), 10)
 
 
 def approx_distinct_sessions_per_category(spark: SparkSession, store: str) -> DataFrame:
+    """Estimated distinct sessions per category."""
     return approx.approx_distinct_sessions_per_category(_actions(spark, store))
 
 
 def approx_distinct_users_per_page(spark: SparkSession, store: str) -> DataFrame:
+    """Estimated distinct users per page."""
     return approx.approx_distinct_users_per_page(_actions(spark, store))
 
 
 def approx_session_length_quantiles(spark: SparkSession, store: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile session length."""
     return approx.approx_session_length_quantiles(_actions(spark, store))
 
 
 # --- data quality and monitoring ---------------------------------------------------------
 
 def hourly_action_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Actions per hour and kind."""
     return quality.hourly_action_counts(_actions(spark, store))
 
 
 def top_search_keywords(spark: SparkSession, store: str) -> DataFrame:
+    """The 20 most frequent normalised search terms."""
     return quality.top_search_keywords(_actions(spark, store), 20)
 
 
 def action_log_profile(spark: SparkSession, store: str) -> DataFrame:
+    """Per column: rows, nulls, absence markers and present values."""
     return quality.action_log_profile(_actions(spark, store))
 
 
 def out_of_order_actions(spark: SparkSession, store: str) -> DataFrame:
+    """Actions that arrived after a later-timed action of their session."""
     return quality.out_of_order_actions(_actions(spark, store))
 
 
 def late_log_files(spark: SparkSession, store: str) -> DataFrame:
+    """Log files that landed after a later-opened file of their collector."""
     return quality.late_log_files(read_log_files(spark, store))
 
 
 def log_line_validation_summary(spark: SparkSession, store: str) -> DataFrame:
+    """Raw line counts per file and validation outcome."""
     return validation_summary(read_log_lines(spark, store))
 
 
@@ -289,6 +346,7 @@ def ingest_action_log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def ingest_action_log_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Typed actions of the valid raw lines; invalid lines go to quarantine."""
     out = ingest.ingest_with_quarantine(read_log_lines(spark, store), new_work_dir(spark, "ingest"))
     return ingest.read_valid_actions(spark, out)
 
@@ -305,6 +363,7 @@ def write_report(spark: SparkSession, store: str) -> DataFrame:
 
 
 def store_actions_by_date(spark: SparkSession, store: str) -> DataFrame:
+    """The action log written partitioned by date and read back."""
     out = sinks.store_actions_by_date(_actions(spark, store), new_work_dir(spark, "actions_by_date"))
     return sinks.read_actions_by_date(spark, out)
 
