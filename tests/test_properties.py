@@ -90,3 +90,34 @@ def test_completions_match_a_direct_scan(spark):
     assert [(r["completions"], r["first_time"]) for r in got] == [(len(starts), "2024-01-01 00:00:00")]
     got = paths.sessions_completing_path(df, [1, 2, 1, 2]).collect()
     assert got[0]["completions"] == 1
+
+
+@pytest.mark.parametrize("bits", [0, 3, 7])
+def test_out_of_order_buckets_do_not_change_the_result(actions, bits):
+    from visitflow.operators.quality import out_of_order_actions
+
+    wide = out_of_order_actions(actions)
+    narrow = out_of_order_actions(actions, bucket_bits=bits)
+    assert sorted(narrow.collect()) == sorted(wide.collect())
+
+
+def test_hot_session_is_spread_over_tasks(spark):
+    from conftest import action_rows
+    from visitflow.operators.sequence import _second_groups
+
+    # Made-up log: one session with 6,000 actions over 3,000 seconds and 200 small sessions.
+    rows = [("2024-01-01", 1, "hot", i % 7, f"2024-01-01 {i // 7200:02d}:{(i // 120) % 60:02d}:{(i // 2) % 60:02d}",
+             "null", -1, -1, "null", "null", "null", "null", 1, i) for i in range(6000)]
+    rows += [("2024-01-01", 2, f"s{j}", 1, "2024-01-01 00:00:00", "null", -1, -1, "null", "null", "null",
+              "null", 1, 10000 + j) for j in range(200)]
+    df = action_rows(spark, rows)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = _second_groups(df, ["page_id"], ["action_seq"])
+        # counting a window output keeps the window (and its shuffle) in the plan
+        per_task = ranked.where(F.col("session_id") == "hot").groupBy(
+            F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"), F.max("_pos").alias("m"))
+        counts = [r["n"] for r in per_task.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(counts) == 8 and max(counts) < 0.25 * 6000
