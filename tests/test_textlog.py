@@ -78,3 +78,23 @@ def test_incremental_ingest_from_text_files(spark, scratch):
     assert got == [("a.log", 1), ("b.log", 1), ("b.log", 2), ("c.log", 1)]
     bad = [(r["source_file"], r["line_no"], r["reason"]) for r in incremental.read_committed_quarantine(spark, target).collect()]
     assert bad == [("a.log", 2, "too_few_fields")]
+
+
+def test_streaming_ingest_of_text_files(spark, scratch):
+    from visitflow.sources.textlog import text_log_stream
+    from visitflow.streaming.ingest import read_ingested_actions, read_ingested_quarantine, start_text_log_ingest
+
+    # Made-up landed text logs, landing in two rounds with a restart between.
+    good = "2024-01-01_1_s1_1_2024-01-01 10:00:00_kw_-1_-1_null_null_null_null_1"
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    rounds = [{"a.log": [good, good, "bad"]}, {"b.log": ["", good], "c.log": [good]}]
+    for files in rounds:
+        for name, lines in files.items():
+            _write(f"{landing}/{name}", lines)
+        q = start_text_log_ingest(text_log_stream(spark, landing), out, ckpt, trigger={"availableNow": True})
+        q.awaitTermination()
+    got = sorted((r["source_file"].rsplit("/", 1)[1], r["line_no"]) for r in read_ingested_actions(spark, out).collect())
+    assert got == [("a.log", 1), ("a.log", 2), ("b.log", 2), ("c.log", 1)]
+    bad = sorted((r["source_file"].rsplit("/", 1)[1], r["line_no"], r["reason"])
+                 for r in read_ingested_quarantine(spark, out).collect())
+    assert bad == [("a.log", 3, "too_few_fields"), ("b.log", 1, "too_few_fields")]

@@ -20,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lines of the text files under ``path`` (a folder, a file, or a list of them).
-
-    Columns: source_file (the file's full path as a URI, as Spark reports
-    it), line_no, value.
-    """
-    paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .text(paths)).select(
+def _text_scan(reader, paths):
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths).select(
         "value",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Line numbers for rows of a text scan (value, source_file, _start).
+
+    Every file must be wholly inside ``raw``, as it is for a plain scan and
+    for a micro-batch of a file stream.
+    """
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("source_file", "_start").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("source_file").orderBy("_start").rowsBetween(
@@ -45,3 +46,22 @@ def read_text_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
         "value",
     )
+
+
+def read_text_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of the text files under ``path`` (a folder, a file, or a list of them).
+
+    Columns: source_file (the file's full path as a URI, as Spark reports
+    it), line_no, value.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    return number_lines(_text_scan(spark.read, paths))
+
+
+def text_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Text log files landing in a folder as a stream of (value, source_file, _start).
+
+    Micro-batches take whole files; ``number_lines`` inside ``foreachBatch``
+    turns each batch into numbered lines.
+    """
+    return _text_scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing_dir)

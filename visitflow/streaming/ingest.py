@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visitflow.schema import PARSED_COLUMNS
 from visitflow.sources.ingest import STORE_SCHEMA, _store_rows
 from visitflow.sources.logparse import VALID, parse_log_lines
+from visitflow.sources.textlog import number_lines
 from visitflow.streaming.sinks import read_batches, start_foreach_batch, write_batch
 
 
@@ -25,6 +26,18 @@ def start_log_ingest(lines: DataFrame, out: str, checkpoint: str,
     return start_foreach_batch(lines, "append", sink, checkpoint, trigger)
 
 
+def start_text_log_ingest(raw_lines: DataFrame, out: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Parse text log files landing as a stream (from ``textlog.text_log_stream``).
+
+    Each micro-batch numbers the lines of its files, then parses and writes
+    them like ``start_log_ingest``.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_store_rows(parse_log_lines(number_lines(batch))), f"{out}/data", batch_id)
+    return start_foreach_batch(raw_lines, "append", sink, checkpoint, trigger)
+
+
 def read_ingested_actions(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/data", STORE_SCHEMA).where(
         F.col("outcome") == VALID).select(*PARSED_COLUMNS)
