@@ -129,12 +129,17 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch, job, read, b
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_hourly_clicks_between_on_time_and_all(spark, data_dir, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York"])
+def test_hourly_clicks_between_on_time_and_all(spark, data_dir, scratch, zone):
     actions = read_visit_actions(spark, f"{data_dir}/sf0.001")
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     _land(spark, actions, landing, 4)
-    aggregates.start_hourly_category_clicks(action_stream(spark, landing, 1), out, ckpt,
-                                            trigger={"availableNow": True}).awaitTermination()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        aggregates.start_hourly_category_clicks(action_stream(spark, landing, 1), out, ckpt,
+                                                trigger={"availableNow": True}).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = {(r["window"], r["category_id"]): r["click_count"]
            for r in aggregates.read_hourly_category_clicks(spark, out).collect()}
     clicks = [r for r in actions.orderBy("action_seq").collect()

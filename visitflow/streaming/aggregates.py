@@ -181,18 +181,24 @@ def start_hourly_category_clicks(actions: DataFrame, out: str, checkpoint: str,
     lateness allowance) passes its end; later clicks for it are dropped and
     its state is released. Each batch emits the current count of every
     window it changed; the newest emission of a window is its count.
-    Action times are read in the session time zone, which ``configure`` sets
-    to UTC so hour windows line up with the text hours of the log.
+    The window is named by the first 13 characters of action_time.
     """
-    ts = F.try_to_timestamp(F.col("action_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    t = F.col("action_time")
+
+    def field(start: int, length: int):
+        return F.substring(t, start, length).try_cast("int")
+
+    # The text 'yyyy-MM-dd HH:mm:ss' read as a UTC instant, whatever the
+    # session time zone, so hour windows line up with the text's hours.
+    ts = F.try_make_timestamp(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
+                              field(18, 2), F.lit("UTC"))
     clicks = actions.where(id_present("click_category_id")).select(
-        ts.alias("_ts"), F.col("click_category_id").alias("category_id")).where(
-        F.col("_ts").isNotNull())
+        ts.alias("_ts"), F.substring(t, 1, 13).alias("_hour"),
+        F.col("click_category_id").alias("category_id")).where(F.col("_ts").isNotNull())
     counts = (clicks.withWatermark("_ts", lateness)
-              .groupBy(F.window("_ts", "1 hour"), "category_id")
+              .groupBy(F.window("_ts", "1 hour").alias("_w"), "_hour", "category_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.date_format(F.col("window.start"), "yyyy-MM-dd HH").alias("window"),
-                      "category_id", "click_count"))
+              .select(F.col("_hour").alias("window"), "category_id", "click_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/updates", batch_id)
