@@ -233,7 +233,7 @@ def sessions_completing_path(actions: DataFrame, path: Sequence[int] = DEFAULT_P
     # one candidate per (row, index) whose page matches; a row sits at one
     # step, so each (start, index) is proposed at most once
     index = spark.createDataFrame(list(enumerate(pages)), "_j int, _page bigint")
-    steps = session_steps(actions, carry=("page_id",))
+    steps = session_steps(actions, carry=("page_id",), keep=F.col("page_id").isin(sorted(set(pages))))
     candidates = steps.join(F.broadcast(index), F.col("page_id") == F.col("_page")).select(
         "session_id", (F.col("step") - F.col("_j")).alias("_start"), "_j", "action_time")
     starts = candidates.groupBy("session_id", "_start").agg(

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION = "session_id"
@@ -124,12 +124,14 @@ def session_steps(
     actions: DataFrame,
     carry: Sequence[str] = ("action_seq", "page_id"),
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Every row with ``step``, its 1-based position in its session's order.
 
     Steps run 1..n without gaps; the copies of a repeated row hold
     consecutive steps. Columns: session_id, action_time, the carried
-    columns and step.
+    columns and step. ``keep``, a condition on the carried columns, returns
+    only the rows that satisfy it; steps still count every row.
     """
     carry = list(carry)
     ranked = _second_groups(actions, carry, tiebreak)
@@ -139,6 +141,8 @@ def session_steps(
         F.coalesce(F.sum("_pos").over(w), F.lit(0)).alias("_offset"),
     )
     cols = _unique([SESSION, TIME, *carry])
+    if keep is not None:
+        ranked = ranked.where(keep)
     return ranked.join(offsets, [SESSION, TIME]).select(
         *cols, (F.col("_offset") + F.col("_pos")).cast("bigint").alias("step"))
 
