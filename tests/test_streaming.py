@@ -27,7 +27,7 @@ class FakeMapState:
         return k in self.d
 
     def getValue(self, k):
-        return self.d[k]
+        return self.d.get(k)
 
     def updateValue(self, k, v):
         self.d[k] = tuple(v)

@@ -51,8 +51,8 @@ class _Lists:
 
     def get(self, key: str) -> list[str]:
         if key not in self.cache:
-            self.cache[key] = (list(self.state.getValue((key,))[0])
-                               if self.state.containsKey((key,)) else [])
+            value = self.state.getValue((key,))
+            self.cache[key] = list(value[0]) if value is not None else []
         return self.cache[key]
 
     def add(self, key: str, item: str) -> bool:
@@ -157,9 +157,9 @@ class SessionOrderProcessor(StatefulProcessor):
 
         for t, g in new.groupby("action_time", sort=True):
             t = str(t)
-            had = self.groups.containsKey((t,))
-            seqs, pages = ([int(x) for x in self.groups.getValue((t,))[0]],
-                           [int(x) for x in self.groups.getValue((t,))[1]]) if had else ([], [])
+            stored = self.groups.getValue((t,))
+            had = stored is not None
+            seqs, pages = ([int(x) for x in stored[0]], [int(x) for x in stored[1]]) if had else ([], [])
             merged = sorted(zip(seqs, range(len(seqs)), pages)) if had else []
             extra = sorted(zip(g["action_seq"].astype("int64").tolist(),
                                range(len(seqs), len(seqs) + len(g)),
