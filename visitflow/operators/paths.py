@@ -180,6 +180,21 @@ def page_conversion_by_day(actions: DataFrame, path: Sequence[int] | str = DEFAU
     return _with_rates(found).select("date", *CONVERSION_COLUMNS)
 
 
+def page_conversion_by_city(actions: DataFrame, path: Sequence[int] | str = DEFAULT_PATH) -> DataFrame:
+    """Page conversion per city of the source action, to compare markets.
+
+    Transitions are formed over whole sessions and filed under the city of
+    their source action; the denominator counts the from page's rows of that
+    city. Rows without a city are left out of both.
+    """
+    spark = actions.sparkSession
+    edges = path_edges(spark, path)
+    stats = _pair_stats(actions, by=["city_id"], from_pages=_path_sources(spark, path))
+    found = stats.where(F.col("city_id").isNotNull()).join(
+        F.broadcast(edges), ["from_page", "to_page"], "left_semi")
+    return _with_rates(found).select("city_id", *CONVERSION_COLUMNS)
+
+
 def parse_path_edges(paths: DataFrame, path_col: str = "path", id_col: str = "path_id") -> DataFrame:
     """Distinct consecutive edges of each path text: id, from_page, to_page.
 

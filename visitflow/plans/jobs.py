@@ -228,6 +228,11 @@ def page_conversion_by_day(spark: SparkSession, store: str) -> DataFrame:
     return paths.page_conversion_by_day(_actions(spark, store), paths.DEFAULT_PATH)
 
 
+def page_conversion_by_city(spark: SparkSession, store: str) -> DataFrame:
+    """Conversion of each step of the path 1..7 per city of the source action."""
+    return paths.page_conversion_by_city(_actions(spark, store), paths.DEFAULT_PATH)
+
+
 def page_conversion_all_paths(spark: SparkSession, store: str) -> DataFrame:
     """Conversion of every defined page path."""
     return paths.page_conversion_all_paths(_actions(spark, store), read_page_paths(spark, store))
