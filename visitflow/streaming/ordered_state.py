@@ -150,21 +150,24 @@ class SessionOrderProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(rows), ignore_index=True)
+        times = [str(t) for t in new["action_time"].tolist()]
+        seqs_in = [int(x) for x in new["action_seq"].tolist()]
+        pages_in = [int(x) for x in new["page_id"].tolist()]
+        by_second: dict[str, list[tuple[int, int]]] = {}
+        for t, q, p in zip(times, seqs_in, pages_in):
+            by_second.setdefault(t, []).append((q, p))
         self._begin()
         deltas: Counter = Counter()
         old_ends: dict[str, tuple[int, int]] = {}
         new_ends: dict[str, tuple[int, int]] = {}
 
-        for t, g in new.groupby("action_time", sort=True):
-            t = str(t)
+        for t in sorted(by_second):
             stored = self.groups.getValue((t,))
             had = stored is not None
             seqs, pages = ([int(x) for x in stored[0]], [int(x) for x in stored[1]]) if had else ([], [])
-            merged = sorted(zip(seqs, range(len(seqs)), pages)) if had else []
-            extra = sorted(zip(g["action_seq"].astype("int64").tolist(),
-                               range(len(seqs), len(seqs) + len(g)),
-                               g["page_id"].astype("int64").tolist()))
-            merged = sorted(merged + extra)
+            # stable merge by seq: stored rows keep their order among equal seqs
+            merged = sorted([(q, i, p) for i, (q, p) in enumerate(zip(seqs, pages))]
+                            + [(q, len(seqs) + i, p) for i, (q, p) in enumerate(by_second[t])])
             merged_pages = [p for _, _, p in merged]
             deltas.update(_pairs(merged_pages))
             deltas.subtract(_pairs(pages))
@@ -173,7 +176,7 @@ class SessionOrderProcessor(StatefulProcessor):
             else:
                 self._index_insert(t)
             new_ends[t] = (merged_pages[0], merged_pages[-1])
-            self.groups.updateValue((t,), ([s for s, _, _ in merged], merged_pages))
+            self.groups.updateValue((t,), ([q for q, _, _ in merged], merged_pages))
 
         touched = set(new_ends)
         region = set(touched)
@@ -201,12 +204,12 @@ class SessionOrderProcessor(StatefulProcessor):
             self.days_state.update((self.days,))
 
         pair_rows = [(a, b, d) for (a, b), d in deltas.items() if d != 0]
-        page_counts = new.groupby("page_id").size()
+        page_counts = Counter(pages_in)
         yield pd.DataFrame({
             "kind": ["pair"] * len(pair_rows) + ["page"] * len(page_counts),
-            "from_page": [a for a, _, _ in pair_rows] + [int(p) for p in page_counts.index],
+            "from_page": [a for a, _, _ in pair_rows] + list(page_counts),
             "to_page": pd.array([b for _, b, _ in pair_rows] + [None] * len(page_counts), dtype="Int64"),
-            "delta": [d for _, _, d in pair_rows] + [int(n) for n in page_counts.values],
+            "delta": [d for _, _, d in pair_rows] + list(page_counts.values()),
         })
 
     def close(self) -> None:
