@@ -120,3 +120,22 @@ def test_path_text_matches_path_list(spark):
     assert sorted(page_conversion(df, "1,2,3,4,").collect()) == sorted(page_conversion(df, [1, 2, 3, 4]).collect())
     # ' 2' names no page, so only the step 3->4 is left
     assert [r["flow"] for r in page_conversion(df, "1, 2,3,4").collect()] == ["3->4"]
+
+
+def test_late_log_files(spark):
+    from pyspark.sql import functions as F
+
+    from visitflow.operators.quality import late_log_files
+
+    # Made-up landing manifest of one collector plus another collector.
+    rows = [
+        ("f1", "c1", "2024-01-01 00:00:00", "2024-01-01 09:00:00"),   # late: f2 opened later, landed earlier
+        ("f1", "c1", "2024-01-01 00:00:00", "2024-01-02 09:00:00"),   # second announcement
+        ("f2", "c1", "2024-01-01 06:00:00", "2024-01-01 08:00:00"),
+        ("f3", "c1", "2024-01-01 06:00:00", "2024-01-01 07:00:00"),   # same opening as f2: not later
+        ("f4", "c2", "2024-01-01 12:00:00", "2024-01-01 01:00:00"),   # other collector
+    ]
+    manifest = spark.createDataFrame(rows, "source_file string, collector string, o string, l string").select(
+        "source_file", "collector", F.to_timestamp("o").alias("opened_at"), F.to_timestamp("l").alias("landed_at"))
+    got = [(r["source_file"], r["announcements"]) for r in late_log_files(manifest).collect()]
+    assert got == [("f1", 2)]
