@@ -139,3 +139,12 @@ def test_late_log_files(spark):
         "source_file", "collector", F.to_timestamp("o").alias("opened_at"), F.to_timestamp("l").alias("landed_at"))
     got = [(r["source_file"], r["announcements"]) for r in late_log_files(manifest).collect()]
     assert got == [("f1", 2)]
+
+
+def test_top_sessions_of_one_category(spark):
+    from visitflow.operators.sessions import top_sessions_of_category
+
+    df = action_rows(spark, [act(1, click=5, session="a"), act(2, click=5, session="a"),
+                             act(3, click=5, session="b"), act(4, click=-1, session="c")])
+    assert [tuple(r) for r in top_sessions_of_category(df, 5).collect()] == [("a", 2, 1), ("b", 1, 2)]
+    assert top_sessions_of_category(df, -1).count() == 0
