@@ -121,3 +121,12 @@ def test_hot_session_is_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(counts) == 8 and max(counts) < 0.25 * 6000
+
+
+def test_rates_sum_to_one_minus_exit_share(actions):
+    rates = paths.transition_rates(actions).groupBy(F.col("from_page").alias("page_id")).agg(
+        F.sum("rate").alias("total"))
+    exits = paths.entry_exit_pages(actions).select("page_id", "exit_rate")
+    joined = exits.join(rates, "page_id", "left").select(
+        "page_id", (F.coalesce("total", F.lit(0.0)) + F.col("exit_rate")).alias("one"))
+    assert joined.where(F.abs(F.col("one") - 1.0) > 1e-9).count() == 0
