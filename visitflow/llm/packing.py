@@ -8,6 +8,7 @@ of other groups.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections import defaultdict
@@ -28,8 +29,8 @@ GROUP_PIECES = 2000
 #: Token that ends each document.
 END_ID = 0
 
-#: Words whose tokens one task remembers.
-REMEMBERED_WORDS = 500_000
+#: Words whose tokens one Python worker remembers.
+REMEMBERED_WORDS = 1_500_000
 
 #: Bytes of text that are cut at once.
 SLICE_BYTES = 8_000_000
@@ -41,38 +42,62 @@ class WordTokens:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
     Such a tokenizer gives a text the ids of its words in turn, so each
-    distinct word is encoded once.
+    distinct word is encoded once. Words are encoded many at a time, with a
+    special token between them.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode_batch
-        self.known: dict[str, np.ndarray] = {}
+        self.encode = Tokenizer.from_file(path).encode_batch_fast
+        added = Tokenizer.from_file(path).get_added_tokens_decoder()
+        self.mark_id, self.mark = next((i, t.content) for i, t in added.items() if t.special)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in turn."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
-        tokens = self._tokens(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        ids = np.concatenate([*tokens, np.zeros(0, np.uint32)])
-        first = np.cumsum(sizes) - sizes
-        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-        order, at = words.indices.to_numpy(zero_copy_only=False), 0
-        for end in ends:
+        distinct = words.dictionary.to_pylist()
+        if len(self.place) > REMEMBERED_WORDS:
+            self._forget()
+        self._learn([w for w in distinct if w not in self.place])
+        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        order = place[words.indices.to_numpy(zero_copy_only=False)]
+        starts = np.cumsum(self.sizes) - self.sizes
+        at = 0
+        for end in np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)):
             of = order[at:end]
-            at, lengths = end, sizes[of]
+            at, lengths = end, self.sizes[of]
             before = np.cumsum(lengths) - lengths
-            yield ids[np.repeat(first[of] - before, lengths) + np.arange(lengths.sum())]
-
-    def _tokens(self, words: list[str]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.encode(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
-        return [self.known[w] for w in words]
+            yield self.ids[np.repeat(starts[of] - before, lengths) + np.arange(lengths.sum())]
+
+    def _learn(self, new: list[str]) -> None:
+        plain = [w for w in new if self.mark not in w]
+        runs = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
+        texts = [self.mark.join(["", *run]) for run in runs]
+        found = [np.array(e.ids, np.uint32)
+                 for e in self.encode(texts, add_special_tokens=False)]
+        ids = np.concatenate([*found, np.zeros(0, np.uint32)])
+        marks = np.flatnonzero(ids == self.mark_id)
+        sizes = [np.diff(np.append(marks, len(ids))) - 1]
+        ids = [ids[ids != self.mark_id]]
+        for word in (odd := [w for w in new if self.mark in w]):
+            ids.append(np.array(self.encode([word], add_special_tokens=False)[0].ids, np.uint32))
+            sizes.append(np.array([len(ids[-1])]))
+        self.place.update(zip([*plain, *odd], range(len(self.place), len(self.place) + len(new))))
+        self.sizes = np.concatenate([self.sizes, *sizes])
+        self.ids = np.concatenate([self.ids, *ids])
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer at path, with the words that earlier tasks of this process met."""
+    return WordTokens(path)
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -95,7 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = WordTokens(tokenizer)
+        cut = word_tokens(tokenizer)
         for part in parts:
             for start, end in text_slices(part["text"]):
                 rows = []

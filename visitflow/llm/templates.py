@@ -36,10 +36,11 @@ def _document_lines(docs: DataFrame, *columns: Column) -> DataFrame:
     """columns, and each distinct general line of a document: line, line_key, leaf."""
     lines = F.array_distinct(F.filter(F.transform(_text_lines(F.col("text")), _general),
                                       lambda x: x != ""))
-    tokens = F.split("line", " +")
-    # Explode last: what stands beside it would be worked out for every line.
-    return (docs.select(*columns, lines.alias("lines")).withColumn("line", F.explode("lines"))
-            .drop("lines")
+    tokens = F.split("line", " ")
+    # What stands beside explode() would be worked out for every line, and
+    # explode() itself, unlike explode_outer(), would ask for the lines twice.
+    return (docs.select(*columns, lines.alias("lines")).withColumn("line", F.explode_outer("lines"))
+            .drop("lines").where("line is not null")
             .withColumn("leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS)))
             .withColumn("line_key", F.xxhash64("line")))
 
@@ -54,8 +55,8 @@ def _shared_templates(docs: DataFrame, leaves: DataFrame, alike: float) -> DataF
              .groupBy("leaf", "model_key", "line_key").agg(F.any_value("line").alias("line")))
     lines = settled(lines)
     model_lines = lines.where("line_key = model_key").select(
-        F.col("leaf").alias("of_leaf"), F.split("line", " +").alias("model"))
-    tokens = F.split("line", " +")
+        F.col("leaf").alias("of_leaf"), F.split("line", " ").alias("model"))
+    tokens = F.split("line", " ")
     equal = F.size(F.filter(F.zip_with(tokens, "model", lambda a, b: a == b), lambda x: x))
     return (lines.join(model_lines, F.col("leaf") == F.col("of_leaf"))
             .where(equal >= alike * F.size(tokens))
@@ -71,7 +72,7 @@ def recurring_lines(docs: DataFrame, alike: float = ALIKE,
     count as one, as they share the smallest hash of their words: a document
     that was copied often keeps its text.
     """
-    words = F.split(F.coalesce("text", F.lit("")), r"\s+")
+    words = F.split(F.coalesce("text", F.lit("")), " ")
     family = F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
     found = settled(_document_lines(docs, F.col("doc_id"), family.alias("family")).drop("line"))
     leaves = settled(
