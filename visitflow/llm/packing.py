@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import settled
+from visitflow.llm.frames import settled, text_slices
 
 #: Pieces packed together, on average.
 GROUP_PIECES = 2000
@@ -100,17 +100,6 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and end of runs of texts of about SLICE_BYTES, one text at least."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(sizes):
-        done = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
-        yield start, end
-        start = end
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """Every document's tokens, and END_ID after them, in pieces of up to capacity.
 
@@ -122,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = word_tokens(tokenizer)
         for part in parts:
-            for start, end in text_slices(part["text"]):
+            for start, end in text_slices(part["text"], SLICE_BYTES):
                 rows = []
                 ids_of = zip(part["doc_id"][start:end].to_pylist(), cut(part["text"][start:end]))
                 for doc_id, ids in ids_of:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm import mixing, packing, quality, simhash, templates
+from visitflow.llm import digests, mixing, neighbours, packing, quality, simhash, templates, toxicity
 from visitflow.llm.frames import settled, word_count
 from visitflow.sources.tables import table_path
 
@@ -51,3 +51,29 @@ def documents_without_recurring_lines(spark: SparkSession, store: str) -> DataFr
 def pack_documents(spark: SparkSession, store: str) -> DataFrame:
     """The documents' tokens in sequences of 2048."""
     return packing.pack_documents(_table(spark, store, "documents"))
+
+
+#: Every how many ids a vector is also a query.
+QUERY_STEP = 20
+
+
+def nearest_embeddings(spark: SparkSession, store: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, store, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def document_toxicity(spark: SparkSession, store: str) -> DataFrame:
+    """Each document's probability of being junk and of being toxic.
+
+    Junk comes first in the chain: much of what looks like insults in it is noise.
+    """
+    docs = _table(spark, store, "documents")
+    labels = _table(spark, store, "labels").withColumn("junk", 1 - F.col("quality"))
+    found = toxicity.judge_toxicity(docs, toxicity.fit_chain(docs, labels, ["junk", "toxic"]))
+    return found.withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def document_digests(spark: SparkSession, store: str) -> DataFrame:
+    """Each document's digest beside those of an edited copy and of the next document."""
+    return digests.compare_neighbours(_table(spark, store, "documents"))
