@@ -25,7 +25,7 @@ WINDOW = 64
 LEVELS = 1024
 
 #: Successive neighbourhoods in which a window must be the rarest one.
-POPULAR = 16
+POPULAR = 8
 
 #: Bits of a filter, bits set for a feature, and features in a filter.
 BITS, HASHES, FEATURES = 2048, 5, 160

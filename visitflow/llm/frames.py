@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.session import checkpoint_dir
+from visitflow.session import checkpoint_dir, new_work_dir
 
 #: A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +24,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df computed once and kept as Parquet in the shared checkpoint folder.
+
+    Takes less room than settled() where rows hold text.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """name, with underscores added until df has no column of that name."""
     taken = {c.lower() for c in df.columns}

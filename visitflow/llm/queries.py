@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm import digests, mixing, neighbours, packing, quality, simhash, templates, toxicity
+from visitflow.llm import (
+    digests, mixing, neighbours, packing, quality, simhash, suffix_tree, templates, toxicity)
 from visitflow.llm.frames import settled, word_count
 from visitflow.sources.tables import table_path
 
@@ -77,3 +78,9 @@ def document_toxicity(spark: SparkSession, store: str) -> DataFrame:
 def document_digests(spark: SparkSession, store: str) -> DataFrame:
     """Each document's digest beside those of an edited copy and of the next document."""
     return digests.compare_neighbours(_table(spark, store, "documents"))
+
+
+def document_scores(spark: SparkSession, store: str) -> DataFrame:
+    """Log10 probability of each text by a model that a tenth of them is held out of."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return suffix_tree.score_texts(_table(spark, store, "documents"), held_out)
