@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import (
-    digests, mixing, neighbours, packing, quality, simhash, suffix_tree, templates, toxicity)
+    digests, mixing, neighbours, packing, quality, repeats, simhash, suffix_tree, templates,
+    toxicity)
 from visitflow.llm.frames import settled, word_count
 from visitflow.sources.tables import table_path
 
@@ -84,3 +85,11 @@ def document_scores(spark: SparkSession, store: str) -> DataFrame:
     """Log10 probability of each text by a model that a tenth of them is held out of."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return suffix_tree.score_texts(_table(spark, store, "documents"), held_out)
+
+
+def documents_without_repeats(spark: SparkSession, store: str) -> DataFrame:
+    """What is left of each text without passages that occur more than once."""
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s[1] - s[0])
+    return repeats.remove_repeats(_table(spark, store, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
