@@ -30,10 +30,10 @@ GROUP_PIECES = 2000
 END_ID = 0
 
 #: Words whose tokens one Python worker remembers.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 #: Bytes of text that are cut at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 1_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -49,8 +49,9 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
-        added = Tokenizer.from_file(path).get_added_tokens_decoder()
+        tokenizer = Tokenizer.from_file(path)
+        self.encode = tokenizer.encode_batch_fast
+        added = tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next((i, t.content) for i, t in added.items() if t.special)
         self._forget()
 
