@@ -30,10 +30,10 @@ GROUP_PIECES = 2000
 END_ID = 0
 
 #: Words whose tokens one Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 #: Bytes of text that are cut at once.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 2_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -57,7 +57,8 @@ class WordTokens:
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.sizes = self.starts = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in turn."""
@@ -68,14 +69,14 @@ class WordTokens:
             self._forget()
         self._learn([w for w in distinct if w not in self.place])
         place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
-        order = place[words.indices.to_numpy(zero_copy_only=False)]
-        starts = np.cumsum(self.sizes) - self.sizes
-        at = 0
+        sizes, starts = self.sizes[place], self.starts[place]
+        order, at = words.indices.to_numpy(zero_copy_only=False), 0
         for end in np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)):
             of = order[at:end]
-            at, lengths = end, self.sizes[of]
-            before = np.cumsum(lengths) - lengths
-            yield self.ids[np.repeat(starts[of] - before, lengths) + np.arange(lengths.sum())]
+            at, lengths = end, sizes[of]
+            ends = np.cumsum(lengths)
+            shift = starts[of] - (ends - lengths)
+            yield self.ids[np.repeat(shift, lengths) + np.arange(len(of) and ends[-1])]
 
     def _learn(self, new: list[str]) -> None:
         plain = [w for w in new if self.mark not in w]
@@ -92,6 +93,7 @@ class WordTokens:
             sizes.append(np.array([len(ids[-1])]))
         self.place.update(zip([*plain, *odd], range(len(self.place), len(self.place) + len(new))))
         self.sizes = np.concatenate([self.sizes, *sizes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.ids = np.concatenate([self.ids, *ids])
 
 
