@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("visit_actions", "visit_log_lines", "log_files", "page_paths")
+TABLES = ("visit_actions", "visit_log_lines", "clean_log_lines", "log_files", "page_paths")
 
 
 def duckdb_connection(store: str) -> duckdb.DuckDBPyConnection:

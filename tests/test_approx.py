@@ -60,3 +60,10 @@ def test_conversion_ratios(actions):
     r = categories.category_conversion_ratios(actions)
     assert r.where(F.col("click_count") <= 0).count() == 0
     assert r.where((F.col("order_count") == 0) & F.col("pay_per_order").isNotNull()).count() == 0
+
+
+def test_small_groups_are_within_bounds(spark):
+    # Made-up visits: 5,000 pages with 15 users each.
+    visits = spark.range(75_000).selectExpr("id % 5000 as page_id", "id * 7919 as user_id")
+    wrong = approx.approx_distinct_users_per_page(visits).where("abs(est_users - 15) > 0.05 * 15")
+    assert wrong.count() == 0

@@ -148,3 +148,7 @@ def test_top_sessions_of_one_category(spark):
                              act(3, click=5, session="b"), act(4, click=-1, session="c")])
     assert [tuple(r) for r in top_sessions_of_category(df, 5).collect()] == [("a", 2, 1), ("b", 1, 2)]
     assert top_sessions_of_category(df, -1).count() == 0
+    ids = spark.createDataFrame([(5,), (6,)], "category_id bigint")
+    assert top_sessions_of_category(df, ids.limit(1)).count() == 2
+    with pytest.raises(PySparkException, match="takes one category"):
+        top_sessions_of_category(df, ids).collect()

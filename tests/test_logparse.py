@@ -105,6 +105,13 @@ def test_strict_parse_fails_on_any_bad_line(spark, scratch):
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
 
 
+def test_failed_strict_ingest_keeps_the_earlier_table(spark, scratch):
+    target = ingest_action_log(line_rows(spark, [GOOD, GOOD]), f"{scratch}/kept")
+    with pytest.raises((PySparkException, CapturedException), match="invalid log line"):
+        ingest_action_log(line_rows(spark, [GOOD, "too short"]), target)
+    assert read_typed_actions(spark, target).count() == 2
+
+
 def test_strict_ingest_writes_when_all_valid(spark, scratch):
     out = ingest_action_log(line_rows(spark, [GOOD, GOOD]), f"{scratch}/typed")
     rows = read_typed_actions(spark, out).collect()

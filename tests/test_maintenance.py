@@ -52,3 +52,32 @@ def test_incremental_ingest_survives_stops(spark, data_dir, scratch):
     assert spark_rows(got) == spark_rows(want)
     commits = incremental.read_commits(spark, target)
     assert commits.count() == listed.count() == commits.select("source_file").distinct().count()
+
+
+def test_rerun_without_category_items_clears_a_day(spark, scratch):
+    from conftest import action_rows
+
+    # Made-up actions: a click, then the same day delivered again without it.
+    row = ("2024-01-01", 1, "s", 1, "2024-01-01 00:00:00", "null", 7, 7, "null", "null", "null", "null", 1, 1)
+    maintenance.merge_daily_category_metrics(action_rows(spark, [row]), f"{scratch}/m")
+    assert maintenance.read_running_category_metrics(spark, f"{scratch}/m").count() == 1
+    again = row[:6] + (-1, -1) + row[8:]
+    maintenance.merge_daily_category_metrics(action_rows(spark, [again]), f"{scratch}/m")
+    assert maintenance.read_running_category_metrics(spark, f"{scratch}/m").count() == 0
+
+
+def test_restart_with_a_smaller_batch_repeats_no_line(spark, scratch):
+    from datetime import datetime
+
+    from conftest import line_rows
+
+    # Made-up log: the first file is listed but holds no lines.
+    good = "2024-01-01_1_s1_2_2024-01-01 00:00:00_null_3_4_null_null_null_null_5"
+    files = spark.createDataFrame([(f, "c", datetime(2024, 1, 1), datetime(2024, 1, 1, i))
+                                   for i, f in enumerate(("a", "b"))],
+                                  "source_file string, collector string, opened_at timestamp, landed_at timestamp")
+    lines = line_rows(spark, [good, good], "b")
+    target = f"{scratch}/inc"
+    incremental.write_next_batch(spark, files, lines, target, 2)  # stopped before its commit
+    incremental.ingest_ready_files(spark, files, lines, target, 1)
+    assert incremental.read_committed_actions(spark, target).count() == 2

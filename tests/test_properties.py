@@ -103,17 +103,17 @@ def test_out_of_order_buckets_do_not_change_the_result(actions, bits):
 
 def test_hot_session_is_spread_over_tasks(spark):
     from conftest import action_rows
-    from visitflow.operators.sequence import _second_groups
+    from visitflow.operators.sequence import _slot_groups
 
-    # Made-up log: one session with 6,000 actions over 3,000 seconds and 200 small sessions.
-    rows = [("2024-01-01", 1, "hot", i % 7, f"2024-01-01 {i // 7200:02d}:{(i // 120) % 60:02d}:{(i // 2) % 60:02d}",
+    # Made-up log: one session with 6,000 actions over 23 hours and 200 small sessions.
+    rows = [("2024-01-01", 1, "hot", i % 7, f"2024-01-01 {i * 14 // 3600:02d}:{i * 14 // 60 % 60:02d}:{i * 14 % 60:02d}",
              "null", -1, -1, "null", "null", "null", "null", 1, i) for i in range(6000)]
     rows += [("2024-01-01", 2, f"s{j}", 1, "2024-01-01 00:00:00", "null", -1, -1, "null", "null", "null",
               "null", 1, 10000 + j) for j in range(200)]
     df = action_rows(spark, rows)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        ranked = _second_groups(df, ["page_id"], ["action_seq"])
+        ranked = _slot_groups(df, ["page_id"], ["action_seq"])
         # counting a window output keeps the window (and its shuffle) in the plan
         per_task = ranked.where(F.col("session_id") == "hot").groupBy(
             F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"), F.max("_pos").alias("m"))
@@ -121,6 +121,8 @@ def test_hot_session_is_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(counts) == 8 and max(counts) < 0.25 * 6000
+    # One row per ten minutes goes on to the order of the whole session.
+    assert ranked.where("session_id = 'hot' and _last").count() == 6000 * 14 // 600
 
 
 def test_rates_sum_to_one_minus_exit_share(actions):

@@ -99,6 +99,10 @@ def parse_category_ids(categories: DataFrame, column: str = "category_id") -> Da
     return categories.select(strict_long_or_fail(column, "category id").alias("category_id"))
 
 
+#: Longest list of category ids that is sent to every task.
+BROADCAST_IDS = 10_000
+
+
 def clicks_in_categories(actions: DataFrame, categories: DataFrame | Iterable[str],
                          bounded: bool = False) -> DataFrame:
     """Click rows whose click_category_id is in a set of category ids.
@@ -108,15 +112,17 @@ def clicks_in_categories(actions: DataFrame, categories: DataFrame | Iterable[st
     Ids are read strictly as 64-bit integers ('07' is 7; 'abc' fails). The -1
     marker never matches. All columns and repeated rows are kept.
 
-    The set is broadcast when its size is known to be small: an explicit list,
+    The set is broadcast when its size is known to be small: a short list,
     or a DataFrame the caller marks ``bounded`` (such as a top-n result).
     Any other DataFrame is joined normally and adaptive execution broadcasts
     it only after measuring it.
     """
     spark = actions.sparkSession
     if not isinstance(categories, DataFrame):
-        categories = spark.createDataFrame([(str(c),) for c in categories], "category_id string")
-        bounded = True
+        categories = [str(c) for c in categories]
+        rows = spark.createDataFrame([(c,) for c in categories], "category_id string")
+        bounded = len(categories) <= BROADCAST_IDS
+        categories = rows
     ids = parse_category_ids(categories).distinct()
     return actions.where(id_present("click_category_id")).join(
         F.broadcast(ids) if bounded else ids,

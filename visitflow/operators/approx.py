@@ -1,23 +1,23 @@
 """Approximate statistics with stated error bounds.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) that
-merge map-side, so memory per group is a few kilobytes however many rows or
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which count
+small groups almost exactly and merge map-side, so memory per group is a few kilobytes however many rows or
 sessions a group holds. Quantiles use Spark's Greenwald-Khanna sketch
 (``percentile_approx``), which returns values that occur in the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.markers import id_present
 from visitflow.operators.actions import category_items
 from visitflow.operators.sessions import session_lengths
 
-# Relative standard deviation of the distinct-count sketches; 1% keeps
-# essentially every estimate within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Sketches have 2**PRECISION buckets: estimates are within 5% for groups of
+# every size.
+PRECISION = 14
 
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -39,17 +39,21 @@ def approx_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(*ordering)).cast("bigint"))
 
 
-def approx_distinct_sessions_per_category(actions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, precision: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)).cast("double")
+
+
+def approx_distinct_sessions_per_category(actions: DataFrame, precision: int = PRECISION) -> DataFrame:
     """Estimated distinct sessions with an item of each category."""
     items = category_items(actions, keep=("session_id",))
     return items.groupBy(F.col("item").alias("category_id")).agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("est_sessions"))
+        _distinct("session_id", precision).alias("est_sessions"))
 
 
-def approx_distinct_users_per_page(actions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_per_page(actions: DataFrame, precision: int = PRECISION) -> DataFrame:
     """Estimated distinct users per page."""
     return actions.groupBy("page_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
+        _distinct("user_id", precision).alias("est_users"))
 
 
 def approx_session_length_quantiles(actions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -10,14 +10,15 @@ Skew. One automated client can own a large share of all rows in a single
 session, so a plain window partitioned by ``session_id`` would sort that
 session in one task. Both operators here work in two levels instead:
 
-1. a window partitioned by ``(session_id, action_time)`` orders the rows that
-   share one second; these groups are small and spread over all tasks;
+1. a window partitioned by session and the first characters of ``action_time``,
+   by default ten minutes, orders the rows that share them; these groups are
+   small and spread over all tasks;
 2. a window partitioned by ``session_id`` runs over one row per such group.
-   Its size per session is bounded by the number of distinct seconds the
-   session spans (at most 86,400 per day), not by its number of rows.
+   Its size per session is bounded by the ten-minute slots the session spans
+   (144 per day), not by its number of rows.
 
-The group rows come out of the first window already hashed on
-``(session_id, action_time)``, so joining them back needs no new shuffle of
+The group rows come out of the first window already hashed on session and
+slot, so joining them back needs no new shuffle of
 the full rows.
 """
 
@@ -30,6 +31,12 @@ from pyspark.sql import functions as F
 
 SESSION = "session_id"
 TIME = "action_time"
+#: The part of action_time that rows of a group share.
+SLOT = "_slot"
+
+#: Its length in characters; "yyyy-MM-dd HH:m" is ten minutes.
+SLOT_CHARS = 15
+
 DEFAULT_TIEBREAK = ("action_seq",)
 
 
@@ -41,8 +48,9 @@ def _unique(names: Sequence[str]) -> list[str]:
     return seen
 
 
-def _second_groups(actions: DataFrame, carry: Sequence[str], tiebreak: Sequence[str]) -> DataFrame:
-    """Rows with their position inside their (session, second) group.
+def _slot_groups(actions: DataFrame, carry: Sequence[str], tiebreak: Sequence[str],
+                 slot_chars: int = SLOT_CHARS) -> DataFrame:
+    """Rows with their position inside their group of one session and time slot.
 
     Adds: _pos (1-based position in the group), _last (last row of the group),
     _next_<c> (the next row's carried value inside the group) and
@@ -52,11 +60,12 @@ def _second_groups(actions: DataFrame, carry: Sequence[str], tiebreak: Sequence[
     # Carried columns join the order (they only reorder identical copies) and
     # the key columns are filtered alike in every use, so every branch built
     # on these rows reads the same columns and Spark reuses one shuffle.
-    order = _unique([*tiebreak, *carry])
-    w = Window.partitionBy(SESSION, TIME).orderBy(*order)
+    order = _unique([TIME, *tiebreak, *carry])
+    w = Window.partitionBy(SESSION, SLOT).orderBy(*order)
     keyed = actions.where(F.col(SESSION).isNotNull() & F.col(TIME).isNotNull())
-    return keyed.select(*cols).select(
-        *cols,
+    slot = F.substring(TIME, 1, slot_chars).alias(SLOT)
+    return keyed.select(*cols, slot).select(
+        *cols, SLOT,
         F.row_number().over(w).alias("_pos"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
         *[F.lead(c).over(w).alias(f"_next_{c}") for c in carry],
@@ -78,7 +87,7 @@ def successor_pairs(
     lets callers count all rows of a page from the same scan.
     """
     carry = list(carry)
-    ranked = _second_groups(actions, carry, tiebreak)
+    ranked = _slot_groups(actions, carry, tiebreak)
 
     inside = ranked.where(~F.col("_last")).select(
         SESSION,
@@ -87,9 +96,9 @@ def successor_pairs(
         F.lit(True).alias("has_next"),
     )
 
-    w = Window.partitionBy(SESSION).orderBy(TIME)
+    w = Window.partitionBy(SESSION).orderBy(SLOT)
     groups = ranked.where(F.col("_last")).select(
-        SESSION, TIME, *carry, *[f"_first_{c}" for c in carry])
+        SESSION, SLOT, *carry, *[f"_first_{c}" for c in carry])
     across = groups.select(
         SESSION,
         *[F.col(c).alias(f"from_{c}") for c in carry],
@@ -108,12 +117,12 @@ def session_entries(
 ) -> DataFrame:
     """The first action of every session: session_id and its carried columns.
 
-    The first action is the first row of the session's earliest second,
-    found over one row per (session, second) group.
+    The first action is the first row of the session's earliest slot,
+    found over one row per slot.
     """
     carry = list(carry)
-    ranked = _second_groups(actions, carry, tiebreak)
-    w = Window.partitionBy(SESSION).orderBy(TIME)
+    ranked = _slot_groups(actions, carry, tiebreak)
+    w = Window.partitionBy(SESSION).orderBy(SLOT)
     firsts = ranked.where(F.col("_last")).select(
         SESSION, *[F.col(f"_first_{c}").alias(c) for c in carry],
         F.lag(F.lit(1)).over(w).isNull().alias("_entry"))
@@ -134,16 +143,16 @@ def session_steps(
     only the rows that satisfy it; steps still count every row.
     """
     carry = list(carry)
-    ranked = _second_groups(actions, carry, tiebreak)
-    w = Window.partitionBy(SESSION).orderBy(TIME).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = _slot_groups(actions, carry, tiebreak)
+    w = Window.partitionBy(SESSION).orderBy(SLOT).rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranked.where(F.col("_last")).select(
-        SESSION, TIME,
+        SESSION, SLOT,
         F.coalesce(F.sum("_pos").over(w), F.lit(0)).alias("_offset"),
     )
     cols = _unique([SESSION, TIME, *carry])
     if keep is not None:
         ranked = ranked.where(keep)
-    return ranked.join(offsets, [SESSION, TIME]).select(
+    return ranked.join(offsets, [SESSION, SLOT]).select(
         *cols, (F.col("_offset") + F.col("_pos")).cast("bigint").alias("step"))
 
 

@@ -99,11 +99,15 @@ def top_sessions_of_category(
     """The m sessions with most clicks on one category.
 
     ``category`` is an id, or a one-row DataFrame with a bigint column
-    ``category_id`` computed by another query. -1 matches nothing.
+    ``category_id`` computed by another query; more rows fail the query. -1
+    matches nothing.
     """
     clicks = actions.where(id_present("click_category_id"))
     if isinstance(category, DataFrame):
-        clicks = clicks.join(F.broadcast(category.select("category_id").limit(1)),
+        one = category.agg(F.when(F.count("*") > 1, F.raise_error(F.lit(
+            "top_sessions_of_category takes one category"))).otherwise(
+            F.max("category_id")).cast("bigint").alias("category_id"))
+        clicks = clicks.join(F.broadcast(one),
                              F.col("click_category_id") == F.col("category_id"), "left_semi")
     else:
         clicks = clicks.where(F.col("click_category_id") == F.lit(int(category)))

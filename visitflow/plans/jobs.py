@@ -1,6 +1,6 @@
 """Entry points of every query: ``job(spark, store) -> DataFrame``.
 
-``store`` is a folder of Parquet tables (``visit_actions``, ``visit_log_lines``,
+``store`` is a folder of Parquet tables (``visit_actions``, ``visit_log_lines``, ``clean_log_lines``,
 ``log_files``, ``page_paths``). Each job reads what it needs and returns the
 lazy result; nothing is collected. Jobs that write tables put them in a fresh
 folder under the session's shared checkpoint folder and return the table as
@@ -18,6 +18,7 @@ from visitflow.session import new_work_dir
 from visitflow.sources import ingest, sinks
 from visitflow.sources.logparse import parse_log_lines, validation_summary
 from visitflow.sources.tables import (
+    read_clean_lines,
     read_log_files,
     read_log_lines,
     read_page_paths,
@@ -345,8 +346,8 @@ def log_line_validation_summary(spark: SparkSession, store: str) -> DataFrame:
 # --- ingest and stored tables --------------------------------------------------------------
 
 def ingest_action_log(spark: SparkSession, store: str) -> DataFrame:
-    """Strict ingest; fails when any line of the log is invalid."""
-    out = ingest.ingest_action_log(read_log_lines(spark, store), new_work_dir(spark, "actions"))
+    """Strict ingest of a checked export; fails when any line is invalid."""
+    out = ingest.ingest_action_log(read_clean_lines(spark, store), new_work_dir(spark, "actions"))
     return ingest.read_typed_actions(spark, out)
 
 
@@ -374,15 +375,15 @@ def store_actions_by_date(spark: SparkSession, store: str) -> DataFrame:
 
 
 def conversion_report_from_log(spark: SparkSession, store: str) -> DataFrame:
-    """Page conversion report straight from the raw log; fails when any line is invalid."""
-    out = reports.conversion_report_from_log(read_log_lines(spark, store),
+    """Page conversion report straight from a checked log; fails when any line is invalid."""
+    out = reports.conversion_report_from_log(read_clean_lines(spark, store),
                                              new_work_dir(spark, "conversion_report"))
     return spark.read.parquet(out)
 
 
 def category_report_from_log(spark: SparkSession, store: str) -> DataFrame:
-    """Top categories and their top sessions from the raw log; fails on any invalid line."""
+    """Top categories and their top sessions from a checked log; fails on any invalid line."""
     cats, _ = reports.category_report_from_log(
-        spark, read_log_lines(spark, store),
+        spark, read_clean_lines(spark, store),
         new_work_dir(spark, "category_report"), new_work_dir(spark, "category_sessions"))
     return spark.read.parquet(cats)

@@ -44,16 +44,21 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
 
 
 def merge_daily_category_metrics(batch: DataFrame, path: str) -> str:
-    """Merge the category metrics of the dates in ``batch`` into the table at ``path``."""
+    """Merge the category metrics of the dates in ``batch`` into the table at ``path``.
+
+    Each date also gets a row without a category, so that a date whose rerun
+    has no category items replaces its earlier counts all the same.
+    """
     daily = category_metrics(batch, by=("date",)).select(
         "category_id", "click_count", "order_count", "pay_count", "date")
-    _overwrite_days(daily, path)
+    _overwrite_days(daily.unionByName(batch.select("date").distinct(), allowMissingColumns=True), path)
     return path
 
 
 def read_running_category_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Per-category counts summed over every merged day."""
-    return spark.read.schema(DAILY_METRICS_SCHEMA).parquet(path).groupBy("category_id").agg(
+    days = spark.read.schema(DAILY_METRICS_SCHEMA).parquet(path)
+    return days.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
         F.sum("click_count").alias("click_count"),
         F.sum("order_count").alias("order_count"),
         F.sum("pay_count").alias("pay_count"),

@@ -94,9 +94,10 @@ def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame
         # a literal list of at most max_files names reaches the Parquet scan
         # as a pushed filter, so row groups of other files can be skipped
         batch_lines = lines.where(F.col("source_file").isin(names))
-    rows = _store_rows(parse_log_lines(batch_lines)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(data))
+    # Written straight to the batch's folder: it replaces what an earlier attempt
+    # left there even when the chosen files hold no lines.
+    (_store_rows(parse_log_lines(batch_lines)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(f"{data}/batch_id={batch_id}"))
     return files.select("batch_id", "source_file", "first_landed_at")
 
 

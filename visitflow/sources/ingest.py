@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from visitflow.schema import PARSED_COLUMNS, PARSED_SCHEMA
 from visitflow.sources.logparse import VALID, parse_log_lines, parse_log_lines_strict
+from visitflow.sources.sinks import publish
 
 STORE_SCHEMA = T.StructType(
     PARSED_SCHEMA.fields
@@ -27,11 +28,9 @@ STORE_SCHEMA = T.StructType(
 def ingest_action_log(lines: DataFrame, path: str) -> str:
     """Parse every line strictly and write the typed table; any bad line fails the job.
 
-    The validity check is evaluated inside the write job, so a bad line aborts
-    it before the job commits and no output becomes visible.
+    An earlier table at ``path`` is replaced only after every line was read.
     """
-    parse_log_lines_strict(lines).write.mode("overwrite").parquet(path)
-    return path
+    return publish(parse_log_lines_strict(lines), path)
 
 
 def read_typed_actions(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitflow.functions.numbers import strict_long, strict_long_valid
+from visitflow.functions.numbers import strict_long
 from visitflow.schema import LOG_FIELDS, LOG_COLUMNS, PARSED_COLUMNS
 
 FIELD_COUNT = len(LOG_FIELDS)
@@ -38,40 +38,40 @@ def line_fields(value: str | Column = "value") -> Column:
     return F.split(F.regexp_replace(value, r"_+\z", ""), "_")
 
 
-def line_outcome(fields: Column) -> Column:
-    """'valid', 'too_few_fields' or 'bad_number' for an array of line fields."""
-    numbers_ok = F.lit(True)
+def _numbers(fields: Column) -> Column:
+    """The integer fields as one struct, null where they are invalid."""
+    return F.struct(*[strict_long(F.get(fields, i)).alias(LOG_FIELDS[i][0])
+                      for i in _INTEGER_POSITIONS])
+
+
+def line_outcome(fields: Column, numbers: Column | None = None) -> Column:
+    """'valid', 'too_few_fields' or 'bad_number' for an array of line fields.
+
+    ``numbers`` is the struct of the integer fields, if it has been read.
+    """
+    numbers = _numbers(fields) if numbers is None else numbers
+    bad = F.lit(False)
     for i in _INTEGER_POSITIONS:
-        numbers_ok = numbers_ok & strict_long_valid(F.get(fields, i))
+        bad = bad | numbers[LOG_FIELDS[i][0]].isNull()
     return (
         F.when(F.size(fields) < FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
-        .when(~numbers_ok, F.lit(BAD_NUMBER))
+        .when(bad, F.lit(BAD_NUMBER))
         .otherwise(F.lit(VALID))
     )
 
 
-def _typed_fields(fields: Column) -> list[Column]:
-    out = []
-    for i, (name, dtype) in enumerate(LOG_FIELDS):
-        raw = F.get(fields, i)
-        out.append((strict_long(raw) if isinstance(dtype, T.LongType) else raw).alias(name))
-    return out
-
-
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and, for valid lines, its typed fields.
 
     Columns: the 13 log fields, source_file, line_no, value, outcome.
-    Typed fields are NULL on invalid lines.
+    Each number is read once; its null also tells that it is invalid.
     """
-    fields = line_fields("value")
-    with_fields = lines.select("source_file", "line_no", "value", fields.alias("_fields"))
-    outcome = line_outcome(F.col("_fields"))
-    return with_fields.select(
-        *_typed_fields(F.col("_fields")),
-        "source_file", "line_no", "value",
-        outcome.alias("outcome"),
-    )
+    read = (lines.select("source_file", "line_no", "value", line_fields("value").alias("_fields"))
+            .withColumn("_numbers", _numbers(F.col("_fields"))))
+    typed = [F.col("_numbers")[name].alias(name) if isinstance(dtype, T.LongType)
+             else F.get("_fields", F.lit(i)).alias(name) for i, (name, dtype) in enumerate(LOG_FIELDS)]
+    return read.select(*typed, "source_file", "line_no", "value",
+                       line_outcome(F.col("_fields"), F.col("_numbers")).alias("outcome"))
 
 
 def parse_log_lines_strict(lines: DataFrame) -> DataFrame:

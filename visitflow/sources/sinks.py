@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.schema import ACTION_COLUMNS, ACTIONS_SCHEMA
+from visitflow.session import new_work_dir
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
+    """Write df at ``path`` once all of it has been computed; returns the path.
+
+    An overwrite removes the earlier table before the new rows are computed.
+    So the rows are first written to a fresh folder: if that fails, for
+    instance on an invalid line, the earlier table is as it was.
+    """
+    spark = df.sparkSession
+    staged = new_work_dir(spark, "staged")
+    df.write.parquet(staged)
+    spark.read.schema(df.schema).parquet(staged).write.format(fmt).mode(mode).save(path)
+    return path
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
     """Write a result as a table at ``path``; returns the path.
 
-    Reports are small (top-n lists, per-step rates), so they are written as
-    a single file for downstream readers.
+    A run that fails leaves an earlier report as it was. Small results come
+    out as one file, as adaptive execution joins small partitions; large ones
+    are written by as many tasks as computed them.
     """
-    df.coalesce(1).write.format(fmt).mode(mode).save(path)
-    return path
+    return publish(df, path, fmt, mode)
 
 
 def store_actions_by_date(actions: DataFrame, path: str) -> str:

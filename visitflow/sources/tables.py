@@ -1,7 +1,8 @@
 """Readers for the Parquet tables of a visit-action log store.
 
 A store is a folder holding one Parquet table per name:
-``visit_actions``, ``visit_log_lines``, ``log_files`` and ``page_paths``.
+``visit_actions``, ``visit_log_lines``, ``clean_log_lines``, ``log_files`` and
+``page_paths``.
 Reads declare their schema, so a type drift in the data fails loudly
 instead of being silently re-inferred.
 """
@@ -42,6 +43,11 @@ def read_log_lines(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(table_path(store, "visit_log_lines"))
 
 
+def read_clean_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Raw log lines of a checked export, every one valid; columns as for landed lines."""
+    return spark.read.schema(LOG_LINES_SCHEMA).parquet(table_path(store, "clean_log_lines"))
+
+
 def read_log_files(spark: SparkSession, store: str) -> DataFrame:
     """The landing manifest: one row per announcement of a log file."""
     return spark.read.schema(LOG_FILES_SCHEMA).parquet(table_path(store, "log_files"))

@@ -15,10 +15,12 @@ from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the partition of one micro-batch, replacing any earlier attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    """Write ``df`` as the partition of one micro-batch, replacing any earlier attempt.
+
+    An attempt without rows replaces an earlier one too.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{path}/batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
