@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import text_slices
+from visitflow.llm.frames import text_rows, text_slices
 
 WINDOW = 64
 
@@ -91,7 +91,7 @@ def level_counts(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(counts)],
                                          ["level", "n"])
 
-    rows = (docs.select("text").mapInArrow(batches, "level bigint, n bigint")
+    rows = (text_rows(docs, "text").mapInArrow(batches, "level bigint, n bigint")
             .groupBy("level").agg(F.sum("n").alias("n")).collect())
     counts = np.zeros(LEVELS, np.int64)
     for level, n in rows:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from visitflow.session import checkpoint_dir, new_work_dir
 
+#: Bytes of a batch of rows that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
+
 #: A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,6 +37,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def text_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """columns of docs, to be handed to Python in batches of a few MB.
+
+    Sets the session's limit, as Spark's own lets a batch of texts grow to 64 MB
+    on both sides.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.select(*columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """name, with underscores added until df has no column of that name."""
     taken = {c.lower() for c in df.columns}

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import settled, text_slices
+from visitflow.llm.frames import settled, text_rows, text_slices
 
 #: Pieces packed together, on average.
 GROUP_PIECES = 2000
@@ -127,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {k: pa.array(v, types.get(k, pa.int64())) for k, v in columns})
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, PIECES)
+    return text_rows(docs, F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, PIECES)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:

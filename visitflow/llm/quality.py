@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import free_name
+from visitflow.llm.frames import free_name, text_rows
 
 #: Kind of each byte: 1 symbol, 2 upper-case letter, 3 digit, 0 anything else.
 KIND = np.array([0 if chr(b) in ".," or b <= 32 or b >= 127 else 2 if chr(b).isupper()
@@ -78,7 +78,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame,
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", _features("text"))
+    rows = text_rows(docs, "doc_id", "text").join(chosen, "doc_id").select("quality", _features("text"))
     rows = rows.toArrow()
     if not rows.num_rows:
         return np.zeros(0)
@@ -151,7 +151,7 @@ def judge_quality(docs: DataFrame, weights: np.ndarray,
     the probability that the document is good. A null text counts as empty.
     Columns of docs that have one of the new names get the new values.
     """
-    docs = docs.drop("evidence", "site_share", "quality")
+    docs = text_rows(docs, "*").drop("evidence", "site_share", "quality")
     keys = []
     for level, column in enumerate(site):
         keys.append(free_name(docs, f"site_{level}"))

@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import settled, text_slices, written
+from visitflow.llm.frames import settled, text_rows, text_slices, written
 
 #: Bytes of a passage that counts as repeated.
 LENGTH = 400
@@ -287,8 +287,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     end), kept (the other bytes, which may no longer be whole characters). A
     row that repeats another one in all columns is a copy like any other.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text",
-                       F.xxhash64("doc_id", "text").alias("row_key"))
+    docs = text_rows(docs, F.col("doc_id").cast("bigint"), "text",
+                     F.xxhash64("doc_id", "text").alias("row_key"))
     packed = _packed(docs)
     spans = repeated_spans(docs, packed).withColumnRenamed("row_key", "of_row")
 

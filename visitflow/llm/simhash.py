@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.components import connected_components
-from visitflow.llm.frames import free_name, settled
+from visitflow.llm.frames import free_name, settled, text_rows
 
 #: Seed of the shingles' hashes.
 SEED = 42
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                                              ["doc_id", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return text_rows(docs, "doc_id", "text").mapInArrow(
         batches, f"doc_id {kind}, fingerprint bigint")
 
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import written
+from visitflow.llm.frames import text_rows, written
 
 #: Longest context, in bytes.
 DEPTH = 5
@@ -186,8 +186,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     that they can be compared; in spelt_score each is spelt out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.select(
-        F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+    docs = text_rows(
+        docs, F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
     requests = written(block_words(docs), "block_words")
     vocabulary = written(requests.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.llm.frames import text_rows
 from visitflow.llm.quality import fit_logistic
 
 #: Labelled documents that the chain is fitted on, at most.
@@ -102,7 +103,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     known = labels.select("doc_id", *categories).dropna()
     chosen = (known.groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in categories])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", *categories)
+    rows = text_rows(docs, "doc_id", "text").join(chosen, "doc_id").select("text", *categories)
     words = {w: i + 1 for i, w in enumerate(category_words(rows, categories))}
     empty = Chain(tuple(categories), words, ())
 
@@ -148,5 +149,5 @@ def judge_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
             yield pd.concat([part[["doc_id"]].reset_index(drop=True), found], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return text_rows(docs, "doc_id", "text").mapInPandas(
         batches, f"doc_id {kind}, " + ", ".join(f"{n} double" for n in names))
