@@ -56,19 +56,24 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.sizes = self.starts = np.zeros(0, np.int64)
+        # Words are known by their hashes, in order; place is where their ids are listed.
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.sizes = self.starts = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in turn."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.place) > REMEMBERED_WORDS:
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes = pd.util.hash_array(distinct, categorize=False)
+        if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        self._learn([w for w in distinct if w not in self.place])
-        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, 0)[at] != hashes
+        new |= at == len(self.known)
+        self._learn(distinct[new].tolist(), hashes[new])
+        place = self.place[np.searchsorted(self.known, hashes)]
         sizes, starts = self.sizes[place], self.starts[place]
         order, at = words.indices.to_numpy(zero_copy_only=False), 0
         for end in np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)):
@@ -78,8 +83,9 @@ class WordTokens:
             shift = starts[of] - (ends - lengths)
             yield self.ids[np.repeat(shift, lengths) + np.arange(len(of) and ends[-1])]
 
-    def _learn(self, new: list[str]) -> None:
-        plain = [w for w in new if self.mark not in w]
+    def _learn(self, new: list[str], hashes: np.ndarray) -> None:
+        marked = np.array([self.mark in w for w in new], bool)
+        plain = [w for w, m in zip(new, marked) if not m]
         runs = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
         texts = [self.mark.join(["", *run]) for run in runs]
         found = [np.array(e.ids, np.uint32)
@@ -91,15 +97,20 @@ class WordTokens:
         for word in (odd := [w for w in new if self.mark in w]):
             ids.append(np.array(self.encode([word], add_special_tokens=False)[0].ids, np.uint32))
             sizes.append(np.array([len(ids[-1])]))
-        self.place.update(zip([*plain, *odd], range(len(self.place), len(self.place) + len(new))))
-        self.sizes = np.concatenate([self.sizes, *sizes])
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        hashes = np.concatenate([hashes[~marked], hashes[marked]])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.place = np.insert(self.place, at, order + len(self.sizes))
+        self.known = np.insert(self.known, at, hashes[order])
+        self.sizes = np.concatenate([self.sizes, *sizes]).astype(np.int32)
+        self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
         self.ids = np.concatenate([self.ids, *ids])
 
 
 @functools.lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
     """The tokenizer at path, with the words that earlier tasks of this process met."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordTokens(path)
 
 
