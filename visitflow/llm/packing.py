@@ -30,10 +30,10 @@ GROUP_PIECES = 2000
 END_ID = 0
 
 #: Words whose tokens one Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 
 #: Bytes of text that are cut at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -137,6 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
                 types = dict(doc_id=pa.int64(), piece=pa.int32())
                 yield pa.RecordBatch.from_pydict(
                     {k: pa.array(v, types.get(k, pa.int64())) for k, v in columns})
+            pa.default_memory_pool().release_unused()
 
     return text_rows(docs, F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, PIECES)
 

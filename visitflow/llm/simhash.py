@@ -53,6 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                              np.uint64)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(marks.view(np.int64))],
                                              ["doc_id", "fingerprint"])
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return text_rows(docs, "doc_id", "text").mapInArrow(
