@@ -78,7 +78,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame,
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
-    rows = text_rows(docs, "doc_id", "text").join(chosen, "doc_id").select("quality", _features("text"))
+    rows = text_rows(docs, "doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", _features("text"))
     rows = rows.toArrow()
     if not rows.num_rows:
         return np.zeros(0)

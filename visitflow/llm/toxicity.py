@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import text_rows
+from visitflow.llm.frames import settled, text_rows
 from visitflow.llm.quality import fit_logistic
 
 #: Labelled documents that the chain is fitted on, at most.
@@ -103,7 +103,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     known = labels.select("doc_id", *categories).dropna()
     chosen = (known.groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in categories])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
-    rows = text_rows(docs, "doc_id", "text").join(chosen, "doc_id").select("text", *categories)
+    # chosen has training_rows rows at most.
+    rows = settled(text_rows(docs, "doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .select("text", *categories))
     words = {w: i + 1 for i, w in enumerate(category_words(rows, categories))}
     empty = Chain(tuple(categories), words, ())
 
