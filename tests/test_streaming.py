@@ -11,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from conftest import line_rows
 from visitflow.operators import categories, paths, sessions as batch_sessions
-from visitflow.sources.tables import read_visit_actions
+from visitflow.sources.tables import LOG_FILES_SCHEMA, read_visit_actions
 from visitflow.streaming import aggregates, ordered_state, sessions
-from visitflow.streaming.sources import action_stream
+from visitflow.streaming.ingest import (
+    read_ingested_actions, read_ingested_quarantine, start_listed_log_ingest)
+from visitflow.streaming.sources import action_stream, manifest_stream
 
 
 class FakeMapState:
@@ -171,3 +174,18 @@ def test_hourly_clicks_between_on_time_and_all(spark, data_dir, scratch, zone):
         i = j
     for key, n in on_time.items():
         assert got.get(key, 0) >= n, key
+
+
+def test_listed_files_are_read_once_however_often_announced(spark, scratch):
+    # Log lines made up for the test.
+    line = "2024-01-01_1_s_1_2024-01-01 00:00:00_null_-1_-1_null_null_null_null_5"
+    landed, out = [line_rows(spark, [line, "cut"], name) for name in "abc"], f"{scratch}/out"
+    lines = landed[0].unionByName(landed[1]).unionByName(landed[2])
+    for files in ["a", "ba", "ab"]:  # c is never listed
+        now = datetime(2024, 1, 1)
+        rows = [tuple({"source_file": f, "landed_at": now}.get(c) for c in LOG_FILES_SCHEMA.names) for f in files]
+        spark.createDataFrame(rows, LOG_FILES_SCHEMA).write.mode("append").parquet(f"{scratch}/manifest")
+        start_listed_log_ingest(manifest_stream(spark, f"{scratch}/manifest"), lambda: lines, out,
+                                f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert sorted(r["source_file"] for r in read_ingested_actions(spark, out).collect()) == ["a", "b"]
+    assert sorted(r["source_file"] for r in read_ingested_quarantine(spark, out).collect()) == ["a", "b"]

@@ -169,31 +169,26 @@ def category_funnel(actions: DataFrame) -> DataFrame:
     Steps are taken in session order (action_time as text, then action_seq):
     click_sessions clicked the category; order_sessions of those have an
     order item of it after their first click on it; pay_sessions of those
-    have a pay item of it after that first later order. Each step is one
-    aggregation per (session, category) and a join on that key, so hot
-    sessions and categories combine map-side and skewed join keys are split
-    by adaptive execution.
+    have a pay item of it after that first later order. One scan: of a
+    session's items of a category only the first click, the last pay and the
+    orders matter, and the clicks and pays are reduced to these map-side.
     """
     key = F.struct("action_time", "action_seq")
+    is_kind = lambda kind: F.col("action") == kind
     items = category_items(actions, keep=("session_id", "action_time", "action_seq")).select(
         "session_id", F.col("item").alias("category_id"), "action", key.alias("_k"))
     pair = ["session_id", "category_id"]
-    clicked = items.where(F.col("action") == CLICK).groupBy(*pair).agg(F.min("_k").alias("_click"))
-    ordered = (items.where(F.col("action") == ORDER).join(clicked, pair)
-               .where(F.col("_k") > F.col("_click"))
-               .groupBy(*pair).agg(F.min("_k").alias("_order")))
-    paid = (items.where(F.col("action") == PAY).join(ordered, pair)
-            .where(F.col("_k") > F.col("_order"))
-            .select(*pair).distinct())
-    per_category = [
-        clicked.groupBy("category_id").agg(F.count(F.lit(1)).alias("click_sessions")),
-        ordered.groupBy("category_id").agg(F.count(F.lit(1)).alias("order_sessions")),
-        paid.groupBy("category_id").agg(F.count(F.lit(1)).alias("pay_sessions")),
-    ]
-    out = per_category[0].join(per_category[1], "category_id", "left").join(
-        per_category[2], "category_id", "left")
-    return out.select(
-        "category_id", "click_sessions",
-        F.coalesce("order_sessions", F.lit(0)).cast("bigint").alias("order_sessions"),
-        F.coalesce("pay_sessions", F.lit(0)).cast("bigint").alias("pay_sessions"),
-    )
+    marks = items.groupBy(*pair, "action", F.when(is_kind(ORDER), F.col("_k")).alias("_order")).agg(
+        F.min("_k").alias("_first"), F.max("_k").alias("_last"))
+    w = Window.partitionBy(*pair)
+    steps = marks.select(
+        *pair, "_order",
+        F.min(F.when(is_kind(CLICK), F.col("_first"))).over(w).alias("_click"),
+        F.max(F.when(is_kind(PAY), F.col("_last"))).over(w).alias("_pay"))
+    later_order = F.min(F.when(F.col("_order") > F.col("_click"), F.col("_order")))
+    sessions = steps.where(F.col("_click").isNotNull()).groupBy(*pair).agg(
+        later_order.alias("_order"), F.first("_pay").alias("_pay"))
+    return sessions.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("click_sessions"),
+        F.count("_order").alias("order_sessions"),
+        F.count_if(F.col("_pay") > F.col("_order")).alias("pay_sessions"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import actions as act
-from visitflow.operators import approx, categories, paths, products, quality, sequence, sessions
+from visitflow.operators import (
+    approx, baskets, categories, journeys, paths, products, quality, sequence, sessions, users)
 from visitflow.plans import reports
 from visitflow.session import new_work_dir
-from visitflow.sources import ingest, sinks
+from visitflow.sources import ingest, recovery, sinks
 from visitflow.sources.logparse import parse_log_lines, validation_summary
 from visitflow.sources.tables import (
     read_clean_lines,
@@ -357,6 +358,12 @@ def ingest_action_log_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return ingest.read_valid_actions(spark, out)
 
 
+def recover_quarantined_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Actions of quarantined lines that could be repaired, added to the typed table."""
+    out = ingest.ingest_with_quarantine(read_log_lines(spark, store), new_work_dir(spark, "ingest"))
+    return recovery.read_recovered(spark, recovery.recover_quarantine(spark, out))
+
+
 def parse_action_log(spark: SparkSession, store: str) -> DataFrame:
     """Every raw line with its validation outcome and, when valid, its typed fields."""
     return parse_log_lines(read_log_lines(spark, store))
@@ -387,3 +394,40 @@ def category_report_from_log(spark: SparkSession, store: str) -> DataFrame:
         spark, read_clean_lines(spark, store),
         new_work_dir(spark, "category_report"), new_work_dir(spark, "category_sessions"))
     return spark.read.parquet(cats)
+
+
+# --- users, journeys and baskets -------------------------------------------------
+
+def active_users_by_day(spark: SparkSession, store: str) -> DataFrame:
+    """Daily, weekly and monthly active users and new users of every day."""
+    return users.active_users_by_day(_actions(spark, store))
+
+
+def user_retention(spark: SparkSession, store: str) -> DataFrame:
+    """Share of the users first seen on a day that comes back on each later day."""
+    return users.user_retention(_actions(spark, store))
+
+
+def user_segments(spark: SparkSession, store: str) -> DataFrame:
+    """Users in five segments by their sessions, clicks, orders and pays."""
+    return users.user_segments(_actions(spark, store))
+
+
+def recommend_products(spark: SparkSession, store: str) -> DataFrame:
+    """Ten products per user that similar users clicked and the user has not."""
+    return users.recommend_products(_actions(spark, store))
+
+
+def time_on_page(spark: SparkSession, store: str) -> DataFrame:
+    """Mean and median seconds on each page before the next action."""
+    return journeys.time_on_page(_actions(spark, store))
+
+
+def session_conversion_paths(spark: SparkSession, store: str) -> DataFrame:
+    """The 20 paths of three pages that most often end in an order."""
+    return journeys.session_conversion_paths(_actions(spark, store))
+
+
+def category_association_rules(spark: SparkSession, store: str) -> DataFrame:
+    """Categories that are ordered together, as rules with support, confidence and lift."""
+    return baskets.category_association_rules(_actions(spark, store))

@@ -20,13 +20,13 @@ from visitflow.sources.sinks import write_report
 LOG_ORDER = ("source_file", "line_no")
 
 
-def conversion_report(lines: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+def conversion_report(lines: DataFrame, path: Sequence[int] | str = DEFAULT_PATH) -> DataFrame:
     """Page conversion along ``path`` over strictly parsed lines."""
     return page_conversion(parse_log_lines_strict(lines), path, tiebreak=LOG_ORDER)
 
 
 def conversion_report_from_log(lines: DataFrame, out_path: str,
-                               path: Sequence[int] = DEFAULT_PATH) -> str:
+                               path: Sequence[int] | str = DEFAULT_PATH) -> str:
     """Parse the raw log strictly, compute page conversion and write the report."""
     return write_report(conversion_report(lines, path), out_path)
 

@@ -18,6 +18,9 @@ from visitflow.schema import PARSED_COLUMNS, PARSED_SCHEMA
 from visitflow.sources.logparse import VALID, parse_log_lines, parse_log_lines_strict
 from visitflow.sources.sinks import publish
 
+#: Outcome of lines that were repaired after they had been quarantined.
+RECOVERED = "recovered"
+
 STORE_SCHEMA = T.StructType(
     PARSED_SCHEMA.fields
     + [T.StructField("value", T.StringType(), True),
@@ -56,13 +59,22 @@ def ingest_with_quarantine(lines: DataFrame, path: str) -> str:
 
 
 def read_valid_actions(spark: SparkSession, path: str) -> DataFrame:
-    """Typed actions of an ingest-with-quarantine table (partition pruned)."""
+    """Typed actions of an ingest-with-quarantine table, recovered lines included."""
     return (spark.read.schema(STORE_SCHEMA).parquet(path)
-            .where(F.col("outcome") == VALID).select(*PARSED_COLUMNS))
+            .where(F.col("outcome").isin(VALID, RECOVERED)).select(*PARSED_COLUMNS))
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantined lines: source_file, line_no, value, reason."""
-    return (spark.read.schema(STORE_SCHEMA).parquet(path)
-            .where(F.col("outcome") != VALID)
-            .select("source_file", "line_no", "value", F.col("outcome").alias("reason")))
+def read_quarantine(spark: SparkSession, path: str, with_recovered: bool = False) -> DataFrame:
+    """Quarantined lines: source_file, line_no, value, reason.
+
+    Lines that were recovered since are left out unless ``with_recovered``.
+    """
+    rows = spark.read.schema(STORE_SCHEMA).parquet(path)
+    bad = rows.where(~F.col("outcome").isin(VALID, RECOVERED)).select(
+        "source_file", "line_no", "value", F.col("outcome").alias("reason"))
+    if with_recovered:
+        return bad
+    recovered = rows.where(F.col("outcome") == RECOVERED).select(
+        F.col("source_file").alias("_file"), F.col("line_no").alias("_line"))
+    return bad.join(recovered, F.col("source_file").eqNullSafe(F.col("_file"))
+                    & F.col("line_no").eqNullSafe(F.col("_line")), "left_anti")

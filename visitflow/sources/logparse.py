@@ -16,6 +16,8 @@ whole-stage code generation and needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,9 +40,12 @@ def line_fields(value: str | Column = "value") -> Column:
     return F.split(F.regexp_replace(value, r"_+\z", ""), "_")
 
 
-def _numbers(fields: Column) -> Column:
-    """The integer fields as one struct, null where they are invalid."""
-    return F.struct(*[strict_long(F.get(fields, i)).alias(LOG_FIELDS[i][0])
+def numbers_of(fields: Column, clean: Callable[[Column], Column] = lambda field: field) -> Column:
+    """The integer fields as one struct, null where they are invalid.
+
+    ``clean`` is applied to each field before it is read.
+    """
+    return F.struct(*[strict_long(clean(F.get(fields, F.lit(i)))).alias(LOG_FIELDS[i][0])
                       for i in _INTEGER_POSITIONS])
 
 
@@ -49,7 +54,7 @@ def line_outcome(fields: Column, numbers: Column | None = None) -> Column:
 
     ``numbers`` is the struct of the integer fields, if it has been read.
     """
-    numbers = _numbers(fields) if numbers is None else numbers
+    numbers = numbers_of(fields) if numbers is None else numbers
     bad = F.lit(False)
     for i in _INTEGER_POSITIONS:
         bad = bad | numbers[LOG_FIELDS[i][0]].isNull()
@@ -67,7 +72,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     Each number is read once; its null also tells that it is invalid.
     """
     read = (lines.select("source_file", "line_no", "value", line_fields("value").alias("_fields"))
-            .withColumn("_numbers", _numbers(F.col("_fields"))))
+            .withColumn("_numbers", numbers_of(F.col("_fields"))))
     typed = [F.col("_numbers")[name].alias(name) if isinstance(dtype, T.LongType)
              else F.get("_fields", F.lit(i)).alias(name) for i, (name, dtype) in enumerate(LOG_FIELDS)]
     return read.select(*typed, "source_file", "line_no", "value",
@@ -112,6 +117,6 @@ def validation_summary(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "FIELD_COUNT", "VALID", "TOO_FEW_FIELDS", "BAD_NUMBER", "LOG_COLUMNS",
-    "line_fields", "line_outcome", "parse_log_lines", "parse_log_lines_strict",
+    "line_fields", "line_outcome", "numbers_of", "parse_log_lines", "parse_log_lines_strict",
     "valid_actions", "quarantined_lines", "validation_summary",
 ]

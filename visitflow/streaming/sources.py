@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from visitflow.schema import ACTIONS_SCHEMA, LOG_LINES_SCHEMA
+from visitflow.sources.tables import LOG_FILES_SCHEMA
 
 
 def _files(spark: SparkSession, schema: StructType, landing_dir: str,
@@ -25,3 +26,8 @@ def action_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
 def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Raw log lines (source_file, line_no, value) from Parquet files landing in a folder."""
     return _files(spark, LOG_LINES_SCHEMA, landing_dir, files_per_batch)
+
+
+def manifest_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Entries of the landing manifest (one per announced log file) as they are added."""
+    return _files(spark, LOG_FILES_SCHEMA, landing_dir, files_per_batch)
