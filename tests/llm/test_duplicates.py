@@ -101,6 +101,21 @@ def test_lines_of_one_template_go_and_copied_texts_stay(spark):
         assert kept[doc_id].n_chars == (None if text is None else len(expected))
 
 
+def test_a_widespread_line_goes_though_texts_share_their_words(spark):
+    rng = random.Random(4)
+    words = sentence(rng, 60).split()  # one small language
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    own = {i: prose(80) for i in range(150)}
+    rows = [(i, f"{text}\nShare this page\nShare this story\nShare this picture", "x") for i, text in own.items()]
+    copied = [prose(40) for _ in range(6)]
+    for i in range(200, 260):  # copies, each with a word changed
+        lines = [line.split() for line in copied]
+        lines[i % 6][rng.randrange(5, 40)] = f"edit{i}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "copy"))
+    kept = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {i: own.get(i, text) for i, text, _ in rows}
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.drop_near_duplicates, repeats.remove_repeats,
     templates.drop_recurring_lines])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.llm.components import connected_components
 from visitflow.llm.frames import free_name, settled
 
 #: Leading tokens that lead to a leaf, after the token count.
@@ -22,6 +23,15 @@ ALIKE = 0.7
 #: Unrelated documents from which a template counts as recurring.
 MIN_DOCUMENTS = 10
 
+#: Words in a run; texts are compared by the runs they share.
+RUN_WORDS = 5
+
+#: Smallest run hashes that stand for a text.
+SKETCH_RUNS = 64
+
+#: Marks of a text, and the samples of its runs that each mark joins.
+MARKS, MARK_SAMPLES = 4, 3
+
 
 def _general(line: Column) -> Column:
     """A line with its numbers generalised and no outer white space."""
@@ -63,18 +73,45 @@ def _shared_templates(docs: DataFrame, leaves: DataFrame, alike: float) -> DataF
             .select(F.col("line_key").alias("known_key"), F.col("model_key").alias("template")))
 
 
+def _with_marks(docs: DataFrame) -> DataFrame:
+    """docs with marks: numbers of which two texts share one if most of their runs are equal.
+
+    A mark joins samples that all have to agree, so that texts with only some
+    lines in common seldom share one.
+    """
+    words = F.split(F.coalesce("text", F.lit("")), " ")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, RUN_WORDS)))
+    sample = lambda n: F.array_min(F.transform("runs", lambda run: F.xxhash64(run, F.lit(n))))
+    marks = [F.xxhash64(*[sample(m * MARK_SAMPLES + n) for n in range(MARK_SAMPLES)])
+             for m in range(MARKS)]
+    return (docs.withColumn("words", words)
+            .withColumn("runs", F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_RUNS))
+            .withColumn("marks", F.array(*marks)).drop("words", "runs"))
+
+
+def _families(marks: DataFrame) -> DataFrame:
+    """node, component: texts, by the hash of their marks, that chain up by shared marks.
+
+    marks has one column, marks. Texts that share no mark are left out.
+    """
+    held = settled(marks.distinct().select(F.xxhash64("marks").alias("text_key"),
+                                           F.explode("marks").alias("mark")))
+    shared = (held.groupBy(F.col("mark").alias("of_mark"))
+              .agg(F.min("text_key").alias("least"), F.count("text_key").alias("n")).where("n > 1"))
+    return connected_components(held.join(shared, F.col("mark") == F.col("of_mark"))
+                                .select("text_key", "least"))
+
+
 def recurring_lines(docs: DataFrame, alike: float = ALIKE,
                     min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """doc_id and line_key of each line whose template recurs.
 
-    A template recurs if min_documents unrelated documents hold it, and these
-    are at least half of all that do. Copies of a document, edited or not,
-    count as one, as they share the smallest hash of their words: a document
-    that was copied often keeps its text.
+    A template recurs if min_documents unrelated documents hold it. Copies of
+    a document, edited or not, count as one, as they share most runs of words:
+    a document that was copied often keeps its text.
     """
-    words = F.split(F.coalesce("text", F.lit("")), " ")
-    family = F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
-    found = settled(_document_lines(docs, F.col("doc_id"), family.alias("family")).drop("line"))
+    found = settled(_document_lines(_with_marks(docs), F.col("doc_id"), F.col("marks")).drop("line"))
     leaves = settled(
         found.groupBy("leaf", "line_key").agg(F.count("leaf").alias("n"))
         .groupBy("leaf").agg(F.sum("n").alias("n"), F.count("n").alias("kinds"),
@@ -82,15 +119,18 @@ def recurring_lines(docs: DataFrame, alike: float = ALIKE,
         .where(F.col("n") >= min_documents))
     templates = _shared_templates(docs, leaves.where("kinds > 1"), alike)
     frequent = leaves.select(F.col("leaf").alias("of_leaf"))
+    held = settled(found.join(frequent, F.col("leaf") == F.col("of_leaf"), "left_semi")
+                   .select("line_key", "marks").distinct())
     kinds = settled(
-        found.groupBy("leaf", "line_key", "family").agg(F.count("leaf").alias("n"))
-        .join(frequent, F.col("leaf") == F.col("of_leaf"), "left_semi")
+        held.withColumn("text_key", F.xxhash64("marks"))
+        .join(_families(held.select("marks")), F.col("text_key") == F.col("node"), "left")
+        .select("line_key", F.coalesce("component", "text_key").alias("family")).distinct()
         .join(templates, F.col("line_key") == F.col("known_key"), "left")
-        .select("line_key", "family", "n", F.coalesce("template", "line_key").alias("template")))
+        .select("line_key", "family", F.coalesce("template", "line_key").alias("template")))
     recurring = (
-        kinds.groupBy("template", "family").agg(F.sum("n").alias("n"))
-        .groupBy("template").agg(F.sum("n").alias("n"), F.count("n").alias("families"))
-        .where((F.col("families") >= min_documents) & (2 * F.col("families") >= F.col("n")))
+        kinds.select("template", "family").distinct()
+        .groupBy("template").agg(F.count("family").alias("families"))
+        .where(F.col("families") >= min_documents)
         .select(F.col("template").alias("recurring")))
     dropped = (kinds.join(recurring, F.col("template") == F.col("recurring"), "left_semi")
                .select(F.col("line_key").alias("dropped_key")).distinct())
