@@ -116,6 +116,18 @@ def test_a_widespread_line_goes_though_texts_share_their_words(spark):
     assert kept == {i: own.get(i, text) for i, text, _ in rows}
 
 
+def test_all_templates_of_a_leaf_go(spark, monkeypatch):
+    monkeypatch.setattr(templates, "FIRST_MODELS", 2)  # several passes
+    rng = random.Random(8)
+    ends = [sentence(rng, 6) for _ in range(5)]
+    own = {i: sentence(rng, 40) for i in range(75)}
+    rows = [(i, f"{text}\nRead more about {sentence(rng, 1)} {ends[i % 5]}", "x") for i, text in own.items()]
+    rare = f"Read more about {sentence(rng, 7)}"
+    rows.append((100, rare, "x"))
+    kept = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {**own, 100: rare}
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.drop_near_duplicates, repeats.remove_repeats,
     templates.drop_recurring_lines])

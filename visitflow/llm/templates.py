@@ -3,12 +3,14 @@
 Lines are parsed by a tree of fixed depth: token count first, then the
 leading tokens, with digits generalised. In a leaf, lines that mostly agree
 with the most frequent one share its template; the places where they differ
-are its variable fields.
+are its variable fields. The lines left over get further templates alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.llm.components import connected_components
@@ -23,6 +25,9 @@ ALIKE = 0.7
 #: Unrelated documents from which a template counts as recurring.
 MIN_DOCUMENTS = 10
 
+#: Lines of a leaf among which the first pass looks for models.
+FIRST_MODELS = 16
+
 #: Words in a run; texts are compared by the runs they share.
 RUN_WORDS = 5
 
@@ -55,22 +60,51 @@ def _document_lines(docs: DataFrame, *columns: Column) -> DataFrame:
             .withColumn("line_key", F.xxhash64("line")))
 
 
-def _shared_templates(docs: DataFrame, leaves: DataFrame, alike: float) -> DataFrame:
-    """known_key, template: lines that share the template of their leaf's model.
+def _models(lines: DataFrame, most: int, same: Callable[[Column, Column], Column]) -> DataFrame:
+    """of_leaf, models: of each leaf's most frequent lines those unlike all before them."""
+    order = Window.partitionBy("leaf").orderBy(F.desc("n"), "line_key")
+    first = (lines.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= most)
+             .groupBy(F.col("leaf").alias("of_leaf"))
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "line_key", "tokens"))).alias("first")))
+    chosen = F.aggregate("first", F.slice("first", 1, 1), lambda models, line: F.when(
+        F.exists(models, lambda m: same(m["tokens"], line["tokens"])), models)
+        .otherwise(F.concat(models, F.array(line))))
+    return first.select("of_leaf", chosen.alias("models"))
+
 
-    leaves has leaf and model_key, the key of the leaf's most frequent line.
+def _shared_templates(docs: DataFrame, leaves: DataFrame, alike: float,
+                      min_documents: int) -> DataFrame:
+    """known_key, template: the lines of the leaves, each with the key of its template's model.
+
+    A leaf's most frequent line is a model, and so is the most frequent one of
+    those unlike all models before it, until fewer than min_documents lines
+    are left. Each pass looks for more models than the one before, so that
+    there are few passes.
     """
-    models = leaves.select(F.col("leaf").alias("of_leaf"), "model_key")
-    lines = (_document_lines(docs).join(models, F.col("leaf") == F.col("of_leaf"))
-             .groupBy("leaf", "model_key", "line_key").agg(F.any_value("line").alias("line")))
-    lines = settled(lines)
-    model_lines = lines.where("line_key = model_key").select(
-        F.col("leaf").alias("of_leaf"), F.split("line", " ").alias("model"))
-    tokens = F.split("line", " ")
-    equal = F.size(F.filter(F.zip_with(tokens, "model", lambda a, b: a == b), lambda x: x))
-    return (lines.join(model_lines, F.col("leaf") == F.col("of_leaf"))
-            .where(equal >= alike * F.size(tokens))
-            .select(F.col("line_key").alias("known_key"), F.col("model_key").alias("template")))
+
+    def same(a: Column, b: Column) -> Column:
+        equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x))
+        return (F.size(a) == F.size(b)) & (equal >= alike * F.size(a))
+
+    wanted = leaves.select(F.col("leaf").alias("of_leaf"))
+    rest = settled(
+        _document_lines(docs).join(wanted, F.col("leaf") == F.col("of_leaf"), "left_semi")
+        .groupBy("leaf", "line_key")
+        .agg(F.count("leaf").alias("n"), F.split(F.any_value("line"), " ").alias("tokens")))
+    found, most = rest.limit(0).select(F.col("line_key").alias("known_key"),
+                                       F.col("line_key").alias("template")), FIRST_MODELS
+    while not rest.isEmpty():
+        model = F.try_element_at(F.filter("models", lambda m: same(m["tokens"], F.col("tokens"))),
+                                 F.lit(1))
+        told = settled(rest.join(_models(rest, most, same), F.col("leaf") == F.col("of_leaf"))
+                       .select("leaf", "line_key", "n", "tokens", model["line_key"].alias("template")))
+        found = found.union(told.where("template is not null").select("line_key", "template"))
+        left = told.where("template is null").drop("template")
+        enough = (left.groupBy(F.col("leaf").alias("of_leaf")).agg(F.sum("n").alias("lines"))
+                  .where(F.col("lines") >= min_documents))
+        rest = settled(left.join(enough, F.col("leaf") == F.col("of_leaf"), "left_semi"))
+        most *= 4
+    return found
 
 
 def _with_marks(docs: DataFrame) -> DataFrame:
@@ -79,15 +113,22 @@ def _with_marks(docs: DataFrame) -> DataFrame:
     A mark joins samples that all have to agree, so that texts with only some
     lines in common seldom share one.
     """
+
+    def run_hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
+        every = F.transform(starts, lambda i: F.xxhash64(  # slice() would copy all words each time
+            *[F.get(words, i + n) for n in range(RUN_WORDS)]))
+        return F.slice(F.sort_array(F.array_distinct(every)), 1, SKETCH_RUNS)
+
+    def marks(runs: Column) -> Column:
+        sample = lambda n: F.array_min(F.transform(runs, lambda run: F.xxhash64(run, F.lit(n))))
+        return F.array(*[F.xxhash64(*[sample(m * MARK_SAMPLES + n) for n in range(MARK_SAMPLES)])
+                         for m in range(MARKS)])
+
+    # As a lambda's argument a value is worked out once, however often it is used.
+    once = lambda value, then: F.transform(F.array(value), then)[0]
     words = F.split(F.coalesce("text", F.lit("")), " ")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, RUN_WORDS)))
-    sample = lambda n: F.array_min(F.transform("runs", lambda run: F.xxhash64(run, F.lit(n))))
-    marks = [F.xxhash64(*[sample(m * MARK_SAMPLES + n) for n in range(MARK_SAMPLES)])
-             for m in range(MARKS)]
-    return (docs.withColumn("words", words)
-            .withColumn("runs", F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH_RUNS))
-            .withColumn("marks", F.array(*marks)).drop("words", "runs"))
+    return docs.withColumn("marks", once(once(words, run_hashes), marks))
 
 
 def _families(marks: DataFrame) -> DataFrame:
@@ -114,10 +155,9 @@ def recurring_lines(docs: DataFrame, alike: float = ALIKE,
     found = settled(_document_lines(_with_marks(docs), F.col("doc_id"), F.col("marks")).drop("line"))
     leaves = settled(
         found.groupBy("leaf", "line_key").agg(F.count("leaf").alias("n"))
-        .groupBy("leaf").agg(F.sum("n").alias("n"), F.count("n").alias("kinds"),
-                             F.max_by("line_key", F.struct("n", "line_key")).alias("model_key"))
+        .groupBy("leaf").agg(F.sum("n").alias("n"), F.count("n").alias("kinds"))
         .where(F.col("n") >= min_documents))
-    templates = _shared_templates(docs, leaves.where("kinds > 1"), alike)
+    templates = _shared_templates(docs, leaves.where("kinds > 1"), alike, min_documents)
     frequent = leaves.select(F.col("leaf").alias("of_leaf"))
     held = settled(found.join(frequent, F.col("leaf") == F.col("of_leaf"), "left_semi")
                    .select("line_key", "marks").distinct())
