@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their places in the training sequences."""
-    return packing.pack_documents(docs)
+    """Token pieces with their places in the training sequences, in training order."""
+    return packing.pack_documents(docs, stretch=packing.file_stretch())
 
 
 STAGES = [

@@ -3,7 +3,7 @@
 Texts are cut into tokens where they lie; only lengths and checksums travel
 on. Pieces are packed in groups of a bounded size, and what a group leaves in
 sequences that are not full is packed once more together with the leftovers
-of other groups.
+of other groups. Where the texts' order counts, a group is a stretch of it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.frames import settled, text_rows, text_slices
@@ -26,6 +26,9 @@ from visitflow.llm.frames import settled, text_rows, text_slices
 #: Pieces packed together, on average.
 GROUP_PIECES = 2000
 
+#: Neighbouring stretches whose leftovers are packed together.
+STRETCHES = 8
+
 #: Token that ends each document.
 END_ID = 0
 
@@ -37,6 +40,18 @@ SLICE_BYTES = 1_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
+#: Bits of a stretch that number it within its file.
+STRETCH_BITS = 19
+
+
+def file_stretch() -> Column:
+    """The stretch of a row of a Parquet table that was written in order.
+
+    Spark numbers a table's files in order: part-00000-..., part-00001-...
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
+    return F.shiftleft(file, STRETCH_BITS) + F.floor(F.col("_metadata.row_index") / GROUP_PIECES)
+
 
 class WordTokens:
     """Token ids of texts by a tokenizer that never joins words across white space.
@@ -119,7 +134,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
 
     Only the last piece of a document is shorter than capacity. Columns:
     doc_id, piece (from 0), start, length and ids_crc32, the checksum of the
-    piece's ids as little-endian unsigned 32-bit numbers.
+    piece's ids as little-endian unsigned 32-bit numbers. The document's
+    stretch comes last.
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,19 +143,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
         for part in parts:
             for start, end in text_slices(part["text"], SLICE_BYTES):
                 rows = []
-                ids_of = zip(part["doc_id"][start:end].to_pylist(), cut(part["text"][start:end]))
-                for doc_id, ids in ids_of:
+                ids_of = zip(part["doc_id"][start:end].to_pylist(), cut(part["text"][start:end]),
+                             part["stretch"][start:end].to_pylist())
+                for doc_id, ids, stretch in ids_of:
                     ids = np.append(ids, END_ID).astype("<u4")
                     rows += [(doc_id, n, at, min(capacity, len(ids) - at),
-                              zlib.crc32(ids[at:at + capacity].tobytes()))
+                              zlib.crc32(ids[at:at + capacity].tobytes()), stretch)
                              for n, at in enumerate(range(0, len(ids), capacity))]
-                columns = zip(("doc_id", "piece", "start", "length", "ids_crc32"), zip(*rows))
+                columns = zip(("doc_id", "piece", "start", "length", "ids_crc32", "stretch"),
+                              zip(*rows))
                 types = dict(doc_id=pa.int64(), piece=pa.int32())
                 yield pa.RecordBatch.from_pydict(
                     {k: pa.array(v, types.get(k, pa.int64())) for k, v in columns})
             pa.default_memory_pool().release_unused()
 
-    return text_rows(docs, F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, PIECES)
+    return text_rows(docs, F.col("doc_id").cast("bigint"), "text", "stretch").mapInArrow(
+        batches, f"{PIECES}, stretch bigint")
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -249,8 +268,18 @@ def _packed(pieces: DataFrame, capacity: int, level: int) -> DataFrame:
         pack, f"{PIECES}, offset bigint, fill bigint, sequence_id bigint")
 
 
+def _packed_in_order(pieces: DataFrame, capacity: int) -> DataFrame:
+    """pieces in sequences whose numbers grow with the pieces' stretches."""
+    first = settled(_packed(pieces.withColumnRenamed("stretch", "group"), capacity, 0))
+    roomy = F.col("fill") < capacity * 0.98
+    run = F.shiftright("sequence_id", 25)  # the stretch again
+    rest = first.where(roomy).withColumn("group", run - F.pmod(run, F.lit(STRETCHES)))
+    again = _packed(rest.drop("sequence_id", "offset", "fill"), capacity, 1)
+    return first.where(~roomy).unionByName(again).drop("fill")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | None = None,
-                   capacity: int = 2048) -> DataFrame:
+                   capacity: int = 2048, stretch: Column | None = None) -> DataFrame:
     """All documents in as few sequences of at most capacity tokens as can be found.
 
     docs has doc_id and text; a null text counts as empty and takes one token,
@@ -259,11 +288,21 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None,
     file that every executor can read, by default word_bpe_49k.json in the
     folder that TOKENIZER_DIR names.
 
+    stretch, a number from 0, keeps an order: texts are packed with those of
+    the same stretch, leftovers with those of the stretches next to it, and
+    sequence_id grows with the stretch. Without it texts are spread at random.
+
     Returns a row per piece: doc_id, piece, start, length, ids_crc32,
     sequence_id and offset, the piece's place in its sequence.
     """
+    ordered = stretch is not None
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    stretch = F.lit(None) if stretch is None else stretch
+    docs = docs.select("doc_id", "text", stretch.cast("bigint").alias("stretch"))
     pieces = settled(token_pieces(docs, tokenizer, capacity))
+    if ordered:
+        return _packed_in_order(pieces, capacity)
+    pieces = pieces.drop("stretch")
     spread = F.xxhash64("doc_id", "piece", "ids_crc32")
     groups = lambda rows: F.pmod(spread, F.lit(rows // GROUP_PIECES + 1))
     whole = pieces.where(F.col("length") == capacity).select(
