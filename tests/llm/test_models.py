@@ -36,6 +36,14 @@ def test_neighbours_find_most_of_the_nearest(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_of_a_small_shard_are_distinct(spark):
+    vectors = np.random.default_rng(3).normal(size=(40, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest(table, table).toPandas()
+    assert (found.groupby("query_id").vec_id.nunique() == 20).all()
+
+
 def test_scores_by_counts_and_by_the_tree(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices(["ta", "ri", "no", "sel"], k=rng.randint(1, 7))) for _ in range(5000)]

@@ -101,6 +101,8 @@ def search_level(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray,
                  start: np.ndarray, beam: int) -> np.ndarray:
     """The best rows found for each query, best first; -1 where there are fewer.
 
+    start has distinct rows for each query, and -1 where there are fewer.
+
     All queries move at once: each visits the links of the best row that it
     has not left yet, until its beam holds none.
     """
@@ -112,7 +114,8 @@ def search_level(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray,
     best = np.full((len(queries), width), -1, np.int32)
     best[:, :start.shape[1]] = start
     score = np.full(best.shape, -np.inf, np.float32)
-    score[:, :start.shape[1]] = np.einsum("qsd,qd->qs", vectors[start], queries)
+    score[:, :start.shape[1]] = np.where(
+        start < 0, -np.inf, np.einsum("qsd,qd->qs", vectors[start], queries))
     left = best < 0
     while len(active := n[~left[n].all(axis=1)]):
         n = active
@@ -148,7 +151,7 @@ def search_shard(graph: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
         n, width = sizes[level], widths[level]
         found = search_level(vectors[:n], links[ends[level] - n * width:ends[level]].reshape(n, width),
                              wanted, start, 4 if level else max(BEAM, 2 * k))
-        start = np.where(found < 0, found[:, :1], found)[:, :4]
+        start = found[:, :4]
     out = []
     for query_id, query, rows in zip(queries["query_id"], asked.astype(np.float64), found):
         rows = rows[rows >= 0]
