@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import (
-    digests, mixing, neighbours, packing, quality, repeats, simhash, suffix_tree, templates,
+    alignment, digests, forest, mixing, neighbours, packing, quality, repeats, simhash, suffix_tree, templates,
     toxicity)
 from visitflow.llm.frames import settled, word_count
 from visitflow.sources.tables import table_path
@@ -93,3 +95,16 @@ def documents_without_repeats(spark: SparkSession, store: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, store, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, store: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in each text."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(
+        _table(spark, store, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def similar_documents(spark: SparkSession, store: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of four words."""
+    return forest.near_duplicates(_table(spark, store, "documents"), words=4)
