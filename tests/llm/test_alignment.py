@@ -69,6 +69,6 @@ def test_groups_and_links_equal_those_of_whole_texts(spark, paths):
 
 def test_empty_tokens_end_with_their_neighbours():
     a, b = [2, 2, 5], [1, 2, 2, 5]  # the second of a and the third of b are empty
-    groups = list(alignment.token_groups(a, b))
-    assert groups == [(0, 2, 0, 3), (2, 3, 3, 4)]
-    assert [list(alignment.group_links(a, b, g)) for g in groups] == [[(0, 1), (0, 2), (1, 1), (1, 2)], [(2, 3)]]
+    assert alignment.token_groups(a, b) == ([2, 5], [2, 3], [3, 4])
+    assert alignment.group_links(a, b, 2, 3) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+    assert alignment.group_links(a, b, 3, 4) == [(2, 3)]

@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -22,10 +23,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import text_rows, written
+from visitflow.llm.frames import text_rows, text_slices, written
 
 #: Words whose alignment one Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+
+#: Bytes of text whose words are looked up at once.
+SLICE_BYTES = 1_000_000
 
 #: Neither tokenizer joins what stands before such a place with what follows.
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -37,28 +41,28 @@ BYTE_OF = {chr(b): b for b in VISIBLE} | {
     chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
-def token_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Where both token sequences are cut: first and last index in a, the same in b.
+def token_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[list[int], list[int], list[int]]:
+    """The bytes at which tokens of both end, and how many tokens of either end by then.
 
-    The sequences are given by the bytes at which their tokens end. The last
-    index is exclusive. Tokens beyond the last shared end are in no group.
+    The sequences are given by the bytes at which their tokens end. Tokens
+    beyond the last shared end are in no group.
     """
-    a_index = {end: i for i, end in enumerate(a_ends, 1)}
-    b_index = {end: i for i, end in enumerate(b_ends, 1)}
-    a = b = 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        yield a, a_index[end], b, b_index[end]
-        a, b = a_index[end], b_index[end]
-
-
-def group_links(a_ends: Sequence[int], b_ends: Sequence[int],
-                group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Indexes of the group's tokens that end together; tokens may be empty."""
-    a, a_last, b, b_last = group
+    a_index = dict(zip(a_ends, range(1, len(a_ends) + 1)))
+    b_index = dict(zip(b_ends, range(1, len(b_ends) + 1)))
+    ends = sorted(a_index.keys() & b_index.keys())
+    return ends, [a_index[e] for e in ends], [b_index[e] for e in ends]
+
+
+def group_links(a_ends: Sequence[int], b_ends: Sequence[int], a_last: int, b_last: int) -> list[tuple[int, int]]:
+    """Indexes of the tokens that end together where a group ends; some may be empty."""
     end = a_ends[a_last - 1]
-    for i in range(a, a_last):
-        if a_ends[i] == end:
-            yield from ((i, j) for j in range(b, b_last) if b_ends[j] == end)
+    a = range(a_last - 1, bisect_left(a_ends, end) - 1, -1)
+    b = range(b_last - 1, bisect_left(b_ends, end) - 1, -1)
+    return [(i, j) for i in reversed(a) for j in reversed(b)]
+
+
+#: What is known of a word whose bytes a tokenizer does not keep.
+LOST = (0, 0, 0, "", b"")
 
 
 class Aligner:
@@ -75,7 +79,7 @@ class Aligner:
         tokenizer = Tokenizer.from_file(byte_level)
         tokenizer.encode_special_tokens = True
         self.a = tokenizer.encode_batch_fast
-        special = {i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        special = tokenizer.get_added_tokens_decoder()
         self.a_bytes = {i: token.encode() if i in special else bytes(BYTE_OF[c] for c in token)
                         for token, i in tokenizer.get_vocab().items()}
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
@@ -83,47 +87,54 @@ class Aligner:
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         self.known: dict[str, tuple | None] = {}
 
-    def align(self, word: str, a: list[int], b: list[int]) -> tuple:
-        """Sizes, groups as text and links of one word; without links if bytes got lost."""
+    def align(self, words: list[str]) -> Iterator[tuple]:
+        """Sizes, groups as text and links of each word; they are cut together."""
+        text = " ".join(words)
+        a = self.a([" " + text], add_special_tokens=False)[0].ids
+        b = self.b.encode(text) if text else [self.b.piece_to_id("▁")]
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-            return 0, 0, 0, "", b""
+        if not b"".join(a_parts) == b"".join(b_parts) == (" " + text).encode():
+            half = len(words) // 2
+            yield from (x for part in (words[:half], words[half:]) for x in self.align(part)) if half else [LOST]
+            return
         a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        groups = list(token_groups(a_ends, b_ends))
-        links = array("q", (a[i] << 32 | b[j] for g in groups for i, j in group_links(a_ends, b_ends, g)))
-        told = ";".join(f"{','.join(map(str, a[g[0]:g[1]]))}|{','.join(map(str, b[g[2]:g[3]]))}" for g in groups)
-        return len(a), len(b), len(groups), told, links.tobytes()
+        ends, a_cuts, b_cuts = token_groups(a_ends, b_ends)
+        a_told, b_told = list(map(str, a)), list(map(str, b))
+        told = [f"{','.join(a_told[i:k])}|{','.join(b_told[j:m])}"
+                for i, k, j, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)]
+        if b"" in a_parts or b"" in b_parts:
+            links = [array("q", [a[i] << 32 | b[j] for i, j in group_links(a_ends, b_ends, k, m)]).tobytes()
+                     for k, m in zip(a_cuts, b_cuts)]
+        else:  # then one token of each ends with a group
+            links = [(a[k - 1] << 32 | b[m - 1]).to_bytes(8, "little") for k, m in zip(a_cuts, b_cuts)]
+        group_of = dict(zip(ends, range(1, len(ends) + 1)))
+        first = 0
+        for word_end in accumulate(len(w.encode()) + 1 for w in words):
+            last = group_of[word_end]
+            yield (a_cuts[last - 1] - (first and a_cuts[first - 1]), b_cuts[last - 1] - (first and b_cuts[first - 1]),
+                   last - first, ";".join(told[first:last]), b"".join(links[first:last]))
+            first = last
 
     def learn(self, words: set[str]) -> None:
-        """Words without the space before them, or whole ones with several."""
-        plain = [w for w in words if w and (w[0] == " " or not w[0].isspace())]
-        self.known.update(dict.fromkeys(words, None))  # white space meets there: see __call__
-        whole = [w if w[0] == " " else " " + w for w in plain]
-        a = self.a(whole, add_special_tokens=False)
-        b = self.b.encode([w[1:] for w in whole], num_threads=1)  # which adds a space
-        for key, word, a_ids, b_ids in zip(plain, whole, a, b):
-            # An empty text gets no space.
-            b_ids = b_ids if word != " " else [self.b.piece_to_id("▁")]
-            self.known[key] = self.align(word, a_ids.ids, b_ids)
-
-    def find(self, words: list[str]) -> list[tuple | None]:
-        if new := set(words) - self.known.keys():
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known, new = {}, set(words)
-            self.learn(new)
-        return [self.known[w] for w in words]
-
-    def __call__(self, text: str) -> tuple[int, int, int, str, bytes]:
+        """Words without the space before them."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        self.known.update(dict.fromkeys(new))
+        plain = [w for w in new if w and not w[0].isspace()]  # others meet white space: see __call__
+        for i in range(0, len(plain), 1000):
+            self.known.update(zip(plain[i:i + 1000], self.align(plain[i:i + 1000])))
+
+    def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, bytes]]:
         """Numbers of a's tokens, b's tokens and groups; groups as text; links."""
-        found = self.find(text.split(" ")) if text else []
-        if None in found:  # spaces beside other white space are cut together
-            found = self.find(BEFORE_SPACE.split(" " + text))
-        if not found:
-            return 0, 0, 0, "", b""
-        n_a, n_b, n_groups, groups, links = zip(*found)
-        if 0 in n_a:
-            return 0, 0, 0, "", b""
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
+        split = [text.split(" ") if text else [] for text in texts]
+        self.learn({w for words in split for w in words})
+        for text, words in zip(texts, split):
+            found = [self.known[w] for w in words]
+            if None in found:  # spaces beside other white space are cut together
+                found = [x for part in BEFORE_SPACE.split(" " + text) for x in self.align([part[1:]])]
+            n_a, n_b, n_groups, groups, links = zip(*found or [LOST])
+            yield (sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)) if all(n_a) else LOST
 
 
 @functools.lru_cache(maxsize=1)
@@ -147,10 +158,11 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         press, align = zstandard.ZstdCompressor(level=1), aligner(byte_level, pieces)
         for part in parts:
             rows = []
-            for text in part["text"]:
-                *sizes, groups, links = align(text.as_py() or "")
-                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-                rows.append([*sizes, len(links) // 8, digest, press.compress(links)])
+            for first, last in text_slices(part["text"], SLICE_BYTES):
+                texts = [t or "" for t in part["text"][first:last].to_pylist()]
+                for *sizes, groups, links in align(texts):
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    rows.append([*sizes, len(links) // 8, digest, press.compress(links)])
             columns = zip(*rows) if rows else [[]] * 6
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays(

@@ -22,8 +22,6 @@ from visitflow.llm.frames import settled, text_rows, written
 #: A word is a run of Latin-1 letters.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-
 #: Shortest and longest gram. The end of a word counts as a letter.
 SHORTEST, LONGEST, END = 3, 5, "$"
 
@@ -38,6 +36,11 @@ SHARE = 2e-5
 TIMES = 10
 
 
+def lowered(text: str | None) -> str:
+    """The text with A-Z as a-z; other letters stay as they are."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
     """word, n: how often the texts hold each word, with A-Z as a-z."""
 
@@ -45,7 +48,7 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFram
         for part in parts:
             found = Counter()
             for text in part["text"]:
-                found.update(LETTERS.findall((text.as_py() or "").translate(LOWER)))
+                found.update(LETTERS.findall(lowered(text.as_py())))
             rows = [(w, n) for w, n in found.items() if len(w) >= least_letters]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())],
