@@ -54,6 +54,21 @@ def category_metrics(actions: DataFrame, by: list[str] | tuple[str, ...] = ()) -
     )
 
 
+def metrics_cube(actions: DataFrame) -> DataFrame:
+    """Category metrics by date, city and category with all their subtotals.
+
+    Columns: date, city_id, category_id, a flag for each that tells whether
+    the row totals over it (the column is null then), click_count, order_count
+    and pay_count. Actions without a city form a group of their own. The log
+    is read once, and only its groups' counts are totalled in all eight ways.
+    """
+    kept = {"date": "all_dates", "city_id": "all_cities", "category_id": "all_categories"}
+    return (category_metrics(actions, by=("date", "city_id")).cube(*kept)
+            .agg(*[(F.grouping(c) == 1).alias(flag) for c, flag in kept.items()],
+                 *[F.sum(c).alias(c) for c in METRIC_ORDER])
+            .where("click_count is not null"))
+
+
 def rank_top(metrics: DataFrame, key: str, n: int) -> DataFrame:
     """The top n rows of a metrics table by clicks, orders, pays, then key; with rank."""
     ordering = _ranking(key)

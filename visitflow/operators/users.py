@@ -159,3 +159,31 @@ def recommend_products(actions: DataFrame, n: int = 10, tastes: int = 20) -> Dat
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     return offered.withColumn("rank", rank).where(F.col("rank") <= n).select(
         "user_id", "rank", "product_id", "score")
+
+
+def time_to_first_order(actions: DataFrame) -> DataFrame:
+    """The share of users who have ordered after each number of days since they first came.
+
+    Columns: day_number, at_risk (users watched that long who had not ordered
+    before), first_orders, ordered_share. Users who came late are counted for
+    as long as the log covers them (the product-limit estimate). Per user only
+    the first day and the first order's day are kept.
+    """
+    day = F.substring("action_time", 1, 10).cast("date")
+    users = actions.groupBy("user_id").agg(
+        F.min(day).alias("first"), F.max(day).alias("last"),
+        F.min(F.when(action_kind() == ORDER, day)).alias("ordered"))
+    joined = users.groupBy("first", "ordered").agg(  # from here on rows are days, not users
+        F.count(F.lit(1)).alias("users"), F.max("last").alias("last"))
+    end = F.coalesce("ordered", F.max("last").over(Window.partitionBy()))
+    waits = joined.withColumn("wait", F.datediff(end, "first")).groupBy("wait").agg(
+        F.sum("users").alias("users"), F.sum(F.when(F.col("ordered").isNotNull(), F.col("users"))).alias("orders"))
+    every = waits.agg(F.max("wait").alias("longest")).where("longest is not null").select(
+        F.explode(F.expr("sequence(0, longest)")).alias("day_number"))
+    days = every.join(waits, F.col("day_number") == F.col("wait"), "left").select(
+        F.col("day_number").cast("bigint").alias("day_number"),
+        F.coalesce("users", F.lit(0)).alias("users"), F.coalesce("orders", F.lit(0)).alias("first_orders"))
+    on, so_far = Window.orderBy(F.desc("day_number")), Window.orderBy("day_number")
+    staying = 1 - F.col("first_orders") / F.col("at_risk")
+    return days.withColumn("at_risk", F.sum("users").over(on)).select(
+        "day_number", "at_risk", "first_orders", (1 - F.product(staying).over(so_far)).alias("ordered_share"))

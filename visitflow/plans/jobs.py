@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import actions as act
 from visitflow.operators import (
-    approx, baskets, categories, journeys, paths, products, quality, sequence, sessions, users)
+    anomalies, approx, attribution, baskets, categories, journeys, paths, products, quality, sequence, sessions, users)
 from visitflow.plans import reports
 from visitflow.session import new_work_dir
 from visitflow.sources import ingest, recovery, sinks
@@ -431,3 +431,30 @@ def session_conversion_paths(spark: SparkSession, store: str) -> DataFrame:
 def category_association_rules(spark: SparkSession, store: str) -> DataFrame:
     """Categories that are ordered together, as rules with support, confidence and lift."""
     return baskets.category_association_rules(_actions(spark, store))
+
+
+# --- what brings orders, and when ---------------------------------------------------
+
+def last_click_attribution(spark: SparkSession, store: str) -> DataFrame:
+    """Each ordered category with the click that last led the user to it."""
+    return attribution.last_click_attribution(_actions(spark, store))
+
+
+def page_order_contribution(spark: SparkSession, store: str) -> DataFrame:
+    """Chance of an order from each page, and the share of orders lost without it."""
+    return journeys.page_order_contribution(_actions(spark, store))
+
+
+def time_to_first_order(spark: SparkSession, store: str) -> DataFrame:
+    """Share of users who have ordered after each number of days."""
+    return users.time_to_first_order(_actions(spark, store))
+
+
+def hourly_click_anomalies(spark: SparkSession, store: str) -> DataFrame:
+    """Hours with far more or fewer clicks than usual for that hour of the week."""
+    return anomalies.hourly_click_anomalies(_actions(spark, store))
+
+
+def metrics_cube(spark: SparkSession, store: str) -> DataFrame:
+    """Clicks, orders and pays by day, city and category with all subtotals."""
+    return categories.metrics_cube(_actions(spark, store))
