@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.frames import free_name, text_rows
+from visitflow.llm.frames import free_name, settled, text_rows, written
 
 #: Kind of each byte: 1 symbol, 2 upper-case letter, 3 digit, 0 anything else.
 KIND = np.array([0 if chr(b) in ".," or b <= 32 or b >= 127 else 2 if chr(b).isupper()
@@ -33,6 +35,13 @@ MOST_EVIDENCE = 12.0
 #: Documents are kept from this probability of being good.
 KEEP_FROM = 0.5
 
+#: Shares of good documents stay this far from 0 and 1.
+LEAST_SHARE = 1e-3
+
+#: Sections up to which their shares are sent to every task, and the parts
+#: into which each site's documents are split beyond that.
+BROADCAST_SECTIONS, SITE_PARTS = 100_000, 32
+
 
 def text_features(text: str | None) -> list[float]:
     """Numbers that tell prose from junk, each about 0 to 1, over the whole text."""
@@ -111,58 +120,90 @@ def _odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _posteriors(judged: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
-    """A row per combination of keys with its posterior share, and the global share."""
-    good = 1 / (1 + F.exp(-F.col("evidence")))
-    table = judged.groupBy(*keys).agg(F.count("evidence").alias("n"), F.sum(good).alias("good"))
-    whole = table.agg(F.sum("n"), F.sum("good")).first()
-    share = min(max((whole[1] or 0.0) / (whole[0] or 1), 1e-3), 1 - 1e-3)
-    above: Column = F.lit(share)
+def _named(columns: Sequence[str], suffix: str) -> dict[str, str]:
+    return {c: f"{c}{suffix}" for c in columns}
+
+
+def _same(pairs: dict[str, str]) -> Column:
+    """Whether columns are equal in pairs, nulls included."""
+    return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in pairs.items()), F.lit(True))
+
+
+def site_shares(sections: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
+    """Each section's posterior share of good documents, and the share of all.
+
+    sections has the keys, n (documents) and good (how many of them are). Each
+    level is drawn towards the level above it: hosts to the share of all,
+    sections to their own host. How far is told by how much more the shares
+    differ around those above them than chance has it. Columns: keys, site_share.
+    """
+    whole = sections.agg(F.sum("n"), F.sum("good")).first()
+    share = min(max((whole[1] or 0.0) / (whole[0] or 1), LEAST_SHARE), 1 - LEAST_SHARE)
+    above = None
     for depth in range(1, len(keys) + 1):
-        level = table.groupBy(*keys[:depth]).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        # The spread of shares among sites beyond what chance gives them.
-        mean = F.col("good") / F.col("n")
-        n, n2, groups, spread = level.agg(
-            F.sum("n"), F.sum(F.col("n") * F.col("n")), F.count("n"),
-            F.sum(F.col("n") * (mean - share) ** 2)).first()
-        chance = share * (1 - share)
-        between = ((spread - (groups - 1) * chance) / (n - n2 / n)
-                   if n and n > n2 / n else 0.0)
-        strength = chance / max(between, chance * 1e-4)
-        names = [f"{k}_{depth}" for k in keys[:depth]]
-        level = level.select(*[F.col(k).alias(x) for k, x in zip(keys, names)],
-                             F.col("n").alias(f"n_{depth}"), F.col("good").alias(f"good_{depth}"))
-        same = F.lit(True)
-        for k, x in zip(keys, names):
-            same = same & F.col(k).eqNullSafe(F.col(x))
-        table = table.join(level, same)
-        above = (F.col(f"good_{depth}") + strength * above) / (F.col(f"n_{depth}") + strength)
-    limited = F.greatest(F.least(above, F.lit(1 - 1e-3)), F.lit(1e-3))
-    return table.select(*keys, limited.alias("site_share")), share
-
-
-def judge_quality(docs: DataFrame, weights: np.ndarray,
-                  site: Sequence[Column]) -> DataFrame:
+        own, parent = keys[:depth], _named(keys[:depth - 1], "_above")
+        level = sections.groupBy(*own).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+        level = (level.join(above.withColumnsRenamed(parent), _same(parent)) if parent
+                 else level.withColumn("above", F.lit(share)))
+        level = settled(level.select(*own, "n", "good", "above"))
+        chance = F.col("above") * (1 - F.col("above"))
+        apart = F.col("n") * (F.col("good") / F.col("n") - F.col("above")) ** 2
+        # One degree of freedom goes to each level above, whose share these sections make up.
+        n, spread, expected, room = level.groupBy(*keys[:depth - 1]).agg(
+            F.sum("n").alias("n"), F.sum(apart).alias("spread"),
+            (F.sum(chance) - F.first(chance)).alias("expected"),
+            (F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("room"),
+        ).agg(F.sum("n"), F.sum("spread"), F.sum("expected"), F.sum("room")).first()
+        mean_chance = level.agg(F.sum(F.col("n") * chance) / F.sum("n")).first()[0] or 0.25
+        between = (spread - expected) / room if n and room > 0 else 0.0
+        strength = mean_chance / max(between, mean_chance * 1e-4)
+        posterior = (F.col("good") + strength * F.col("above")) / (F.col("n") + strength)
+        above = level.select(*own, F.greatest(F.least(posterior, F.lit(1 - LEAST_SHARE)), F.lit(LEAST_SHARE))
+                             .alias("above"))
+    return above.withColumnRenamed("above", "site_share"), share
+
+
+def _with_shares(judged: DataFrame, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """judged with site_share; a site of any size is spread over many tasks."""
+    shares = settled(shares.withColumnsRenamed(_named(keys, "of")))
+    same = _same(_named(keys, "of"))
+    if shares.count() <= BROADCAST_SECTIONS:
+        return judged.join(F.broadcast(shares), same, "left").drop(*_named(keys, "of").values())
+    part = free_name(judged, "part")
+    judged = judged.withColumn(part, F.pmod(F.monotonically_increasing_id(), F.lit(SITE_PARTS)))
+    copies = shares.withColumn(f"{part}of", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
+    return judged.join(copies, same & (F.col(part) == F.col(f"{part}of")), "left").drop(
+        part, f"{part}of", *_named(keys, "of").values())
+
+
+def judge_quality(docs: DataFrame, weights: np.ndarray, site: Sequence[Column],
+                  keep: Sequence[str] | None = None) -> DataFrame:
     """docs with the columns evidence, site_share and quality.
 
     site names a document's host and then its path, as many levels as there
     are; nulls are a site of their own. evidence is the classifier's log odds,
     site_share the posterior share of good documents in the section, quality
     the probability that the document is good. A null text counts as empty.
-    Columns of docs that have one of the new names get the new values.
+    Only the columns keep are taken over from docs, all by default; those that
+    have one of the new names are replaced. Every text is judged once, and the
+    result stays in the shared checkpoint folder.
     """
-    docs = text_rows(docs, "*").drop("evidence", "site_share", "quality")
-    keys = []
-    for level, column in enumerate(site):
-        keys.append(free_name(docs, f"site_{level}"))
-        docs = docs.withColumn(keys[-1], column)
-    judged = docs.withColumn("evidence", evidence("text", weights))
-    shares, share = _posteriors(judged.select(*keys, "evidence"), keys)
-    renamed = {k: free_name(docs, f"{k}_of") for k in keys}
-    shares = shares.withColumnsRenamed(renamed)
-    same = F.lit(True)
-    for k, x in renamed.items():
-        same = same & judged[k].eqNullSafe(shares[x])
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("evidence", "site_share", "quality")]
+    keys = [free_name(docs, f"site_{level}_") for level in range(len(site))]
+    judged = written(text_rows(docs, *keep, *[c.alias(k) for c, k in zip(site, keys)],
+                               evidence("text", weights).alias("evidence")), "judged")
+    good = 1 / (1 + F.exp(-F.col("evidence")))
+    sections = settled(judged.groupBy(*keys).agg(F.count("evidence").alias("n"), F.sum(good).alias("good")))
+    shares, share = site_shares(sections, keys)
     odds = F.col("evidence") - float(np.log(share / (1 - share))) + _odds(F.col("site_share"))
-    return (judged.join(shares, same, "left").withColumn("quality", 1 / (1 + F.exp(-odds)))
-            .drop(*keys, *renamed.values()))
+    return _with_shares(judged, shares, keys).withColumn("quality", 1 / (1 + F.exp(-odds))).drop(*keys)
+
+
+def drop_bad(docs: DataFrame, weights: np.ndarray, site: Sequence[str]) -> DataFrame:
+    """docs without those that are probably bad; all columns stay as they are.
+
+    site names the columns of docs that hold a document's host and path.
+    """
+    apart = docs.select(F.struct(*docs.columns).alias("document"), "text", *site)
+    judged = judge_quality(apart, weights, [F.col(c) for c in site], keep=["document"])
+    return judged.where(F.col("quality") >= KEEP_FROM).select("document.*")

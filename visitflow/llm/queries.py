@@ -42,7 +42,8 @@ def document_quality(spark: SparkSession, store: str) -> DataFrame:
     """Each document's probability of being good, and whether it is kept."""
     docs = _table(spark, store, "documents")
     weights = quality.fit_quality(docs, _table(spark, store, "labels"))
-    judged = quality.judge_quality(docs, weights, [F.col("source"), F.col("lang")])
+    judged = quality.judge_quality(docs, weights, [F.col("source"), F.col("lang")],
+                                   keep=["doc_id", "source", "lang"])
     return judged.select("doc_id", "source", "lang", "evidence", "site_share", "quality",
                          (F.col("quality") >= quality.KEEP_FROM).alias("kept"))
 
