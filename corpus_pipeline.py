@@ -8,7 +8,6 @@ columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitflow.llm import mixing, packing, quality, simhash, templates
 from visitflow.llm.frames import word_count
@@ -19,8 +18,7 @@ from visitflow.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the quality classifier rejects."""
     weights = quality.fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    judged = quality.judge_quality(docs, weights, [F.col("source"), F.col("lang")])
-    return judged.where(F.col("quality") >= quality.KEEP_FROM).select(*docs.columns)
+    return quality.drop_bad(docs, weights, ["source", "lang"])
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
