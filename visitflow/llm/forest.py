@@ -34,6 +34,9 @@ VALUES = ORDERS * DEPTH
 #: in the first search and in the one between the groups that it finds.
 DENSE, DENSE_APART = 64, 1024
 
+#: Documents of a region from which it has a centre.
+CENTRED = 16
+
 #: Equal values that candidates need. At a similarity of 0.8 fewer are met once
 #: in 50,000 pairs.
 AGREEING = 59
@@ -102,7 +105,8 @@ class Order:
     Regions share DEPTH values; those of more than dense rows fall apart into
     regions that share one more, and so on. centre is the most typical row of
     the dense regions that a row was in, the one it agrees with most if there
-    were several, and -1 if there was none.
+    were several; middle is that of all rows that share DEPTH values with it,
+    if they are CENTRED or more. Both are -1 if there is none.
     """
 
     def __init__(self, values: np.ndarray, dense: int):
@@ -111,20 +115,24 @@ class Order:
         needed = np.full(len(values), DEPTH)
         self.values, self.dense = values, dense
         self.centre, agreeing = np.full(len(values), -1), np.zeros(len(values), np.int64)
+        self.middle = self.centre[:0]
         while True:
             starts = np.flatnonzero(shared < needed)
             sizes = np.diff(np.append(starts, len(values)))
             large = (sizes > dense) & (needed[starts] < values.shape[1])
             self.end, self.size = np.repeat(starts + sizes, sizes), np.repeat(sizes, sizes)
-            if not large.any():
-                break
-            for start, size in zip(starts[large], sizes[large]):
+            centred = large if len(self.middle) else sizes >= CENTRED
+            for start, size in zip(starts[centred], sizes[centred]):
                 rows = values[start:start + size]
                 usual = [np.bincount(column).argmax() for column in rows.T]
                 typical = (rows == np.array(usual)).sum(axis=1).argmax()
                 found = (rows == rows[typical]).sum(axis=1)
                 better = np.flatnonzero(found > agreeing[start:start + size]) + start
                 self.centre[better], agreeing[better] = start + typical, found[better - start]
+            if not len(self.middle):
+                self.middle = self.centre.copy()
+            if not large.any():
+                break
             needed += np.repeat(large, sizes)
 
     def neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,6 +148,21 @@ class Order:
             apart += 1
 
 
+def _deviate_together(order: Order, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether pairs may be more alike than either is like the middle of its region.
+
+    Two sets that share no difference from a third one are at most as similar
+    as each is to that one. A pair that could be linked although one of them
+    is not linked with the middle therefore shows values that agree with each
+    other but not with the middle's: by chance a few pairs of a dense region
+    have one such value, similar ones have several.
+    """
+    middle = order.middle[a]
+    own = order.values[a]
+    together = ((own == order.values[b]) & (own != order.values[middle])).sum(axis=1)
+    return (middle < 0) | (middle == a) | (middle == b) | (together > (order.size[a] > DENSE))
+
+
 def _agreeing(rows: pa.Table, order: Order, a: np.ndarray, b: np.ndarray, least: float) -> tuple:
     """The pairs that may be as similar as least, with their numbers of equal values."""
     size = rows["n_shingles"].to_numpy()
@@ -213,7 +236,7 @@ def nearest_candidates(nodes: DataFrame, least: float) -> DataFrame:
 
 
 def candidates_apart(nodes: DataFrame, least: float) -> DataFrame:
-    """a, b: all neighbours of different groups, a being the smaller key.
+    """a, b: neighbours of different groups that may be similar, a being the smaller key.
 
     nodes has a column group besides.
     """
@@ -224,6 +247,8 @@ def candidates_apart(nodes: DataFrame, least: float) -> DataFrame:
         for a, b in order.neighbours() if (group != group[0]).any() else ():
             apart = group[a] != group[b]
             a, b, _ = _agreeing(rows, order, a[apart], b[apart], least)
+            apart = _deviate_together(order, a, b)
+            a, b = a[apart], b[apart]
             found.append(np.sort([key[a], key[b]], axis=0))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b"])
 
