@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,18 +115,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            rows = [(*key, word) for word in part["word"].to_pylist()
-                    for key in index_keys(word, shared.value)]
+            rows = [(xxhash.xxh3_64_intdigest("\0".join(key).encode()) - (1 << 63), word)
+                    for word in part["word"].to_pylist() for key in index_keys(word, shared.value)]
+            keys, found = zip(*rows) if rows else ([], [])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.string()) for c in (zip(*rows) if rows else [[]] * 3)],
-                ["gram", "beside", "word"])
-
-    index = written(words.select("word").mapInArrow(
-        batches, "gram string, beside string, word string"), "gram_index")
-    other = index.select(F.col("gram").alias("gram_"), F.col("beside").alias("beside_"),
-                         F.col("word").alias("b"))
-    return (index.join(other, (F.col("gram") == F.col("gram_")) & (F.col("beside") == F.col("beside_"))
-                       & (F.col("word") < F.col("b"))
+                [pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["key", "word"])
+
+    # Keys are known by their hashes; words that meet by chance fail the comparison.
+    index = written(words.select("word").mapInArrow(batches, "key bigint, word string"), "gram_index")
+    other = index.select(F.col("key").alias("key_"), F.col("word").alias("b"))
+    return (index.join(other, (F.col("key") == F.col("key_")) & (F.col("word") < F.col("b"))
                        & (F.levenshtein("word", "b", 1) == 1))
             .select(F.col("word").alias("a"), "b").distinct())
 
