@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import functools
 import math
 import random
 from collections import Counter
@@ -44,6 +45,71 @@ def test_neighbours_of_a_small_shard_are_distinct(spark):
     assert (found.groupby("query_id").vec_id.nunique() == 20).all()
 
 
+def plain_scores(trained, texts):
+    """Scores of texts of known words, one sequence at a time."""
+    sequences = lambda words: [(a, b, c) for a, b, c in zip(["<", "<", *words], ["<", *words], words)]
+    met = [s for words in trained for s in sequences(words)]
+    times = Counter(s[k:] for s in met for k in range(3))
+    before = Counter(s[k:2] for s in met for k in range(2))
+    followers = {}
+    for s in times:
+        followers.setdefault(s[:-1], []).append(s)
+    total = len(met)
+
+    steps, distinct = Counter(), len({s[2] for s in met})
+    for (word,), n in ((s, n) for s, n in times.items() if len(s) == 1):
+        for key in suffix_tree.letters(pa.array([(word or b"").decode()]))[0]:
+            steps[int(key)] += n
+    counts = {}
+    for length in range(suffix_tree.DEPTH + 1):
+        short = Counter()
+        for key, n in steps.items():
+            short[key & ((1 << 8 * (length + 1)) - 1)] += n
+        counts[length] = np.array(list(short)), np.array(list(short.values()))
+    levels = suffix_tree.grow(counts)
+
+    @functools.cache
+    def spelt(word):
+        keys = suffix_tree.letters(pa.array([(word or b"").decode()]))[0]
+        return math.prod(suffix_tree.probability(levels, keys))
+
+    @functools.cache
+    def left(context):
+        often = [s for s in followers.get(context, []) if times[s] > 1]
+        n = before[context]
+        if n < 2:
+            return None
+        rest = max(1 - sum(times[s] - 0.75 for s in often) / n, 1e-6)
+        usual = lambda s: times[s[1:]] / (before[s[1:-1]] if len(s) > 2 else total)
+        gain = sum(times[s] * math.log((times[s] - 0.75) / n / usual(s)) for s in often)
+        gain += (n - sum(times[s] for s in often)) * math.log(rest) - suffix_tree.STEP_COST * len(often)
+        return rest if gain / n >= suffix_tree.MIN_DIVERGENCE else None
+
+    def score(s):
+        p = max(times[s[2:]] - 0.75, 0) / total + 0.75 * distinct / total * spelt(s[2])
+        for k in (1, 0):
+            if (rest := left(s[k:2])) is not None:
+                p = (times[s[k:]] - 0.75 if times[s[k:]] > 1 else 0) / before[s[k:2]] + rest * p
+        return math.log10(p)
+
+    return [sum(map(score, sequences(words))) for words in texts]
+
+
+def test_order_of_words_counts(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    passages = [rng.choices(words, k=12) for _ in range(40)]
+    texts = [[w for p in rng.choices(passages, k=6) for w in p] for _ in range(200)]
+    mixed = [rng.sample(t, len(t)) for t in texts[:40]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + mixed)],
+                                 "doc_id bigint, text string")
+    held_out = (F.col("doc_id") < 40) | (F.col("doc_id") >= 200)
+    found = {r.doc_id: r for r in suffix_tree.score_texts(docs, held_out).collect()}
+    assert all(found[i].score > found[200 + i].score + 20 for i in range(40))
+    assert all(found[i].score > found[i].base_score + 20 for i in range(40))
+    assert all(math.isclose(found[i].base_score, found[200 + i].base_score) for i in range(40))
+
+
 def test_scores_by_counts_and_by_the_tree(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices(["ta", "ri", "no", "sel"], k=rng.randint(1, 7))) for _ in range(5000)]
@@ -59,8 +125,9 @@ def test_scores_by_counts_and_by_the_tree(spark):
         assert row.held_out == (i % 10 == 0) and row.n_tokens == len(words)
         assert row.n_known == sum(w in count for w in words) and row.train_tokens == sum(count.values())
         assert math.isclose(row.base_score, sum(math.log10((count[w] + 0.1) / whole) for w in words))
-    unseen = [found[i] for i in range(0, 300, 10)]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+    plain = plain_scores([tokens[i] for i, _ in rows if i % 10], [tokens[i] for i, _ in rows])
+    for (i, _), score in zip(rows, plain):
+        assert math.isclose(found[i].score, score, rel_tol=1e-5)
     assert suffix_tree.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 

@@ -1,58 +1,79 @@
-"""Scoring texts with a probabilistic suffix tree over the letters of words.
-
-The tree's states are contexts of up to DEPTH bytes before a letter, reaching
-back to the space before the word. A longer context is kept only where it
-foretells the next byte differently enough from its suffix. Words are spelt
-letter by letter from the longest state that fits. A word met in training is
-itself the longest context there is: its count speaks for it, less a discount.
-What all the discounts add up to is shared out by the tree, among known words
-as it spells them, the rest to words that are new.
-
-Words are counted in blocks of documents, so that only a block's distinct
-words travel: once to be counted over the corpus, once back with their scores.
+"""Scoring texts with a probabilistic suffix tree over words.
+
+The tree's states are contexts of up to two words before a word; a text begins
+with two marks that count as such words. A context is kept only where what
+follows it diverges enough from what follows its suffix, and where it was met
+more than once. A word is scored from the longest kept context before it, which
+leaves part of its probability to its suffix. What the empty context leaves is
+shared out by a smaller tree of the same kind, which spells known and new words
+and whose states are the letters before a letter.
+
+Counts of word sequences outgrow the texts, so they are handled in packs.
+Documents are put into blocks. A block asks for the sums of its distinct
+sequences over the corpus, known by 64-bit hashes: sorted, a pack for each
+range of hashes. One task adds up a range, and answers every block with a
+number for each hash, in the order asked. All blocks ask at most once for a
+sequence, so that frequent ones take no more room than others.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.frames import text_rows, written
 
-#: Longest context, in bytes.
-DEPTH = 5
+#: Longest context of a letter, in bytes.
+DEPTH = 3
 
-#: Share of all words below which a context is left out. There are at most
-#: DEPTH / MIN_SHARE contexts, so the tree has a size bound on any corpus.
-MIN_SHARE = 1e-5
+#: Share of all letters below which a context of letters is left out. It bounds
+#: the spelling tree, which every task gets; the tree of words has no such bound.
+MIN_SHARE = 1e-6
 
-#: Weight, in words, of what a context's suffix says.
+#: Weight, in letters, of what a context's suffix says.
 PRIOR = 4.0
 
-#: Log likelihood that a context must gain over its suffix.
+#: Log likelihood that a context of letters must gain over its suffix.
 MIN_GAIN = 5.0
 
-#: Bytes of text in a block, on average.
-BLOCK_BYTES = 16_000_000
+#: Divergence from its suffix, in nats a word, from which a context of words is kept.
+MIN_DIVERGENCE = 0.02
+
+#: Nats that each word kept as a follower of a context must earn, as rare words
+#: follow frequent ones twice by chance.
+STEP_COST = 4.0
+
+#: What each count of a word sequence gives up to sequences not met.
+DISCOUNT = 0.75
+
+#: Bytes of text in a block, and of the corpus for each range of hashes.
+BLOCK_BYTES, RANGE_BYTES = 8_000_000, 32_000_000
 
 #: Stands for the end of a text among the words, none of which is empty; its
 #: letter is a byte that UTF-8 never uses.
 END, END_LETTER = "", 0xFF
 
-SPACE = 0x20
-
-#: Least share of the free probability that new words get.
-LEAST = 1e-6
-
 #: What is added to each count for the scores by word counts alone.
 SMOOTH = 0.1
 
+#: Hashes of the end of a text and of the marks before it.
+END_KEY, START_KEY = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"", b" "))
+
+#: What blocks ask for: counts of one to three words, of letters, and how
+#: contexts of one and two words differ from their suffixes.
+WORDS, LETTERS, CONTEXTS = (1, 2, 3), 4, (5, 6)
+
+PACK = "kind int, part int, block bigint, data binary"
+
 
 def letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each letter of the words after its DEPTH bytes, as a number, and its word's row.
@@ -122,25 +143,25 @@ def grow(steps: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[Level]:
     return levels
 
 
-def count_steps(vocabulary: DataFrame, words: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Counts of letters after the contexts that at least MIN_SHARE of the words have."""
+def count_steps(packs: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Counts of letters after the contexts that at least MIN_SHARE of them have, by length."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            keys, rows = letters(part["word"])
-            distinct, of = np.unique(keys, return_inverse=True)
-            n = np.bincount(of, part["n"].to_numpy()[rows], len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], ["key", "n"])
+            for data in part["data"]:
+                keys, n = unpacked(data.as_py(), np.uint64, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.cumsum(keys, dtype=np.uint64).view(np.int64)), pa.array(n)], ["key", "n"])
 
-    whole = (vocabulary.where("n > 0").select("word", "n").mapInArrow(batches, "key bigint, n bigint")
-             .groupBy("key").agg(F.sum("n").alias("n")))
+    whole = packs.select("data").mapInArrow(batches, "key bigint, n bigint")
     every = F.array(*[F.struct(F.lit(length).alias("length"), F.col("key").bitwiseAND(
         F.lit((1 << 8 * (length + 1)) - 1)).alias("step")) for length in range(DEPTH + 1)])
-    steps = (whole.select(F.explode(every).alias("at"), "n").groupBy("at.length", "at.step")
-             .agg(F.sum("n").alias("n")))
+    steps = written(whole.select(F.explode(every).alias("at"), "n").groupBy("at.length", "at.step")
+                    .agg(F.sum("n").alias("n")), "letters")
+    met = steps.where("length = 0").agg(F.sum("n")).first()[0] or 0
     kept = (steps.groupBy("length", F.shiftright("step", 8).alias("context"))
             .agg(F.sum("n").alias("total"), F.collect_list(F.struct("step", "n")).alias("next"))
-            .where(F.col("total") >= F.lit(MIN_SHARE * words))
+            .where(F.col("total") >= F.lit(MIN_SHARE * met))
             .select("length", F.inline("next")).toArrow())
     length, step, n = (kept[c].to_numpy() for c in ("length", "step", "n"))
     return {k: (step[length == k], n[length == k]) for k in range(DEPTH + 1)}
@@ -158,20 +179,182 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
                                           words.dictionary), sizes
 
 
-def block_words(docs: DataFrame) -> DataFrame:
-    """block, word, n: a block's distinct words and how often its training texts hold them."""
+def packed(keys: np.ndarray, *values: np.ndarray) -> bytes:
+    """Sorted hashes and a few numbers for each, which compress best byte by byte."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in (steps, *values)]
+    return zstandard.compress(b"".join(planes), 1)
+
+
+def unpacked(data: bytes, *kinds: type) -> list[np.ndarray]:
+    """The arrays of a pack, the hashes included, whose types are kinds."""
+    octets = np.frombuffer(zstandard.decompress(data), np.uint8)
+    sizes = [np.dtype(kind).itemsize for kind in kinds]
+    count, at, out = len(octets) // sum(sizes), 0, []
+    for kind, size in zip(kinds, sizes):
+        plane = octets[at:at + size * count].reshape(size, count)
+        out.append(np.ascontiguousarray(plane.T).view(kind).ravel())
+        at += size * count
+    return out
+
+
+def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hashes of a followed by b."""
+    mixed = (a ^ a >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + b
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(29)
+
+
+class Block:
+    """The words of a block's texts, in order, each text followed by its end."""
+
+    def __init__(self, data: bytes):
+        rows = pa.ipc.open_stream(data).read_all().combine_chunks()
+        self.doc_id, self.held_out = rows["doc_id"], np.asarray(rows["held_out"])
+        words, sizes = _tokens(rows["text"])
+        self.words = words.dictionary
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, self.words.to_pylist()), np.uint64, len(self.words))
+        self.sizes = sizes + 1
+        self.of = np.repeat(np.arange(len(sizes)), self.sizes)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.trained = ~self.held_out[self.of]
+        self.word = np.full(len(self.of), -1)
+        is_word = np.ones(len(self.of), bool)
+        is_word[self.first + sizes] = False
+        self.word[is_word] = words.indices.to_numpy()
+        token = np.append(keys, END_KEY)[self.word]
+        before = self.back(token, START_KEY)
+        self.contexts = before, paired(self.back(before, START_KEY), before)
+        self.steps = token, *(paired(context, token) for context in self.contexts)
+
+    def back(self, values: np.ndarray, start: object) -> np.ndarray:
+        """The value of the word before each, or start where a text begins."""
+        moved = np.empty_like(values)
+        moved[1:] = values[:-1]
+        moved[self.first] = start
+        return moved
+
+
+def asked(kind: int, block: int, bits: int, keys: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
+    """A pack for each range of the sorted keys: kind, part, block, data."""
+    part = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(keys)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield kind, int(part[a]), block, packed(keys[a:b], *(v[a:b] for v in values))
+
+
+def _rows(found: list[tuple]) -> pa.Table:
+    columns = list(zip(*found)) or [()] * 4
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (
+        pa.int32(), pa.int32(), pa.int64(), pa.binary()))], ["kind", "part", "block", "data"])
+
+
+def _kept_share(mass: np.ndarray, seen: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """What contexts leave to their suffixes; 2 for those that are not kept."""
+    left = np.maximum(1 - mass, 1e-6)
+    divergence = gain + np.maximum(1 - seen, 0) * np.log(left)
+    return np.where(divergence >= MIN_DIVERGENCE, left, 2.0).astype(np.float32)
+
+
+def add_up(asks: DataFrame) -> DataFrame:
+    """The answers to all packs, and rows without a block on the corpus.
+
+    These hold, for words, how many there are and how many distinct ones, and
+    for letters all keys with their counts.
+    """
 
-    def count(group: pa.Table) -> pa.Table:
-        words, sizes = _tokens(group["text"])
-        trained = ~np.asarray(group["held_out"])
-        n = np.bincount(words.indices.to_numpy(), np.repeat(trained, sizes), len(words.dictionary))
-        found = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary)) > 0
-        kept = words.dictionary.filter(pa.array(found)).to_pylist()
-        return pa.table({"block": pa.array([group["block"][0].as_py()] * (len(kept) + 1), pa.int64()),
-                         "word": pa.array([*kept, END]),
-                         "n": pa.array([*n[found].astype(np.int64), int(trained.sum())], pa.int64())})
+    def answer(group: pa.Table) -> pa.Table:
+        kind, part = group["kind"][0].as_py(), group["part"][0].as_py()
+        types = (np.float32,) * 3 if kind in CONTEXTS else (np.int64,)
+        packs = [unpacked(data.as_py(), np.uint64, *types) for data in group["data"]]
+        keys = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in packs])
+        distinct, of = np.unique(keys, return_inverse=True)
+        sums = [np.bincount(of, np.concatenate([p[i] for p in packs]), len(distinct))
+                for i in range(1, len(types) + 1)]
+        result = _kept_share(*sums) if kind in CONTEXTS else sums[0].astype(np.int64)
+        if kind == LETTERS:
+            return _rows([(kind, part, None, packed(distinct, result))])
+        ends = np.cumsum([len(p[0]) for p in packs])
+        found = [(kind, part, block, packed(np.zeros(0, np.uint64), values)) for block, values in
+                 zip(group["block"].to_pylist(), np.split(result[of], ends[:-1]))]
+        if kind == WORDS[0]:
+            whole = np.array([result.sum(), (result > 0).sum()], ">i8")
+            found.append((kind, part, None, whole.tobytes()))
+        return _rows(found)
+
+    return asks.groupBy("kind", "part").applyInArrow(answer, PACK)
+
+
+class Answers:
+    """The answers that a block got, by kind of sequence."""
+
+    def __init__(self, rows: pa.Table):
+        self.packs: dict[int, list] = {}
+        for kind, part, data in zip(*(rows[c].to_pylist() for c in ("kind", "part", "data"))):
+            self.packs.setdefault(kind, []).append((part, data))
+
+    def on(self, kind: int, keys: np.ndarray) -> np.ndarray:
+        """The answer for each of the keys, all of which the block asked for."""
+        if not len(keys):
+            return np.zeros(0)
+        answer = np.float32 if kind in CONTEXTS else np.int64
+        values = np.concatenate([unpacked(data, answer)[0] for _, data in sorted(self.packs[kind])])
+        return values[np.unique(keys, return_inverse=True)[1]]
+
+
+def counted(block: Block, answers: Answers, texts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """How often training texts hold the sequences that end with each word, and its contexts."""
+    times = [answers.on(kind, keys) for kind, keys in zip(WORDS, block.steps)]
+    return times, [block.back(n, texts) for n in times[:2]]
+
+
+def gather_blocks(docs: DataFrame) -> DataFrame:
+    """block, rows: documents (doc_id, held_out, text) by BLOCK_BYTES, compressed."""
+
+    def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, parts[0].schema, options=options) as stream:
+            stream.write_table(pa.Table.from_batches(parts).combine_chunks())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([uuid.uuid4().int >> 65]), pa.array([sink.getvalue().to_pybytes()])],
+            ["block", "rows"])
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for part in parts:
+            if part.num_rows:
+                waiting.append(part)
+                size += part.nbytes
+            if size >= BLOCK_BYTES:
+                yield block(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield block(waiting)
+
+    return docs.mapInArrow(batches, "block bigint, rows binary")
 
-    return docs.groupBy("block").applyInArrow(count, "block bigint, word string, n bigint")
+
+def ask_counts(blocks: DataFrame, bits: int) -> DataFrame:
+    """Packs that ask how often training texts hold each block's sequences and letters."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for name, data in zip(part["block"].to_pylist(), part["rows"]):
+                block = Block(data.as_py())
+                for kind, keys in zip(WORDS, block.steps):
+                    keys, of = np.unique(keys, return_inverse=True)
+                    n = np.bincount(of[block.trained], minlength=len(keys)).astype(np.int64)
+                    yield from _rows(list(asked(kind, name, bits, keys, n))).to_batches()
+                n = np.bincount(block.word[block.trained] + 1, minlength=len(block.words) + 1)
+                keys, rows = letters(pa.array([END, *block.words.to_pylist()]))
+                keys, of = np.unique(keys, return_inverse=True)
+                n = np.bincount(of, n[rows], len(keys)).astype(np.int64)
+                yield from _rows([(LETTERS, name % (1 << bits), name,
+                                   packed(keys.astype(np.uint64), n))]).to_batches()
+
+    return blocks.mapInArrow(batches, PACK)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -181,57 +364,67 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text counts as empty, and a null held_out as false. A-Z count as
     a-z; ASCII white space separates words. Columns: doc_id, held_out,
     n_tokens (words and the end), n_known (those met in training),
-    train_tokens, base_score (by counts), score (by the tree) and spelt_score.
-    In both first scores all words not met in training are one outcome, so
-    that they can be compared; in spelt_score each is spelt out.
+    train_tokens, base_score (by counts, all new words being one outcome) and
+    score (by the tree, new words spelt out). A row that repeats another one
+    counts like any other.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = text_rows(
-        docs, F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
-    requests = written(block_words(docs), "block_words")
-    vocabulary = written(requests.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    total, distinct, once, twice = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)),
-        *[F.count(F.when(c, 1)) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2)]).first()
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    levels = grow(count_steps(vocabulary, total))
-    tree = docs.sparkSession.sparkContext.broadcast(levels)
-
-    def spell(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            keys, rows = letters(part["word"])
-            spelt = np.bincount(rows, np.log10(probability(tree.value, keys)), part.num_rows)
-            yield pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(spelt)],
-                                             ["scored", "count", "spelt"])
-
-    scored = written(vocabulary.mapInArrow(spell, "scored string, count bigint, spelt double"),
-                     "spelt_words")
-    known_share = scored.where("count > 0").agg(F.sum(F.pow(F.lit(10.0), "spelt"))).first()[0] or 0.0
-    free = discount * distinct / total if total else 1.0
-    answers = requests.join(scored, F.col("word") == F.col("scored")).select(
-        "block", "scored", "count", "spelt")
+    bits = int(size // RANGE_BYTES).bit_length()
+    blocks = written(gather_blocks(text_rows(
+        docs, F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "text")), "text_blocks")
+    counts = written(add_up(ask_counts(blocks, bits)), "sequence_counts")
+    of_corpus = counts.where("block is null")
+    number = lambda at: F.conv(F.hex(F.substring("data", at, 8)), 16, 10).cast("bigint")
+    total, distinct = (n or 0 for n in of_corpus.where(F.col("kind") == WORDS[0]).agg(
+        F.sum(number(1)), F.sum(number(9))).first())
+    texts = docs.where(~F.coalesce(held_out, F.lit(False))).count()
+    tree = docs.sparkSession.sparkContext.broadcast(
+        grow(count_steps(of_corpus.where(F.col("kind") == LETTERS))))
+    counts = counts.where("block is not null")
+
+    def ask_contexts(group: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(group["rows"][0].as_py())
+        times, before = counted(block, Answers(answers), texts)
+        expected = times[0] / max(total, 1), times[1] / np.maximum(before[0], 1)
+        asks = []
+        for kind, context, n, now, usual in zip(CONTEXTS, block.contexts, before, times[1:], expected):
+            keys, of = np.unique(context[n > 1], return_inverse=True)
+            again = block.trained & (now > 1)
+            of, n, now = of[again[n > 1]], n[again], now[again]
+            gain = np.log((now - DISCOUNT) / n / usual[again]) - STEP_COST / now
+            sums = [np.bincount(of, v / n, len(keys)).astype(np.float32)
+                    for v in (1 - DISCOUNT / now, np.ones(len(n)), gain)]
+            asks += asked(kind, group["block"][0].as_py(), bits, keys, *sums)
+        return _rows(asks)
+
+    by_block = lambda rows: blocks.groupBy("block").cogroup(rows.groupBy("block"))
+    contexts = written(add_up(by_block(counts).applyInArrow(ask_contexts, PACK)), "contexts")
     whole = total + SMOOTH * (distinct + 1)
-
-    def score_block(group: pa.Table, known: pa.Table) -> pa.Table:
-        words, sizes = _tokens(group["text"])
-        place = {w: i for i, w in enumerate(known["scored"].to_pylist())}
-        at = np.array([place.get(w, -1) for w in words.dictionary.to_pylist()], np.int64)
-        count, spelt = known["count"].to_numpy(), known["spelt"].to_numpy()
-        seen = np.maximum(count - discount, 0) / max(total, 1) + free * 10.0 ** spelt
-        score = np.log10(np.where(count > 0, seen, free * max(1 - known_share, LEAST)))
-        spelt = np.where(count > 0, score, np.log10(free) + spelt)
-        base = np.log10((count + SMOOTH) / whole)
-        of, token = np.repeat(np.arange(len(sizes)), sizes), at[words.indices.to_numpy()]
-        summed = lambda values: (np.bincount(of, values[token], len(sizes)) + values[place[END]])
+    free = DISCOUNT * distinct / total if total else 1.0
+
+    def score_block(group: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(group["rows"][0].as_py())
+        answers = Answers(answers)
+        times, before = counted(block, answers, texts)
+        known = times[0] > 0
+        keys, rows = letters(pa.array([END, *block.words.to_pylist()]))
+        spelt = np.bincount(rows, np.log10(probability(tree.value, keys)))[block.word + 1]
+        p = np.where(known, (times[0] - DISCOUNT) / max(total, 1) + free * 10 ** spelt, free)
+        for kind, context, n, now in zip(CONTEXTS, block.contexts, before, times[1:]):
+            left = np.full(len(n), 2.0)
+            left[n > 1] = answers.on(kind, context[n > 1])
+            share = np.where(now > 1, now - DISCOUNT, 0) / np.maximum(n, 1)
+            p = np.where(left <= 1, share + left * p, p)
+        score = np.log10(p) + np.where(known, 0, spelt)
+        summed = lambda values: np.bincount(block.of, values, len(block.sizes))
         return pa.table({
-            "doc_id": group["doc_id"], "held_out": group["held_out"],
-            "n_tokens": pa.array(sizes + 1), "n_known": pa.array(summed(count > 0).astype(np.int64)),
-            "train_tokens": pa.array(np.full(len(sizes), total)),
-            "base_score": pa.array(summed(base)), "score": pa.array(summed(score)),
-            "spelt_score": pa.array(summed(spelt))})
+            "doc_id": block.doc_id, "held_out": pa.array(block.held_out),
+            "n_tokens": pa.array(block.sizes), "n_known": pa.array(summed(known).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(block.sizes), total)),
+            "base_score": pa.array(summed(np.log10((times[0] + SMOOTH) / whole))),
+            "score": pa.array(summed(score))})
 
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return by_block(counts.unionByName(contexts)).applyInArrow(
         score_block, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-        "train_tokens bigint, base_score double, score double, "
-        "spelt_score double")
+        "train_tokens bigint, base_score double, score double")
