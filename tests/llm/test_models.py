@@ -86,11 +86,12 @@ def plain_scores(trained, texts):
         return rest if gain / n >= suffix_tree.MIN_DIVERGENCE else None
 
     def score(s):
-        p = max(times[s[2:]] - 0.75, 0) / total + 0.75 * distinct / total * spelt(s[2])
+        known = times[s[2:]]
+        p = (known - 0.75) / total if known else 0.75 * distinct / total
         for k in (1, 0):
             if (rest := left(s[k:2])) is not None:
                 p = (times[s[k:]] - 0.75 if times[s[k:]] > 1 else 0) / before[s[k:2]] + rest * p
-        return math.log10(p)
+        return math.log10(p if known else p * spelt(s[2]))
 
     return [sum(map(score, sequences(words))) for words in texts]
 
@@ -127,7 +128,7 @@ def test_scores_by_counts_and_by_the_tree(spark):
         assert math.isclose(row.base_score, sum(math.log10((count[w] + 0.1) / whole) for w in words))
     plain = plain_scores([tokens[i] for i, _ in rows if i % 10], [tokens[i] for i, _ in rows])
     for (i, _), score in zip(rows, plain):
-        assert math.isclose(found[i].score, score, rel_tol=1e-5)
+        assert math.isclose(found[i].score, score, rel_tol=1e-4)
     assert suffix_tree.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 

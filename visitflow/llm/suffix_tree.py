@@ -5,7 +5,7 @@ with two marks that count as such words. A context is kept only where what
 follows it diverges enough from what follows its suffix, and where it was met
 more than once. A word is scored from the longest kept context before it, which
 leaves part of its probability to its suffix. What the empty context leaves is
-shared out by a smaller tree of the same kind, which spells known and new words
+shared out among new words by a smaller tree of the same kind, which spells them
 and whose states are the letters before a letter.
 
 Counts of word sequences outgrow the texts, so they are handled in packs.
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.frames import text_rows, written
+from visitflow.llm.repeats import LETTER, MIX
 
 #: Longest context of a letter, in bytes.
 DEPTH = 3
@@ -56,11 +57,15 @@ STEP_COST = 4.0
 DISCOUNT = 0.75
 
 #: Bytes of text in a block, and of the corpus for each range of hashes.
-BLOCK_BYTES, RANGE_BYTES = 8_000_000, 32_000_000
+BLOCK_BYTES, RANGE_BYTES = 8_000_000, 8_000_000
+
+#: Bits of a sequence's hash beside one for each doubling of the ranges. There are
+#: fewer sequences than bytes, so one in four million shares its hash at most.
+HASH_BITS = 45
 
 #: Stands for the end of a text among the words, none of which is empty; its
 #: letter is a byte that UTF-8 never uses.
-END, END_LETTER = "", 0xFF
+END, END_LETTER, SPACE = "", 0xFF, 0x20
 
 #: What is added to each count for the scores by word counts alone.
 SMOOTH = 0.1
@@ -75,24 +80,44 @@ WORDS, LETTERS, CONTEXTS = (1, 2, 3), 4, (5, 6)
 PACK = "kind int, part int, block bigint, data binary"
 
 
+def _octets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words in a row, and each word's number of them."""
+    words = pa.concat_arrays([words.cast(pa.large_string())])
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    data = words.buffers()[2]
+    return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], np.diff(ends)
+
+
 def letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each letter of the words after its DEPTH bytes, as a number, and its word's row.
 
     A word is followed by a space, which counts as its last letter.
     """
-    texts = [bytes([END_LETTER]) if w == END else w.encode("utf-8", "surrogatepass") + b" "
-             for w in words.to_pylist()]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    pad = b" " * DEPTH
-    octets = np.frombuffer(pad + pad.join(texts), np.uint8).astype(np.int64)
-    rows = np.repeat(np.arange(len(texts)), sizes)
+    data, sizes = _octets(words)
+    rows = np.repeat(np.arange(len(words)), sizes + 1)
     at = np.arange(len(rows)) + (rows + 1) * DEPTH
+    last = np.cumsum(sizes + 1) - 1
+    octets = np.full(len(rows) + len(words) * DEPTH, SPACE, np.int64)
+    octets[at[last[sizes == 0]]] = END_LETTER
+    octets[np.delete(at, last)] = data
     keys = np.zeros(len(rows), np.int64)
     for back in range(DEPTH, -1, -1):
         keys = keys << 8 | octets[at - back]
     return keys, rows
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes: sums of letter values times powers of an odd number."""
+    data, sizes = _octets(words)
+    start = np.cumsum(sizes) - sizes
+    power = np.full(int(sizes.max(initial=0)) + 1, MIX, np.uint64)
+    np.cumprod(power, out=power)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    values = LETTER[data] * power[np.arange(len(data)) - np.repeat(start, sizes)]
+    np.cumsum(values, out=sums[1:])
+    return sums[start + sizes] - sums[start]
+
+
 @dataclass(frozen=True)
 class Level:
     """The states of one context length: parallel sorted arrays.
@@ -198,6 +223,13 @@ def unpacked(data: bytes, *kinds: type) -> list[np.ndarray]:
     return out
 
 
+def rounded(values: np.ndarray, octets: int) -> np.ndarray:
+    """The values as 32-bit floats, with the last octets rounded off, which saves room."""
+    half = np.uint32(1 << 8 * octets - 1)
+    whole = values.astype(np.float32).view(np.uint32) + np.where(values != 0, half, np.uint32(0))
+    return (whole & ~np.uint32((1 << 8 * octets) - 1)).view(np.float32)
+
+
 def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Hashes of a followed by b."""
     mixed = (a ^ a >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + b
@@ -205,15 +237,34 @@ def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, sorted, and each one's place among them.
+
+    Sorts numbers made of the hash's first bits and its row, which is several
+    times faster than to sort rows by hash. Should hashes of equal first bits
+    come out of order, they are sorted the long way.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    rows = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered = keys[rows]
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(keys, return_inverse=True)
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    of = np.empty(len(keys), np.int64)
+    of[rows] = np.cumsum(new) - 1
+    return ordered[new], of
+
+
 class Block:
     """The words of a block's texts, in order, each text followed by its end."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, bits: int):
         rows = pa.ipc.open_stream(data).read_all().combine_chunks()
         self.doc_id, self.held_out = rows["doc_id"], np.asarray(rows["held_out"])
         words, sizes = _tokens(rows["text"])
         self.words = words.dictionary
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, self.words.to_pylist()), np.uint64, len(self.words))
+        keys = word_hashes(self.words)
         self.sizes = sizes + 1
         self.of = np.repeat(np.arange(len(sizes)), self.sizes)
         self.first = np.cumsum(self.sizes) - self.sizes
@@ -224,8 +275,10 @@ class Block:
         self.word[is_word] = words.indices.to_numpy()
         token = np.append(keys, END_KEY)[self.word]
         before = self.back(token, START_KEY)
-        self.contexts = before, paired(self.back(before, START_KEY), before)
-        self.steps = token, *(paired(context, token) for context in self.contexts)
+        contexts = before, paired(self.back(before, START_KEY), before)
+        high = np.uint64((1 << 64) - (1 << max(64 - HASH_BITS - bits, 0)))
+        self.contexts = [context & high for context in contexts]
+        self.steps = [token, *(paired(context, token) & high for context in contexts)]
 
     def back(self, values: np.ndarray, start: object) -> np.ndarray:
         """The value of the word before each, or start where a text begins."""
@@ -257,7 +310,7 @@ def _kept_share(mass: np.ndarray, seen: np.ndarray, gain: np.ndarray) -> np.ndar
     return np.where(divergence >= MIN_DIVERGENCE, left, 2.0).astype(np.float32)
 
 
-def add_up(asks: DataFrame) -> DataFrame:
+def add_up(asks: DataFrame, bits: int) -> DataFrame:
     """The answers to all packs, and rows without a block on the corpus.
 
     These hold, for words, how many there are and how many distinct ones, and
@@ -269,12 +322,13 @@ def add_up(asks: DataFrame) -> DataFrame:
         types = (np.float32,) * 3 if kind in CONTEXTS else (np.int64,)
         packs = [unpacked(data.as_py(), np.uint64, *types) for data in group["data"]]
         keys = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in packs])
-        distinct, of = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(of, np.concatenate([p[i] for p in packs]), len(distinct))
+        keys, of = np.unique(keys, return_inverse=True) if kind == LETTERS else distinct_keys(
+            keys << np.uint64(bits))  # the first bits are the same in a range
+        sums = [np.bincount(of, np.concatenate([p[i] for p in packs]), len(keys))
                 for i in range(1, len(types) + 1)]
         result = _kept_share(*sums) if kind in CONTEXTS else sums[0].astype(np.int64)
         if kind == LETTERS:
-            return _rows([(kind, part, None, packed(distinct, result))])
+            return _rows([(kind, part, None, packed(keys, result))])
         ends = np.cumsum([len(p[0]) for p in packs])
         found = [(kind, part, block, packed(np.zeros(0, np.uint64), values)) for block, values in
                  zip(group["block"].to_pylist(), np.split(result[of], ends[:-1]))]
@@ -300,7 +354,7 @@ class Answers:
             return np.zeros(0)
         answer = np.float32 if kind in CONTEXTS else np.int64
         values = np.concatenate([unpacked(data, answer)[0] for _, data in sorted(self.packs[kind])])
-        return values[np.unique(keys, return_inverse=True)[1]]
+        return values[distinct_keys(keys)[1]]
 
 
 def counted(block: Block, answers: Answers, texts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -342,17 +396,18 @@ def ask_counts(blocks: DataFrame, bits: int) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for name, data in zip(part["block"].to_pylist(), part["rows"]):
-                block = Block(data.as_py())
+                block = Block(data.as_py(), bits)
                 for kind, keys in zip(WORDS, block.steps):
-                    keys, of = np.unique(keys, return_inverse=True)
+                    keys, of = distinct_keys(keys)
                     n = np.bincount(of[block.trained], minlength=len(keys)).astype(np.int64)
                     yield from _rows(list(asked(kind, name, bits, keys, n))).to_batches()
                 n = np.bincount(block.word[block.trained] + 1, minlength=len(block.words) + 1)
-                keys, rows = letters(pa.array([END, *block.words.to_pylist()]))
-                keys, of = np.unique(keys, return_inverse=True)
-                n = np.bincount(of, n[rows], len(keys)).astype(np.int64)
+                keys, rows = letters(pa.concat_arrays([pa.array([END], block.words.type), block.words]))
+                keys, of = distinct_keys(keys.astype(np.uint64) << np.uint64(32))
+                keys, n = keys >> np.uint64(32), np.bincount(of, n[rows], len(keys)).astype(np.int64)
                 yield from _rows([(LETTERS, name % (1 << bits), name,
-                                   packed(keys.astype(np.uint64), n))]).to_batches()
+                                   packed(keys, n))]).to_batches()
+                pa.default_memory_pool().release_unused()
 
     return blocks.mapInArrow(batches, PACK)
 
@@ -373,7 +428,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = written(gather_blocks(text_rows(
         docs, F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         "text")), "text_blocks")
-    counts = written(add_up(ask_counts(blocks, bits)), "sequence_counts")
+    counts = written(add_up(ask_counts(blocks, bits), bits), "sequence_counts")
     of_corpus = counts.where("block is null")
     number = lambda at: F.conv(F.hex(F.substring("data", at, 8)), 16, 10).cast("bigint")
     total, distinct = (n or 0 for n in of_corpus.where(F.col("kind") == WORDS[0]).agg(
@@ -384,39 +439,40 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = counts.where("block is not null")
 
     def ask_contexts(group: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(group["rows"][0].as_py())
+        block = Block(group["rows"][0].as_py(), bits)
         times, before = counted(block, Answers(answers), texts)
         expected = times[0] / max(total, 1), times[1] / np.maximum(before[0], 1)
         asks = []
         for kind, context, n, now, usual in zip(CONTEXTS, block.contexts, before, times[1:], expected):
-            keys, of = np.unique(context[n > 1], return_inverse=True)
+            keys, of = distinct_keys(context[n > 1])
             again = block.trained & (now > 1)
             of, n, now = of[again[n > 1]], n[again], now[again]
             gain = np.log((now - DISCOUNT) / n / usual[again]) - STEP_COST / now
-            sums = [np.bincount(of, v / n, len(keys)).astype(np.float32)
-                    for v in (1 - DISCOUNT / now, np.ones(len(n)), gain)]
+            sums = [rounded(np.bincount(of, v / n, len(keys)), octets) for v, octets in (
+                (1 - DISCOUNT / now, 1), (np.ones(len(n)), 1), (gain, 2))]
             asks += asked(kind, group["block"][0].as_py(), bits, keys, *sums)
         return _rows(asks)
 
     by_block = lambda rows: blocks.groupBy("block").cogroup(rows.groupBy("block"))
-    contexts = written(add_up(by_block(counts).applyInArrow(ask_contexts, PACK)), "contexts")
+    contexts = written(add_up(by_block(counts).applyInArrow(ask_contexts, PACK), bits), "contexts")
     whole = total + SMOOTH * (distinct + 1)
     free = DISCOUNT * distinct / total if total else 1.0
 
     def score_block(group: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(group["rows"][0].as_py())
+        block = Block(group["rows"][0].as_py(), bits)
         answers = Answers(answers)
         times, before = counted(block, answers, texts)
         known = times[0] > 0
-        keys, rows = letters(pa.array([END, *block.words.to_pylist()]))
-        spelt = np.bincount(rows, np.log10(probability(tree.value, keys)))[block.word + 1]
-        p = np.where(known, (times[0] - DISCOUNT) / max(total, 1) + free * 10 ** spelt, free)
+        p = np.where(known, (times[0] - DISCOUNT) / max(total, 1), free)
         for kind, context, n, now in zip(CONTEXTS, block.contexts, before, times[1:]):
             left = np.full(len(n), 2.0)
             left[n > 1] = answers.on(kind, context[n > 1])
             share = np.where(now > 1, now - DISCOUNT, 0) / np.maximum(n, 1)
             p = np.where(left <= 1, share + left * p, p)
-        score = np.log10(p) + np.where(known, 0, spelt)
+        score, new = np.log10(p), np.unique(block.word[~known])
+        keys, rows = letters(pa.array([block.words[w].as_py() if w >= 0 else END for w in new], pa.string()))
+        spelt = np.bincount(rows, np.log10(probability(tree.value, keys)), len(new))
+        score[~known] += spelt[np.searchsorted(new, block.word[~known])]
         summed = lambda values: np.bincount(block.of, values, len(block.sizes))
         return pa.table({
             "doc_id": block.doc_id, "held_out": pa.array(block.held_out),
