@@ -74,6 +74,15 @@ def test_recommends_what_users_of_the_same_taste_click(spark):
         (u, 100 * (u % 2) + u // 2 % 8) for u in range(20)}
 
 
+def test_users_without_clicks_get_the_most_clicked_products(spark):
+    # User u clicks products 0 to u; user 9 only searches.
+    clicks = [dict(user_id=u, click_category_id=1, click_product_id=p) for u in range(5) for p in range(u + 1)]
+    found = recommend_products(
+        rows(spark, *clicks, dict(user_id=9), dict(user_id=9), dict(user_id=None)), n=3, tastes=2).collect()
+    assert sorted(tuple(r) for r in found if r["user_id"] not in range(5)) == [
+        (9, 1, 0, 1.0), (9, 2, 1, 0.8), (9, 3, 2, 0.6)]
+
+
 def test_walks_cross_the_cuts_of_a_long_session(spark):
     pages = [n * n % 11 for n in range(2500)]
     actions = rows(spark, *[dict(page_id=p, action_time=f"2024-01-01 {n // 3600:02}:{n // 60 % 60:02}:{n % 60:02}")

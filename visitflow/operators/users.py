@@ -123,10 +123,11 @@ def recommend_products(actions: DataFrame, n: int = 10, tastes: int = 20) -> Dat
     puts each user into one of ``tastes`` groups. A group ranks its products by
     how many of its users clicked them. A user who clicked c products finds n
     new ones among the first c + n of the ranking, so the rows looked at grow
-    with the clicks and the users, not with users times products.
+    with the clicks and the users, not with users times products. Users who
+    have clicked nothing get the products that most users clicked.
 
     Columns: user_id, rank (from 1), product_id, score, the share of the
-    user's group that clicked the product.
+    user's group that clicked the product, or of all users with clicks.
     """
     clicks = actions.where(F.col("user_id").isNotNull() & id_present("click_category_id"))
     liked = clicks.select("user_id", F.col("click_category_id").cast("string").alias("c"))
@@ -134,10 +135,14 @@ def recommend_products(actions: DataFrame, n: int = 10, tastes: int = 20) -> Dat
     hashed = HashingTF(inputCol="categories", outputCol="hashed", numFeatures=512).transform(profiles)
     points = Normalizer(inputCol="hashed", outputCol="features").transform(hashed).select(
         "user_id", "features")
-    if points.isEmpty():
+    kinds = profiles.select(F.array_sort("categories")).distinct().limit(2).count()
+    if not kinds:
         return points.selectExpr("user_id", "0 AS rank", "0L AS product_id", "0D AS score")
-    groups = KMeans(k=tastes, seed=1).fit(points).transform(points).select(
-        "user_id", F.col("prediction").alias("taste"))
+    if kinds == 1:  # k-means fails if all points are the same
+        groups = points.select("user_id", F.lit(0).alias("taste"))
+    else:
+        groups = KMeans(k=tastes, seed=1).fit(points).transform(points).select(
+            "user_id", F.col("prediction").alias("taste"))
 
     clicked = clicks.where(id_present("click_product_id")).select(
         "user_id", F.col("click_product_id").alias("product_id")).distinct()
@@ -157,8 +162,19 @@ def recommend_products(actions: DataFrame, n: int = 10, tastes: int = 20) -> Dat
         .join(ranking, ["taste", "place"])
         .join(clicked, ["user_id", "product_id"], "left_anti"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    return offered.withColumn("rank", rank).where(F.col("rank") <= n).select(
-        "user_id", "rank", "product_id", "score")
+    columns = ["user_id", "rank", "product_id", "score"]
+    known = offered.withColumn("rank", rank).where(F.col("rank") <= n).select(columns)
+
+    popular = (
+        clicked.groupBy("product_id").agg(F.count(F.lit(1)).alias("fans"))
+        .orderBy(F.desc("fans"), "product_id").limit(n)
+        .select("product_id", (F.col("fans") / F.lit(groups.count())).alias("score"),
+                F.row_number().over(Window.orderBy(F.desc("fans"), "product_id")).alias("rank")))
+    newcomers = (
+        actions.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        .join(groups, "user_id", "left_anti")
+        .select("user_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank")))
+    return known.unionByName(newcomers.join(popular, "rank").select(columns))
 
 
 def time_to_first_order(actions: DataFrame) -> DataFrame:
