@@ -111,6 +111,18 @@ def test_order_of_words_counts(spark):
     assert all(math.isclose(found[i].base_score, found[200 + i].base_score) for i in range(40))
 
 
+def test_sequences_that_share_a_hash(spark):
+    texts = [f"{numbers} and and and and" for numbers in ("1315 of 3933", "1474 of 5407", "2 of 3")]
+    first, last = (suffix_tree.word_hashes(pa.array([t.split()[i] for t in texts])) for i in (0, 2))
+    middle = suffix_tree.word_hashes(pa.array(["of"] * 3))
+    keys = suffix_tree.paired(suffix_tree.paired(first, middle), last) >> np.uint64(64 - suffix_tree.HASH_BITS)
+    assert keys[0] == keys[1] != keys[2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.lit(False)).collect()}
+    assert [found[i].n_known for i in range(3)] == [8, 8, 8]
+    assert math.isclose(found[0].score, found[2].score) and math.isclose(found[1].score, found[2].score)
+
+
 def test_scores_by_counts_and_by_the_tree(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices(["ta", "ri", "no", "sel"], k=rng.randint(1, 7))) for _ in range(5000)]
