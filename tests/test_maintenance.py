@@ -81,3 +81,21 @@ def test_restart_with_a_smaller_batch_repeats_no_line(spark, scratch):
     incremental.write_next_batch(spark, files, lines, target, 2)  # stopped before its commit
     incremental.ingest_ready_files(spark, files, lines, target, 1)
     assert incremental.read_committed_actions(spark, target).count() == 2
+
+
+def test_runs_grow_with_the_backlog(spark, scratch):
+    from datetime import datetime
+
+    # Made-up log: forty files of one line each.
+    names = [f"f{i:02d}" for i in range(40)]
+    files = spark.createDataFrame([(f, "c", datetime(2024, 1, 1), datetime(2024, 1, 1, 0, i))
+                                   for i, f in enumerate(names)],
+                                  "source_file string, collector string, opened_at timestamp, landed_at timestamp")
+    lines = spark.createDataFrame([(f, 1, "2024-01-01_1_s1_2_2024-01-01 00:00:00_null_3_4_null_null_null_null_5")
+                                   for f in names], "source_file string, line_no bigint, value string")
+    target = f"{scratch}/inc"
+    assert incremental.ingest_ready_files(spark, files, lines, target, 4, share=0.5) == 40
+    taken = incremental.read_commits(spark, target).groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in taken] == [20, 10, 5, 4, 1]
+    got = incremental.read_committed_actions(spark, target).select("source_file").collect()
+    assert sorted(r[0] for r in got) == names

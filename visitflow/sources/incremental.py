@@ -18,6 +18,7 @@ lost and nothing is read twice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,14 +59,16 @@ def read_commits(spark: SparkSession, target: str) -> DataFrame:
 
 def ready_files(log_files: DataFrame, committed: DataFrame) -> DataFrame:
     """Listed files not yet committed, with their first landing time."""
-    first = log_files.groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
+    first = log_files.where(F.col("source_file").isNotNull()).groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
     return first.join(committed.select("source_file"), "source_file", "left_anti")
 
 
 def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame | Callable,
-                     target: str, max_files: int) -> DataFrame | None:
+                     target: str, max_files: int, share: float = 0.0) -> DataFrame | None:
     """Phase 1 of a run: write the next batch of up to ``max_files`` ready files.
 
+    Where ``share`` of all ready files is more than that, it takes so many.
+
     ``lines`` is a table of landed lines (source_file, line_no, value) or a
     function that returns the lines of a list of file names.
 
@@ -76,11 +79,13 @@ def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame
     data, _ = _paths(target)
     committed = read_commits(spark, target)
     # The next batch number and the chosen file list are small driver-side
-    # metadata: one aggregate row and at most max_files names.
+    # metadata: one aggregate row and the names of the batch's files.
     last = committed.agg(F.max("batch_id")).first()[0]
     batch_id = 0 if last is None else int(last) + 1
-    chosen = (ready_files(log_files, committed)
-              .orderBy("first_landed_at", "source_file").limit(max_files)
+    ready = ready_files(log_files, committed)
+    if share:
+        max_files = max(max_files, math.ceil(share * ready.count()))
+    chosen = (ready.orderBy("first_landed_at", "source_file").limit(max_files)
               .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
     chosen_rows = chosen.collect()
     if not chosen_rows:
@@ -91,9 +96,10 @@ def write_next_batch(spark: SparkSession, log_files: DataFrame, lines: DataFrame
         # read just these files, e.g. lambda names: read_text_log(spark, names)
         batch_lines = lines(names)
     else:
-        # a literal list of at most max_files names reaches the Parquet scan
-        # as a pushed filter, so row groups of other files can be skipped
-        batch_lines = lines.where(F.col("source_file").isin(names))
+        # the range of names reaches the Parquet scan as a pushed filter, so row
+        # groups of files outside it can be skipped
+        batch_lines = lines.where(F.col("source_file").between(min(names), max(names))).join(
+            F.broadcast(files.select("source_file")), "source_file", "left_semi")
     # Written straight to the batch's folder: it replaces what an earlier attempt
     # left there even when the chosen files hold no lines.
     (_store_rows(parse_log_lines(batch_lines)).write.mode("overwrite")
@@ -108,9 +114,9 @@ def commit_batch(spark: SparkSession, target: str, files: DataFrame) -> None:
 
 
 def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame | Callable,
-                      target: str, max_files: int) -> int:
+                      target: str, max_files: int, share: float = 0.0) -> int:
     """One run: write and commit the next batch; returns the number of files taken."""
-    files = write_next_batch(spark, log_files, lines, target, max_files)
+    files = write_next_batch(spark, log_files, lines, target, max_files, share)
     if files is None:
         return 0
     commit_batch(spark, target, files)
@@ -118,15 +124,18 @@ def ingest_next_files(spark: SparkSession, log_files: DataFrame, lines: DataFram
 
 
 def ingest_ready_files(spark: SparkSession, log_files: DataFrame, lines: DataFrame | Callable,
-                       target: str, files_per_run: int, max_runs: int | None = None) -> int:
+                       target: str, files_per_run: int, max_runs: int | None = None,
+                       share: float = 0.0) -> int:
     """Catch up: repeat runs of at most ``files_per_run`` files until none is ready.
 
+    With a ``share``, a run takes that part of the ready files if it is more, so
+    that the number of runs hardly grows with the backlog.
     ``max_runs`` stops early (as a scheduler stop would); the next call resumes.
     Returns the number of files taken.
     """
     total, runs = 0, 0
     while max_runs is None or runs < max_runs:
-        taken = ingest_next_files(spark, log_files, lines, target, files_per_run)
+        taken = ingest_next_files(spark, log_files, lines, target, files_per_run, share)
         runs += 1
         if taken == 0:
             break
