@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from conftest import line_rows
 from visitflow.operators import categories, paths, sessions as batch_sessions
+from visitflow.schema import ACTIONS_SCHEMA
 from visitflow.sources.tables import LOG_FILES_SCHEMA, read_visit_actions
 from visitflow.streaming import aggregates, ordered_state, sessions
 from visitflow.streaming.ingest import (
@@ -132,6 +133,28 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch, job, read, b
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_late_actions_are_paired_again_across_days(spark, scratch):
+    rnd = random.Random(5)
+    # Made-up actions: two sessions over five days, with ties and copies, delivered out of order.
+    rows = [(rnd.choice("ab"), f"2024-01-{rnd.randint(1, 5):02d} {rnd.randint(0, 23):02d}:00:{rnd.randint(0, 1):02d}",
+             i, rnd.randint(1, 4)) for i in range(120)]
+    rows += rows[3:6]
+    landing, out, seen = f"{scratch}/landing", f"{scratch}/out", []
+    for part in (rows[:60], rows[60:62], rows[62:63], rows[63:]):
+        full = [dict(zip(("session_id", "action_time", "action_seq", "page_id"), r)) for r in part]
+        spark.createDataFrame([tuple(r.get(c) for c in ACTIONS_SCHEMA.names) for r in full],
+                              ACTIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        sessions.start_page_conversion(action_stream(spark, landing, None), out, f"{scratch}/ckpt",
+                                       trigger={"availableNow": True}).awaitTermination()
+        seen += part
+        want = sum((_pairs(r[1:] for r in seen if r[0] == s) for s in "ab"), Counter())
+        got = sessions.read_page_conversion(spark, out, [1, 1, 2, 2, 3, 3, 4, 4, 1, 3, 1]).collect()
+        edges = {(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (3, 4), (4, 4), (4, 1), (1, 3), (3, 1)}
+        assert {(r.from_page, r.to_page): r.transition_count for r in got} == {e: want[e] for e in edges if want[e]}
+        pages = Counter(r[3] for r in seen)
+        assert all(r.page_count == pages[r.from_page] for r in got)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York"])
 def test_hourly_clicks_between_on_time_and_all(spark, data_dir, scratch, zone):
     actions = read_visit_actions(spark, f"{data_dir}/sf0.001")

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitflow.functions.formats import flow_label, rate_pct
 from visitflow.operators.paths import CONVERSION_COLUMNS, DEFAULT_PATH, path_edges
+from visitflow.operators.sequence import successor_pairs
 from visitflow.plans.maintenance import SESSION_PARTIALS_SCHEMA
 from visitflow.functions.markers import id_present
 from visitflow.schema import ACTION_COLUMNS, ACTIONS_SCHEMA
-from visitflow.session import ROCKSDB_PROVIDER, STATE_STORE_KEY
-from visitflow.streaming import ordered_state
 from visitflow.streaming.sinks import read_batches, start_foreach_batch, write_batch
 
 
@@ -86,34 +84,66 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("delta", T.LongType()),
 ])
 
+#: Actions as they are kept to be paired again; day is the start of action_time.
+_KEPT_SCHEMA = "session_id string, action_time string, action_seq bigint, page_id bigint, day string"
+
+
+def _first_and_last(actions: DataFrame) -> DataFrame:
+    """The first and the last action of every session's day, in the columns of actions."""
+    order = F.struct("action_time", "action_seq", "page_id")
+    ends = actions.groupBy("session_id", "day").agg(F.array(F.min(order), F.max(order)).alias("ends"))
+    return ends.select("session_id", "day", F.inline("ends")).select(*actions.columns)
+
+
+def _changed_transitions(new: DataFrame, kept: DataFrame, ends: DataFrame) -> DataFrame:
+    """from_page, to_page, delta: what new actions change in their sessions' transitions.
+
+    The sessions are paired without and with the new actions, and the difference
+    is taken. On days without new actions the first and the last one stand for
+    all: what lies between them is the same both times.
+    """
+    days = new.select("session_id", "day").distinct()
+    span = new.agg(F.min("day"), F.max("day")).first()
+    before = (kept.where(F.col("day").between(*span)).join(days, ["session_id", "day"], "left_semi")
+              .unionByName(ends.join(days, "session_id", "left_semi")
+                           .join(days, ["session_id", "day"], "left_anti")))
+    both = before.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1)))).unionByName(
+        new.withColumn("sign", F.lit(1)))
+    pairs = successor_pairs(both.withColumn("session_id", F.struct("session_id", "sign")),
+                            carry=("page_id", "sign"))
+    return (pairs.groupBy(F.col("from_page_id").alias("from_page"), F.col("to_page_id").alias("to_page"))
+            .agg(F.sum("from_sign").alias("delta")).where("delta != 0"))
+
+
 def start_page_conversion(actions: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep page transition and page counts current, late rows re-paired.
 
-    Each session's order is kept in keyed state (``ordered_state``): one
-    small entry per occupied second plus a prefix index of the seconds, so
-    every micro-batch does work in proportion to its own rows and emits only
-    the changed counts. Conversion along any path is read from the summed
-    changes (``read_page_conversion``). Keyed state of this kind needs the
-    RocksDB state store, which is selected for the session when no provider
-    is set.
+    Each micro-batch keeps its actions, and apart from them the first and last
+    ones of each session's day. It pairs the days that its actions fall into
+    again and writes only the changed counts. Conversion along any path is read
+    from the summed changes (``read_page_conversion``).
     """
-    spark = actions.sparkSession
-    if spark.conf.get(STATE_STORE_KEY, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
-    # Python workers may not have this package installed; send the state
-    # processor's module with the task instead of importing it there.
-    cloudpickle.register_pickle_by_value(ordered_state)
-    deltas = (actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull())
-              .select("session_id", "action_time", "action_seq", "page_id")
-              .groupBy("session_id")
-              .transformWithStateInPandas(ordered_state.SessionOrderProcessor(), DELTA_SCHEMA,
-                                          "Append", "None"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("kind", "from_page", "to_page").agg(F.sum("delta").alias("delta"))
-        write_batch(summed, f"{out}/deltas", batch_id)
-    return start_foreach_batch(deltas, "append", sink, checkpoint, trigger)
+        spark = batch.sparkSession
+
+        def stored(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """The rows, once written, and those of earlier batches."""
+            write_batch(rows, f"{out}/{name}", batch_id)
+            every = read_batches(spark, f"{out}/{name}", T.StructType.fromDDL(_KEPT_SCHEMA))
+            return (every.where(F.col("batch_id") == batch_id).drop("batch_id"),
+                    every.where(F.col("batch_id") < batch_id).drop("batch_id"))
+
+        new, kept = stored("actions", batch.where(
+            F.col("session_id").isNotNull() & F.col("action_time").isNotNull()).select(
+            "session_id", "action_time", "action_seq", "page_id", F.substring("action_time", 1, 10).alias("day")))
+        _, ends = stored("ends", _first_and_last(new))
+        pages = new.groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("delta"))
+        write_batch(
+            _changed_transitions(new, kept, ends).withColumn("kind", F.lit("pair")).unionByName(
+                pages.withColumn("kind", F.lit("page")), allowMissingColumns=True),
+            f"{out}/deltas", batch_id)
+    return start_foreach_batch(actions, "append", sink, checkpoint, trigger)
 
 
 def read_page_conversion(spark: SparkSession, out: str,
