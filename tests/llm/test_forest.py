@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from visitflow.llm import forest
 
@@ -62,6 +63,21 @@ def test_a_large_group_of_near_copies_stays_together(spark):
                    for i in outside for j, s in enumerate(sets) if groups[j] != groups[i])
 
 
+def test_near_copies_below_the_limit_are_seldom_compared(spark):
+    rng = random.Random(8)
+    base = ["w%d" % i for i in range(150)]
+    texts = {edited(rng, base, rng.choice([0.01, 0.04, 0.05])) for _ in range(400)}
+    rows = [(i, t, "x") for i, t in enumerate(sorted(texts))]
+    nodes = forest.sketches(spark.createDataFrame(rows, DOCS), 4).withColumn("group", F.col("key"))
+    id_of = {r.key: r.doc_id for r in nodes.collect()}
+    found = {tuple(sorted((id_of[r.a], id_of[r.b]))) for r in forest.candidates_apart(nodes, 0.8).collect()}
+    sets = [plain_set(r[1], 4) for r in rows]
+    alike = {(i, j): len(a & sets[j]) / len(a | sets[j]) for i, a in enumerate(sets) for j in range(i + 1, len(sets))}
+    similar = {pair for pair, share in alike.items() if share >= 0.8}
+    assert len(similar) > 1000 and similar <= found
+    assert len(found) < 1.1 * len(similar)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(2, "a b c d e", "x"), (2, "a b c d e", "x"), (None, "a b c d e", "y"), (None, None, "z"),
             (2, "other words stand here now", "x")]
