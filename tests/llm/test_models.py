@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -45,6 +46,25 @@ def test_neighbours_of_a_small_shard_are_distinct(spark):
     assert (found.groupby("query_id").vec_id.nunique() == 20).all()
 
 
+def test_large_graphs_are_built_from_small_groups(monkeypatch):
+    compared, links = [], neighbours.level_links
+    monkeypatch.setattr(neighbours, "level_links", lambda v, width: compared.append(len(v)) or links(v, width))
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(9000, 32)).astype(np.float32)
+    graph = neighbours.build_shard(pd.DataFrame({
+        "order": rng.permutation(9000), "embedding": list(vectors), "ids": [[i] for i in range(9000)],
+        "size": 32, "shard": 0}))
+    assert max(compared) <= 1600
+    asked = pd.DataFrame({"query_id": range(100), "embedding": list(vectors[:100])})
+    found = neighbours.search_shard(graph, asked, 20)
+    scores = vectors[:100].astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hits = [len(set(part.vec_id) & set(best[query])) for query, part in found.groupby("query_id")]
+    assert len(hits) == 100 and sum(hits) >= 0.95 * 2000
+    assert found.groupby("query_id").vec_id.nunique().eq(20).all()
+
+
 def plain_scores(trained, texts):
     """Scores of texts of known words, one sequence at a time."""
     sequences = lambda words: [(a, b, c) for a, b, c in zip(["<", "<", *words], ["<", *words], words)]
